@@ -271,3 +271,12 @@ SELECT metric, value FROM erp
 UNION ALL SELECT 'win_rate', win_rate FROM velocity
 UNION ALL SELECT 'avg_days_to_close', avg_cycle_days FROM velocity
 UNION ALL SELECT 'avg_deal_size', avg_deal_size FROM velocity"""
+
+
+def _saas_summary() -> str:
+    from tallyloom.plans.deal_sql import DEALS_CTE
+
+    return saas_summary_sql(DEALS_CTE)
+
+
+SAAS_SUMMARY = _saas_summary()
