@@ -557,3 +557,16 @@ def arr_distribution_quantiles(movements: DataFrame, month: dt.date, accuracy: i
         F.col("q")[2].alias("p75"),
         F.col("q")[3].alias("p90"),
     )
+
+
+def tag_periods(rows: DataFrame, periods: DataFrame, date_col: str) -> DataFrame:
+    """Tag each row with every period whose half-open window [start, end) holds its date.
+
+    ``periods`` is a handful of named windows (see ``functions.periods``), so
+    it is broadcast and each row is compared with every window in one pass;
+    a row in overlapping windows appears once per window.
+    """
+    d = F.col(date_col)
+    return rows.join(
+        F.broadcast(periods), (d >= F.col("period_start")) & (d < F.col("period_end")), "inner"
+    )

@@ -140,6 +140,20 @@ def trailing_retention_by_month(spark: SparkSession, tables_dir: str, period: st
     return subs.trailing_retention(wide.waterfall(), book.start)
 
 
+REPORTING_PERIODS = ["TTM", "2025-Q4", "2025-02", "2024-07:2025-06"]
+
+
+def period_filter(spark: SparkSession, tables_dir: str, periods: list[str] | None = None, as_of: dt.date = AS_OF_DATE) -> DataFrame:
+    """Every distinct transaction tagged with each reporting period that contains its date, in one pass."""
+    from tallyloom.functions.periods import period_table
+
+    configure(spark)
+    t = Tables(spark, tables_dir)
+    windows = period_table(spark, periods or REPORTING_PERIODS, as_of)
+    txns = t.erp_transactions.select("txn_id", "trandate").dropDuplicates(["txn_id"])
+    return subs.tag_periods(txns, windows, "trandate").select("period", "period_start", "period_end", "txn_id")
+
+
 def approx_active_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct invoiced customers per month over all history."""
     configure(spark)

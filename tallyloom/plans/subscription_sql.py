@@ -280,3 +280,12 @@ def _saas_summary() -> str:
 
 
 SAAS_SUMMARY = _saas_summary()
+
+
+PERIOD_FILTER = """WITH p(period, period_start, period_end) AS (VALUES
+  ('TTM', DATE '2025-01-01', DATE '2026-01-01'),
+  ('2025-Q4', DATE '2025-10-01', DATE '2026-01-01'),
+  ('2025-02', DATE '2025-02-01', DATE '2025-03-01'),
+  ('2024-07:2025-06', DATE '2024-07-01', DATE '2025-07-01'))
+SELECT DISTINCT p.period, p.period_start, p.period_end, t.txn_id
+FROM erp_transactions t JOIN p ON t.trandate >= p.period_start AND t.trandate < p.period_end"""

@@ -23,6 +23,7 @@ CASES = [
     (r.trailing_retention_by_month, q.TRAILING_RETENTION_BY_MONTH),
     (r.period_comparison, q.PERIOD_COMPARISON),
     (r.approx_active_customers_by_month, q.ACTIVE_CUSTOMERS_BY_MONTH_EXACT),
+    (r.period_filter, q.PERIOD_FILTER),
 ]
 
 
