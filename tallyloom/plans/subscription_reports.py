@@ -16,19 +16,38 @@ from tallyloom.functions.dates import add_months_py
 from tallyloom.functions.periods import parse_period
 from tallyloom.operators import subscriptions as subs
 from tallyloom.plans.calendar import AS_OF_DATE, MARGIN, PRIOR_PERIOD, REPORT_PERIOD
-from tallyloom.session import configure
+from tallyloom.session import configure, work_dir
 from tallyloom.sources.tables import Tables
 
 
 class Book:
     """The subscription book of one window, built lazily from the extracts."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD, by: list[str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        period: str = REPORT_PERIOD,
+        by: list[str] | None = None,
+        materialize: bool = False,
+    ):
         configure(spark)
         self.t = Tables(spark, tables_dir)
         self.start, self.end = parse_period(period, AS_OF_DATE)
         self.last = add_months_py(self.end, -1)
         self.by = by or []
+        self.materialize = materialize
+        self._memo: dict[str, DataFrame] = {}
+
+    def _keep(self, name: str, build) -> DataFrame:
+        """Build a part once per book; with ``materialize``, checkpoint it to cut the lineage."""
+        if name not in self._memo:
+            df = build()
+            if self.materialize:
+                work_dir(df.sparkSession)
+                df = df.checkpoint(eager=True)
+            self._memo[name] = df
+        return self._memo[name]
 
     def revenue(self, since: dt.date | None = None) -> DataFrame:
         """Revenue per customer-month from ``since`` (default: the month before the window)."""
@@ -44,17 +63,21 @@ class Book:
         return subs.first_invoice_date(self.t.erp_transactions)
 
     def movements(self) -> DataFrame:
-        return subs.arr_movements(self.revenue(), self.first_invoices(), self.start, self.end, self.by)
+        return self._keep(
+            "movements", lambda: subs.arr_movements(self.revenue(), self.first_invoices(), self.start, self.end, self.by)
+        )
 
     def waterfall(self) -> DataFrame:
-        return subs.arr_waterfall(self.movements(), self.start, self.end, self.by)
+        return self._keep("waterfall", lambda: subs.arr_waterfall(self.movements(), self.start, self.end, self.by))
 
     def bridge_totals(self) -> DataFrame:
         return subs.arr_bridge_totals(self.waterfall(), self.start, self.by)
 
     def spend(self) -> DataFrame:
         t = self.t
-        return subs.sm_spend(t.erp_transactions, t.erp_transaction_lines, t.org_units, self.start, self.end)
+        return self._keep(
+            "spend", lambda: subs.sm_spend(t.erp_transactions, t.erp_transaction_lines, t.org_units, self.start, self.end)
+        )
 
 
 def revenue_by_customer_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,9 +231,13 @@ def saas_summary(spark: SparkSession, tables_dir: str, period: str = REPORT_PERI
     """Twelve headline metrics: nine from the billing book and three from current CRM deals."""
     from tallyloom.plans import deal_reports
 
-    book = Book(spark, tables_dir, period)
+    return summary_rows(Book(spark, tables_dir, period), deal_reports.sales_velocity(spark, tables_dir), margin)
+
+
+def summary_rows(book: Book, velocity: DataFrame, margin: float = MARGIN) -> DataFrame:
+    """The twelve headline rows from a book and a one-row sales velocity."""
     erp = _metric_rows(erp_metrics(book, margin), ERP_METRICS)
-    velocity = deal_reports.sales_velocity(spark, tables_dir).select(
+    velocity = velocity.select(
         "win_rate", F.col("avg_cycle_days").alias("avg_days_to_close"), "avg_deal_size"
     )
     return erp.unionByName(_metric_rows(velocity, SALES_METRICS))
