@@ -47,3 +47,6 @@ SELECT 'cash', 'Cash Flow', line_item, month, amount FROM (
 MONTH_CLOSE_JOB = ledger_sql.MATERIAL_VARIANCES
 ERP_DISCOVERY_JOB = quality_sql.TRANSACTION_TYPE_PROFILE
 CRM_DISCOVERY_JOB = deal_sql.DEAL_STAGE_DIM
+
+# The upserted table equals the typed current deals.
+CRM_DEAL_UPSERT = f"WITH {deal_sql.DEALS_CTE} SELECT * EXCLUDE (is_open, is_lost) FROM deals"

@@ -1,0 +1,87 @@
+"""Restartable incremental targets: append-only parts plus a commit log.
+
+A target folder holds ``parts/attempt=<id>/...`` (each apply writes its rows
+under a fresh attempt id, optionally partitioned, e.g. by posting period) and
+``_commits/`` (one small row per committed apply: sequence number, attempt
+id, and the last source batch it covers).  Readers see only committed
+attempts, so a run stopped after writing parts but before committing leaves
+nothing visible; the next run applies the same batches again under a new
+attempt.  Nothing is ever deleted or overwritten.
+
+Merges are expressed as read-time resolution over committed parts — newest
+row per key, or distinct rows — so applying several source batches in one
+commit gives the same target as applying them one at a time.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType(), False),
+        T.StructField("attempt", T.StringType(), False),
+        T.StructField("last_batch", T.StringType(), False),
+        T.StructField("committed_at", T.TimestampType(), False),
+    ]
+)
+
+
+class CommitLog:
+    """The committed applies of one target (or of several targets committed together)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def entries(self) -> list:
+        """Committed applies in order (a short list: one row per commit)."""
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path)
+        except AnalysisException:
+            return []
+        return sorted(log.collect(), key=lambda r: r.seq)
+
+    def last_batch(self) -> str | None:
+        entries = self.entries()
+        return entries[-1].last_batch if entries else None
+
+    def attempts(self) -> list[str]:
+        return [e.attempt for e in self.entries()]
+
+    def commit(self, attempt: str, last_batch: str) -> None:
+        entries = self.entries()
+        seq = (entries[-1].seq + 1) if entries else 1
+        row = [(seq, attempt, last_batch, dt.datetime.now(dt.timezone.utc))]
+        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
+
+def new_attempt() -> str:
+    return uuid.uuid4().hex
+
+
+def write_part(df: DataFrame, root: str, name: str, attempt: str, partition_by: list[str] | None = None) -> None:
+    """Write an apply's rows for table ``name`` under its own attempt folder (never overwrites)."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root.rstrip('/')}/{name}/attempt={attempt}")
+
+
+def read_committed(spark: SparkSession, root: str, name: str, schema: T.StructType, attempts: list[str]) -> DataFrame:
+    """Rows of ``name`` from committed attempts only (the attempt filter prunes folders)."""
+    base = f"{root.rstrip('/')}/{name}"
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    parts = spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/attempt={a}" for a in attempts])
+    return parts.select(*[F.col(f.name) for f in schema.fields])
