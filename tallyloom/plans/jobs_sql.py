@@ -50,3 +50,13 @@ CRM_DISCOVERY_JOB = deal_sql.DEAL_STAGE_DIM
 
 # The upserted table equals the typed current deals.
 CRM_DEAL_UPSERT = f"WITH {deal_sql.DEALS_CTE} SELECT * EXCLUDE (is_open, is_lost) FROM deals"
+
+# Balances over distinct ledger lines, every period included.
+LEDGER_BALANCE_STREAM = """
+SELECT account_id, posting_period_id, CAST(SUM(amount) AS DECIMAL(38,2)) AS net, COUNT(*) AS line_count
+FROM (SELECT DISTINCT * FROM ledger_lines) GROUP BY account_id, posting_period_id"""
+
+DEAL_STATE_STREAM = (
+    f"WITH {deal_sql.DEALS_CTE} SELECT deal_id, fetched_at, amount, stage_id, owner_id, probability, "
+    "modified_at, is_closed, is_won FROM deals"
+)
