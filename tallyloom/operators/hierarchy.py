@@ -4,8 +4,9 @@ Resolution is pointer jumping: each round, every unresolved node jumps to its
 current target's target, so a chain of depth d resolves in about log2(d)
 rounds of one self-join each.  A round that resolves nothing means the rest
 can never reach a root — they sit on a cycle or hang below one — and they
-keep null root, depth and path.  Each round's state is checkpointed to the
-session's checkpoint folder so the lineage stays short however deep the tree.
+keep null root, depth and path.  Each round's state is cached, and every
+fourth round checkpointed to the session's checkpoint folder, so the lineage
+stays short however deep the tree.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def resolve_parents(nodes: DataFrame, id_col: str = "id", parent_col: str = "par
     missing = state.select("id", "parent_missing")
     state = state.drop("parent_missing").checkpoint(eager=True)
     unresolved = state.filter(F.col("root_id").isNull()).count()
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         if unresolved == 0:
             break
         target = state.select(
@@ -68,7 +69,9 @@ def resolve_parents(nodes: DataFrame, id_col: str = "id", parent_col: str = "par
             F.when(lands, F.col("t_root")).otherwise(F.col("root_id")).alias("root_id"),
             F.when(lands, F.col("t_depth") + F.col("hop_depth")).otherwise(F.col("depth")).alias("depth"),
             F.when(lands, F.concat(F.col("t_path"), F.col("hop_path"))).otherwise(F.col("path")).alias("path"),
-        ).checkpoint(eager=True)
+        )
+        # cache every round, checkpoint every fourth to keep the lineage short
+        state = state.checkpoint(eager=True) if round_no % 4 == 0 else state.cache()
         still = state.filter(F.col("root_id").isNull()).count()
         if still == unresolved:
             break

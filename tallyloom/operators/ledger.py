@@ -124,7 +124,8 @@ def classify_numbers(df: DataFrame, number_col: str, name_col: str, rules: DataF
     best = matched.groupBy("_number").agg(
         F.min_by(F.struct("statement", "section", "line_item"), F.col("priority")).alias("r")
     )
-    out = df.join(best, df[number_col].eqNullSafe(best["_number"]), "left")
+    # one row per distinct account number: bounded by the chart of accounts
+    out = df.join(F.broadcast(best), df[number_col].eqNullSafe(best["_number"]), "left")
     found = F.col("r.section").isNotNull()
     return out.select(
         *[df[c] for c in df.columns],
@@ -150,17 +151,18 @@ def monthly_periods(periods: DataFrame) -> DataFrame:
 def gl_lines(ledger: DataFrame, transactions: DataFrame, periods: DataFrame) -> DataFrame:
     """Distinct ledger lines of known transactions in monthly periods, with the period's start.
 
-    Periods (a small table) filter the lines first; the semi-join with the
-    transaction headers shuffles both sides by txn_id, and the removal of
-    repeated lines then reuses that partitioning.
+    Periods (a calendar table, broadcast) filter the lines first; repeated
+    lines are removed per (txn_id, line_id) with map-side partial
+    aggregation; only then does the semi-join with the transaction headers
+    run, so a transaction with a huge number of lines cannot pin one task.
     """
     months = monthly_periods(periods)
     lines = ledger.select("txn_id", "line_id", "account_id", "posting_period_id", "amount").join(
-        F.broadcast(months.select(F.col("period_id").alias("posting_period_id"), "period_start")),
+        F.broadcast(months.select(F.col("period_id").alias("posting_period_id"), "period_start", "period_name")),
         "posting_period_id",
     )
     known = transactions.select("txn_id")
-    return lines.join(known, "txn_id", "left_semi").dropDuplicates(["txn_id", "line_id"])
+    return lines.dropDuplicates(["txn_id", "line_id"]).join(known, "txn_id", "left_semi")
 
 
 def gl_by_account_period(
@@ -170,12 +172,12 @@ def gl_by_account_period(
 
     ``with_counts`` adds line_count, the number of distinct lines summed.
     """
-    sums = gl_lines(ledger, transactions, periods).groupBy("account_id", F.col("posting_period_id").alias("period_id")).agg(
-        F.sum("amount").cast("decimal(38,2)").alias("amount"), F.count(F.lit(1)).alias("line_count")
-    )
+    sums = gl_lines(ledger, transactions, periods).groupBy(
+        "account_id", F.col("posting_period_id").alias("period_id"), "period_name", "period_start"
+    ).agg(F.sum("amount").cast("decimal(38,2)").alias("amount"), F.count(F.lit(1)).alias("line_count"))
+    # the chart of accounts: one row per account, bounded by the business, not by volume
     acct = accounts.select("account_id", "account_number", "account_name", "account_type")
-    per = monthly_periods(periods)
-    out = sums.join(acct, "account_id").join(F.broadcast(per), "period_id")
+    out = sums.join(F.broadcast(acct), "account_id")
     cols = ["account_id", "account_number", "account_name", "account_type", "period_id", "period_name", "period_start", "amount"]
     return out.select(*cols, *(["line_count"] if with_counts else []))
 
@@ -234,35 +236,70 @@ def statement_subtotals(income: DataFrame) -> DataFrame:
 
 
 def _section_sum(section: str) -> Column:
-    return sum_money(F.when(F.col("section") == section, F.col("amount")))
+    return sum_money(F.when((F.col("statement") == "income") & (F.col("section") == section), F.col("amount")))
+
+
+def addback_group(name: Column) -> Column:
+    """The EBITDA add-back group of an account name (first group wins), else null."""
+    low = F.lower(name)
+    out = None
+    for group, patterns in ADDBACK_PATTERNS:
+        cond = F.lit(False)
+        for p in patterns:
+            cond = cond | low.contains(p)
+        out = F.when(cond, F.lit(group)) if out is None else out.when(cond, F.lit(group))
+    return out
+
+
+def _figure_aggregates() -> dict[str, Column]:
+    """Every monthly figure the income, EBITDA and cash-flow reports need, as conditional sums."""
+    inc = F.col("statement") == "income"
+    bs = F.col("statement") == "balance"
+    sec, li = F.col("section"), F.col("line_item")
+    addback = F.when(inc, addback_group(F.col("account_name")))
+    working = ((sec == "Current Assets") & (li != "Cash & Equivalents")) | ((sec == "Current Liabilities") & (li != "Current Debt"))
+    financing = ((sec == "Current Liabilities") & (li == "Current Debt")) | sec.isin("Long-Term Liabilities", "Equity")
+    amt = F.col("amount")
+    figures = {f"s{i}": _section_sum(name) for i, name in enumerate(INCOME_SECTIONS)}
+    figures.update(
+        {
+            "depreciation": sum_money(F.when(addback == "depreciation", amt)),
+            "amortization": sum_money(F.when(addback == "amortization", amt)),
+            "stock_comp": sum_money(F.when(addback == "stock_comp", amt)),
+            "interest": sum_money(F.when(inc & li.isin("Interest Expense", "Interest Income"), amt)),
+            "wc": sum_money(F.when(bs & working, amt)),
+            "inv": sum_money(F.when(bs & sec.isin("Fixed Assets", "Long-Term Assets"), amt)),
+            "fin": sum_money(F.when(bs & financing, amt)),
+            "unm": sum_money(F.when(F.col("statement") == "unmapped", amt)),
+            "cash": sum_money(F.when(bs & (li == "Cash & Equivalents"), amt)),
+        }
+    )
+    return figures
 
 
-def _month_sums(cgl: DataFrame, start: dt.date, end: dt.date, aggs: dict[str, Column]) -> DataFrame:
-    """One row per month of [start, end) with the named conditional sums (0 for empty months)."""
+def monthly_figures(cgl: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """One row per month of [start, end) with every section sum, add-back and cash bucket.
+
+    A single aggregation over the account-period sums; months without
+    activity are zero-filled from a broadcast month spine.
+    """
+    aggs = _figure_aggregates()
     rows = cgl.filter((F.col("period_start") >= F.lit(start)) & (F.col("period_start") < F.lit(end)))
     sums = rows.groupBy(F.col("period_start").alias("month")).agg(*[a.alias(n) for n, a in aggs.items()])
     months = cgl.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(add_months_py(end, -1)), F.expr("interval 1 month"))).alias("month")
     )
-    return months.join(sums, "month", "left").select(
+    # at most one row per month of the window
+    return months.join(F.broadcast(sums), "month", "left").select(
         "month", *[F.coalesce(F.col(n), zero_money()).alias(n) for n in aggs]
     )
 
 
-def profit_ladder(cgl: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Revenue down to net income per month, from ledger-sign section sums."""
-    s = _month_sums(
-        cgl.filter(F.col("statement") == "income"),
-        start,
-        end,
-        {f"s{i}": _section_sum(sec) for i, sec in enumerate(INCOME_SECTIONS)},
-    )
-    revenue = -F.col("s0")
-    cogs = F.col("s1")
-    out = s.select(
-        "month",
-        revenue.cast("decimal(38,2)").alias("revenue"),
-        cogs.cast("decimal(38,2)").alias("cogs"),
+def _ladder(fig: DataFrame) -> DataFrame:
+    out = fig.select(
+        "*",
+        (-F.col("s0")).cast("decimal(38,2)").alias("revenue"),
+        F.col("s1").cast("decimal(38,2)").alias("cogs"),
         (F.col("s2") + F.col("s3") + F.col("s4")).cast("decimal(38,2)").alias("opex"),
         (-F.col("s5")).cast("decimal(38,2)").alias("other_income"),
         F.col("s6").cast("decimal(38,2)").alias("tax"),
@@ -270,32 +307,18 @@ def profit_ladder(cgl: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     out = out.withColumn("gross_margin", (F.col("revenue") - F.col("cogs")).cast("decimal(38,2)"))
     out = out.withColumn("ebit", (F.col("gross_margin") - F.col("opex")).cast("decimal(38,2)"))
     out = out.withColumn("ebt", (F.col("ebit") + F.col("other_income")).cast("decimal(38,2)"))
-    out = out.withColumn("net_income", (F.col("ebt") - F.col("tax")).cast("decimal(38,2)"))
-    return out.select(
-        "month",
-        "revenue",
-        "cogs",
-        "gross_margin",
-        ratio("gross_margin", "revenue").alias("gross_margin_pct"),
-        "opex",
-        "ebit",
-        "other_income",
-        "ebt",
-        "tax",
-        "net_income",
-    )
+    return out.withColumn("net_income", (F.col("ebt") - F.col("tax")).cast("decimal(38,2)"))
 
 
-def addback_group(name: Column) -> Column:
-    """The EBITDA add-back group of an account name (first group wins), else null."""
-    low = F.lower(name)
-    out = None
-    for group, patterns in ADDBACK_PATTERNS:
-        cond = F.lit(False)
-        for p in patterns:
-            cond = cond | low.contains(p)
-        out = F.when(cond, F.lit(group)) if out is None else out.when(cond, F.lit(group))
-    return out
+LADDER_COLUMNS = [
+    "month", "revenue", "cogs", "gross_margin", "gross_margin_pct", "opex", "ebit", "other_income", "ebt", "tax", "net_income",
+]
+
+
+def profit_ladder(cgl: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Revenue down to net income per month, from ledger-sign section sums."""
+    lad = _ladder(monthly_figures(cgl, start, end))
+    return lad.withColumn("gross_margin_pct", ratio("gross_margin", "revenue")).select(*LADDER_COLUMNS)
 
 
 def with_addbacks(cgl: DataFrame) -> DataFrame:
@@ -305,26 +328,15 @@ def with_addbacks(cgl: DataFrame) -> DataFrame:
     )
 
 
+def _ebitda(lad: DataFrame) -> DataFrame:
+    ebitda = F.col("net_income") + F.col("depreciation") + F.col("amortization") + F.col("stock_comp") + F.col("interest") + F.col("tax")
+    return lad.withColumn("ebitda", ebitda.cast("decimal(38,2)"))
+
+
 def ebitda_reconciliation(cgl: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Net income plus depreciation, amortization, stock compensation, net interest and tax."""
-    tagged = with_addbacks(cgl.filter(F.col("statement") == "income"))
-    adds = _month_sums(
-        tagged,
-        start,
-        end,
-        {
-            "depreciation": sum_money(F.when(F.col("addback") == "depreciation", F.col("amount"))),
-            "amortization": sum_money(F.when(F.col("addback") == "amortization", F.col("amount"))),
-            "stock_comp": sum_money(F.when(F.col("addback") == "stock_comp", F.col("amount"))),
-            "interest": sum_money(F.when(F.col("line_item").isin("Interest Expense", "Interest Income"), F.col("amount"))),
-        },
-    )
-    ladder = profit_ladder(cgl, start, end).select("month", "net_income", "tax")
-    out = ladder.join(adds, "month")
-    ebitda = F.col("net_income") + F.col("depreciation") + F.col("amortization") + F.col("stock_comp") + F.col("interest") + F.col("tax")
-    return out.select(
-        "month", "net_income", "depreciation", "amortization", "stock_comp", "interest", "tax",
-        ebitda.cast("decimal(38,2)").alias("ebitda"),
+    return _ebitda(_ladder(monthly_figures(cgl, start, end))).select(
+        "month", "net_income", "depreciation", "amortization", "stock_comp", "interest", "tax", "ebitda"
     )
 
 
@@ -332,23 +344,30 @@ def closing_balances(cgl: DataFrame, keys: list[str], start: dt.date, end: dt.da
     """Dense (keys, month, activity, balance) for months of [start, end).
 
     balance sums every period starting on or before the month, from the first
-    period on: an opening figure from before ``start`` plus a running sum of
-    the window's activity (a window over the small keys x months table).
+    period on.  One aggregation folds all periods before ``start`` into an
+    opening bucket dated the month before; a running sum over the small
+    keys x months result then gives each month's closing balance.
     """
-    upto = cgl.filter(F.col("period_start") < F.lit(end))
-    opening = upto.filter(F.col("period_start") < F.lit(start)).groupBy(*keys).agg(sum_money("amount").alias("opening"))
-    inside = upto.filter(F.col("period_start") >= F.lit(start)).groupBy(*keys, F.col("period_start").alias("month")).agg(
-        sum_money("amount").alias("activity")
+    opening = add_months_py(start, -1)
+    bucket = F.when(F.col("period_start") < F.lit(start), F.lit(opening)).otherwise(F.col("period_start"))
+    sums = (
+        cgl.filter(F.col("period_start") < F.lit(end))
+        .groupBy(*keys, bucket.alias("month"))
+        .agg(sum_money("amount").alias("activity"))
     )
-    dense = _dense(upto, keys, start, end)
+    dense = _dense(sums, keys, opening, end)
     w = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    joined = dense.join(inside, [*keys, "month"], "left").join(opening, keys, "left")
+    # sums has at most one row per key and month of the window (plus the opening bucket)
+    joined = dense.join(F.broadcast(sums), [*keys, "month"], "left")
     activity = F.coalesce(F.col("activity"), zero_money())
-    return joined.select(
-        *keys,
-        "month",
-        activity.cast("decimal(38,2)").alias("activity"),
-        (F.coalesce(F.col("opening"), zero_money()) + F.sum(activity).over(w)).cast("decimal(38,2)").alias("balance"),
+    return (
+        joined.select(
+            *keys,
+            "month",
+            activity.cast("decimal(38,2)").alias("activity"),
+            F.sum(activity).over(w).cast("decimal(38,2)").alias("balance"),
+        )
+        .filter(F.col("month") >= F.lit(start))
     )
 
 
@@ -399,28 +418,10 @@ def cash_flow(cgl: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     -(fixed and long-term asset activity) - depreciation - amortization;
     financing = -(debt and equity activity) - stock compensation; unmapped
     activity is its own line.  On a balanced ledger the net change equals the
-    cash accounts' activity.
+    cash accounts' activity.  All inputs come from one monthly aggregation.
     """
-    s, li = F.col("section"), F.col("line_item")
-    working = ((s == "Current Assets") & (li != "Cash & Equivalents")) | ((s == "Current Liabilities") & (li != "Current Debt"))
-    investing = s.isin("Fixed Assets", "Long-Term Assets")
-    financing = ((s == "Current Liabilities") & (li == "Current Debt")) | s.isin("Long-Term Liabilities", "Equity")
-    bs = F.col("statement") == "balance"
-    act = _month_sums(
-        cgl,
-        start,
-        end,
-        {
-            "wc": sum_money(F.when(bs & working, F.col("amount"))),
-            "inv": sum_money(F.when(bs & investing, F.col("amount"))),
-            "fin": sum_money(F.when(bs & financing, F.col("amount"))),
-            "unm": sum_money(F.when(F.col("statement") == "unmapped", F.col("amount"))),
-            "cash": sum_money(F.when(bs & (li == "Cash & Equivalents"), F.col("amount"))),
-        },
-    )
-    eb = ebitda_reconciliation(cgl, start, end).select("month", "net_income", "depreciation", "amortization", "stock_comp")
-    j = act.join(eb, "month")
-    out = j.select(
+    f = _ladder(monthly_figures(cgl, start, end))
+    out = f.select(
         "month",
         "net_income",
         (-F.col("wc")).cast("decimal(38,2)").alias("working_capital"),

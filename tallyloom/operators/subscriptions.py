@@ -39,19 +39,22 @@ def invoice_lines(
 ) -> DataFrame:
     """Distinct detail lines of customer invoices: (txn_id, line_id, entity_id, trandate, amount).
 
-    Lines and headers meet on txn_id first; the copies that overlapping extract
-    pages leave behind are then removed per (txn_id, line_id), which reuses the
-    join's partitioning on txn_id instead of shuffling again.  Optional
-    ``since``/``until`` bounds on trandate reach the parquet scan.
+    The copies that overlapping extract pages leave behind are removed first,
+    per (txn_id, line_id) for lines and per txn_id for headers; partial
+    aggregation collapses copies map-side, and hashing on both line keys
+    spreads even a transaction with a huge number of lines.  The join on
+    txn_id that follows is then free for adaptive execution to split if one
+    transaction is skewed.  Optional ``since``/``until`` bounds on trandate
+    reach the parquet scan.
     """
     headers = transactions.filter(F.col("txn_type") == INVOICE)
     if since is not None:
         headers = headers.filter(F.col("trandate") >= F.lit(since))
     if until is not None:
         headers = headers.filter(F.col("trandate") < F.lit(until))
-    headers = headers.select("txn_id", "entity_id", "trandate")
-    detail = lines.filter(F.col("is_mainline") == "F").select("txn_id", "line_id", "amount")
-    return detail.join(headers, "txn_id").dropDuplicates(["txn_id", "line_id"])
+    headers = headers.select("txn_id", "entity_id", "trandate").dropDuplicates(["txn_id"])
+    detail = lines.filter(F.col("is_mainline") == "F").select("txn_id", "line_id", "amount").dropDuplicates(["txn_id", "line_id"])
+    return detail.join(headers, "txn_id")
 
 
 def revenue_by_customer_month(
@@ -117,10 +120,10 @@ def sm_spend(
     depts = sales_departments(org_units, patterns)
     spend_lines = (
         lines.filter(F.col("is_mainline") == "F")
-        .join(depts, "department_id", "left_semi")
+        .join(F.broadcast(depts), "department_id", "left_semi")
         .select("txn_id", "line_id", "amount")
-        .join(headers, "txn_id", "left_semi")
         .dropDuplicates(["txn_id", "line_id"])
+        .join(headers, "txn_id", "left_semi")
     )
     total = spend_lines.agg(F.sum(F.coalesce(F.col("amount"), F.lit(0))).alias("total"))
     return total.select(
@@ -231,7 +234,8 @@ def arr_waterfall(movements: DataFrame, start: dt.date, end: dt.date, by: list[s
     else:
         spine = month_spine(movements.sparkSession, start, last)
     cols = ["beginning_arr", "new_arr", "expansion_arr", "contraction_arr", "churned_arr", "ending_arr"]
-    return spine.join(sums, [*by, "month"], "left").select(
+    # sums has one row per group and month of the window
+    return spine.join(F.broadcast(sums), [*by, "month"], "left").select(
         *by, "month", *[F.coalesce(F.col(c), zero_money()).alias(c) for c in cols]
     )
 

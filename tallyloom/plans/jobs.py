@@ -224,7 +224,8 @@ def month_close_job(
 ) -> DataFrame:
     """Month-end close by phase; returns the flagged variances for 'post-close' and 'all'.
 
-    Every phase writes the trial balance (computed once and shared);
+    The ledger is aggregated and classified once (checkpointed) and shared by
+    every output.  Every phase writes the trial balance;
     'post-close' and 'all' add budget variance, materiality flags and the
     finance flash; 'reforecast' and 'all' add the reforecast.
     """
@@ -234,16 +235,16 @@ def month_close_job(
         raise ValueError(f"phase must be one of {CLOSE_PHASES}")
     configure(spark)
     m = as_month(month)
-    lg = Ledger(spark, tables_dir)
-    tb = _keep(led.trial_balance(lg.gl(), m))
+    lg = Ledger(spark, tables_dir, str(m.year), materialize=True)
+    tb = led.trial_balance(lg.cgl(), m)
     outputs: dict[str, DataFrame] = {"trial_balance": tb}
     flagged = None
     if phase in ("post-close", "all"):
         variance = plan.budget_variance(tb, plan.budget_for_month(lg.t.budget_lines, m), lg.t.ledger_accounts)
         flagged = plan.material_variances(variance)
-        outputs.update({"budget_variance": variance, "material_variances": flagged, "finance_flash": finance_flash(spark, tables_dir, m)})
+        outputs.update({"budget_variance": variance, "material_variances": flagged, "finance_flash": finance_flash(spark, tables_dir, m, ledger=lg)})
     if phase in ("reforecast", "all"):
-        outputs["reforecast"] = reforecast(spark, tables_dir, m.year)
+        outputs["reforecast"] = reforecast(spark, tables_dir, m.year, ledger=lg)
     dest = _out(spark, "month_close", out_dir, f"{m:%Y-%m}", phase)
     write_tables(spark, outputs, dest)
     if flagged is None:

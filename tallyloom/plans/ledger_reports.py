@@ -18,31 +18,56 @@ from tallyloom.operators import hierarchy
 from tallyloom.operators import ledger as led
 from tallyloom.operators import planning as plan
 from tallyloom.plans.calendar import AS_OF_DATE, CLOSE_MONTH, LAST_CLOSED_MONTH, QUOTA, REPORT_PERIOD
-from tallyloom.session import configure
+from tallyloom.session import configure, work_dir
 from tallyloom.sources.tables import Tables
 
 
 class Ledger:
     """The classified general ledger of one extract folder."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD):
+    def __init__(self, spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD, materialize: bool = False):
         configure(spark)
         self.spark = spark
         self.t = Tables(spark, tables_dir)
         self.start, self.end = parse_period(period, AS_OF_DATE)
+        self.materialize = materialize
+        self._memo: dict[str, DataFrame] = {}
+
+    def _once(self, name: str, build) -> DataFrame:
+        if name not in self._memo:
+            self._memo[name] = build()
+        return self._memo[name]
 
     def gl(self, with_counts: bool = False) -> DataFrame:
         t = self.t
-        return led.gl_by_account_period(t.ledger_lines, t.erp_transactions, t.ledger_accounts, t.posting_periods, with_counts)
+        return self._once(
+            f"gl{with_counts}",
+            lambda: led.gl_by_account_period(t.ledger_lines, t.erp_transactions, t.ledger_accounts, t.posting_periods, with_counts),
+        )
 
     def rules(self) -> DataFrame:
-        return led.statement_rules(self.spark)
+        return self._once("rules", lambda: led.statement_rules(self.spark))
 
     def classes(self) -> DataFrame:
-        return led.account_classify(self.t.ledger_accounts, self.rules())
+        return self._once("classes", lambda: led.account_classify(self.t.ledger_accounts, self.rules()))
 
     def cgl(self) -> DataFrame:
-        return led.classified_gl(self.gl(), self.classes())
+        """The classified account-period sums, built once per ledger.
+
+        Its size is accounts x periods however many ledger lines there are.
+        With ``materialize`` it is checkpointed, so reports and jobs with
+        several outputs derive them all from this small table instead of
+        rescanning the ledger per output.
+        """
+
+        def build() -> DataFrame:
+            cgl = led.classified_gl(self.gl(), self.classes())
+            if self.materialize:
+                work_dir(self.spark)
+                cgl = cgl.checkpoint(eager=True)
+            return cgl
+
+        return self._once("cgl", build)
 
 
 def gl_by_account_period(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,12 +202,19 @@ def driver_forecast(spark: SparkSession, tables_dir: str, base_month: dt.date =
 
 
 def reforecast(
-    spark: SparkSession, tables_dir: str, year: int = 2025, last_closed: dt.date = LAST_CLOSED_MONTH
+    spark: SparkSession,
+    tables_dir: str,
+    year: int = 2025,
+    last_closed: dt.date = LAST_CLOSED_MONTH,
+    ledger: Ledger | None = None,
 ) -> DataFrame:
-    """Full-year revenue outlook against the original budget, with weighted pipeline."""
+    """Full-year revenue outlook against the original budget, with weighted pipeline.
+
+    Pass ``ledger`` (a ``Ledger`` of that year) to share its classified GL.
+    """
     from tallyloom.operators import deals
 
-    lg = Ledger(spark, tables_dir, str(year))
+    lg = ledger or Ledger(spark, tables_dir, str(year))
     ladder = led.profit_ladder(lg.cgl(), lg.start, lg.end).select("month", "revenue")
     open_deals = deals.with_status(deals.current_deals(lg.t.crm_deals)).filter("is_open")
     budget = plan.budget_revenue_by_month(lg.t.budget_lines, lg.rules())
@@ -206,24 +238,27 @@ FLASH_METRICS = [
 ]
 
 
-def finance_flash(spark: SparkSession, tables_dir: str, month: dt.date = CLOSE_MONTH, quota: str = QUOTA) -> DataFrame:
+def finance_flash(
+    spark: SparkSession, tables_dir: str, month: dt.date = CLOSE_MONTH, quota: str = QUOTA, ledger: Ledger | None = None
+) -> DataFrame:
     """Thirteen headline figures of the closing month, one row per figure.
 
     Each figure comes from the operator that owns it (statements, ARR book,
-    deals); the single-row results are stacked, not joined.
+    deals); the single-row results are stacked, not joined.  Pass ``ledger``
+    (a ``Ledger`` of the month's year) to share its classified GL.
     """
     from tallyloom.operators import deals
     from tallyloom.operators import subscriptions as subs
     from tallyloom.plans.subscription_reports import Book
 
-    lg = Ledger(spark, tables_dir, f"{month.year}")
+    lg = ledger or Ledger(spark, tables_dir, f"{month.year}", materialize=True)
     cgl = lg.cgl()
     ladder = led.profit_ladder(cgl, lg.start, lg.end).filter(F.col("month") == F.lit(month))
     ebitda = led.ebitda_reconciliation(cgl, lg.start, lg.end).filter(F.col("month") == F.lit(month))
     cash = led.balance_sheet(cgl, lg.start, lg.end).filter(
         (F.col("month") == F.lit(month)) & (F.col("line_item") == "Cash & Equivalents")
     )
-    book = Book(spark, tables_dir, f"{month.year}")
+    book = Book(spark, tables_dir, f"{month.year}", materialize=True)
     wf = book.waterfall()
     arr = wf.filter(F.col("month") == F.lit(month))
     ret = subs.retention(wf, book.start)

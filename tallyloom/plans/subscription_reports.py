@@ -131,13 +131,13 @@ def retention(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD)
 
 def magic_number(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD) -> DataFrame:
     """Net new ARR per dollar of same-period sales and marketing spend."""
-    book = Book(spark, tables_dir, period)
+    book = Book(spark, tables_dir, period, materialize=True)
     return subs.magic_number(book.bridge_totals(), book.spend())
 
 
 def unit_economics(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD, margin: float = MARGIN) -> DataFrame:
     """Churn rate, LTV, CAC, LTV/CAC, ARPU and payback of the window."""
-    book = Book(spark, tables_dir, period)
+    book = Book(spark, tables_dir, period, materialize=True)
     return subs.unit_economics(book.waterfall(), book.movements(), book.spend(), book.start, book.end, margin)
 
 
@@ -231,7 +231,7 @@ def saas_summary(spark: SparkSession, tables_dir: str, period: str = REPORT_PERI
     """Twelve headline metrics: nine from the billing book and three from current CRM deals."""
     from tallyloom.plans import deal_reports
 
-    return summary_rows(Book(spark, tables_dir, period), deal_reports.sales_velocity(spark, tables_dir), margin)
+    return summary_rows(Book(spark, tables_dir, period, materialize=True), deal_reports.sales_velocity(spark, tables_dir), margin)
 
 
 def summary_rows(book: Book, velocity: DataFrame, margin: float = MARGIN) -> DataFrame:
@@ -247,8 +247,8 @@ def period_comparison(
     spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD, prior: str = PRIOR_PERIOD, margin: float = MARGIN
 ) -> DataFrame:
     """The nine ERP metrics of a window against the prior window, with change and direction."""
-    cur = _metric_rows(erp_metrics(Book(spark, tables_dir, period), margin), ERP_METRICS, "current_value")
-    old = _metric_rows(erp_metrics(Book(spark, tables_dir, prior), margin), ERP_METRICS, "prior_value")
+    cur = _metric_rows(erp_metrics(Book(spark, tables_dir, period, materialize=True), margin), ERP_METRICS, "current_value")
+    old = _metric_rows(erp_metrics(Book(spark, tables_dir, prior, materialize=True), margin), ERP_METRICS, "prior_value")
     change = F.col("current_value") - F.col("prior_value")
     better = F.when(F.col("metric").isin(list(LOWER_IS_BETTER)), -F.col("change")).otherwise(F.col("change"))
     return (
