@@ -110,12 +110,16 @@ def statement_rules(spark: SparkSession, rules=None) -> DataFrame:
     return spark.createDataFrame(rows, RULES_SCHEMA)
 
 
-def classify_numbers(df: DataFrame, number_col: str, name_col: str, rules: DataFrame) -> DataFrame:
+def classify_numbers(
+    df: DataFrame, number_col: str, name_col: str, rules: DataFrame, overrides: DataFrame | None = None
+) -> DataFrame:
     """Attach (statement, section, line_item) to each row by its account-number text.
 
     The distinct number texts (few, even for a large table) are range-joined
     to the rules, which Spark broadcasts as they are a fixed handful of rows,
-    and each keeps its lowest-priority match.  The result is joined back
+    and each keeps its lowest-priority match.  ``overrides`` — exact
+    (account_number, statement, section, line_item) assignments, matched on
+    the trimmed number — win over the ranges.  The result is joined back
     null-safely.  No match gives section 'Unmapped' with the row's name as
     line item.
     """
@@ -124,6 +128,16 @@ def classify_numbers(df: DataFrame, number_col: str, name_col: str, rules: DataF
     best = matched.groupBy("_number").agg(
         F.min_by(F.struct("statement", "section", "line_item"), F.col("priority")).alias("r")
     )
+    if overrides is not None:
+        exact = overrides.select(
+            F.trim(F.col("account_number")).alias("_key"),
+            F.struct("statement", "section", "line_item").alias("o"),
+        ).dropDuplicates(["_key"])
+        keyed = numbers.select("_number", F.trim(F.col("_number")).alias("_key"))
+        picked = keyed.join(F.broadcast(exact), "_key").select("_number", "o")
+        best = best.join(picked, "_number", "full_outer").select(
+            "_number", F.coalesce(F.col("o"), F.col("r")).alias("r")
+        )
     # one row per distinct account number: bounded by the chart of accounts
     out = df.join(F.broadcast(best), df[number_col].eqNullSafe(best["_number"]), "left")
     found = F.col("r.section").isNotNull()
@@ -135,10 +149,10 @@ def classify_numbers(df: DataFrame, number_col: str, name_col: str, rules: DataF
     )
 
 
-def account_classify(accounts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each account's statement, section and line item."""
+def account_classify(accounts: DataFrame, rules: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
+    """Each account's statement, section and line item (exact overrides first, then ranges)."""
     base = accounts.select("account_id", "account_number", "account_name")
-    return classify_numbers(base, "account_number", "account_name", rules)
+    return classify_numbers(base, "account_number", "account_name", rules, overrides)
 
 
 def monthly_periods(periods: DataFrame) -> DataFrame:

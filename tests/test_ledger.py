@@ -57,3 +57,22 @@ def test_close_tracker_covers_every_task(spark, sf_dir):
     dec = [x for x in rows if x.month == dt.date(2025, 12, 1)]
     assert {x.status for x in dec} == {"red"}
     assert {x.status for x in rows if x.month < dt.date(2025, 12, 1)} == {"green"}
+
+
+def test_overrides_win_over_ranges(spark):
+    from tallyloom.operators.ledger import account_classify, statement_rules
+
+    # made-up chart for the test: one account moved by an override, one odd number
+    accounts = spark.createDataFrame(
+        [(1, "4010", "Subscriptions"), (2, " 6610 ", "Depreciation"), (3, None, "No number"), (4, "2450", "Sales Tax")],
+        "account_id long, account_number string, account_name string",
+    )
+    overrides = spark.createDataFrame(
+        [(" 6610", "income", "General & Administrative", "Depreciation & Amortization")],
+        "account_number string, statement string, section string, line_item string",
+    )
+    got = {r.account_id: r for r in account_classify(accounts, statement_rules(spark), overrides).collect()}
+    assert got[1].line_item == "Subscription Revenue"
+    assert got[2].line_item == "Depreciation & Amortization"
+    assert (got[3].section, got[3].line_item) == ("Unmapped", "No number")
+    assert (got[4].statement, got[4].line_item) == ("unmapped", "Sales Tax")
