@@ -34,12 +34,22 @@ def months_apart(start_month, end_month) -> Column:
 
 
 def month_spine(spark, first: dt.date, last: dt.date, name: str = "month"):
-    """One row per month start from ``first`` to ``last`` inclusive (a tiny, fixed-size table)."""
-    return spark.range(1).select(
-        F.explode(
-            F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))
-        ).alias(name)
-    )
+    """One row per month start from ``first`` to ``last`` inclusive.
+
+    A local calendar table (its size is the number of months in the window),
+    so Spark can broadcast it without running a job.
+    """
+    months, m = [], as_month(first)
+    while m <= last:
+        months.append((m,))
+        m = add_months_py(m, 1)
+    return spark.createDataFrame(months, f"{name} date")
+
+
+def day_spine(spark, first: dt.date, last: dt.date, name: str = "day"):
+    """One row per calendar day from ``first`` to ``last`` inclusive, as a local table."""
+    n = (last - first).days + 1
+    return spark.createDataFrame([(first + dt.timedelta(days=i),) for i in range(max(n, 0))], f"{name} date")
 
 
 def add_months_py(month: dt.date, k: int) -> dt.date:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyloom.functions.columns import ratio, sum_money, zero_money
-from tallyloom.functions.dates import add_months_py
+from tallyloom.functions.dates import add_months_py, month_spine
 from tallyloom.functions.text import erp_flag, first_four_digits
 
 # Statement rules: section, line item, and the inclusive range of an account
@@ -300,9 +300,7 @@ def monthly_figures(cgl: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     aggs = _figure_aggregates()
     rows = cgl.filter((F.col("period_start") >= F.lit(start)) & (F.col("period_start") < F.lit(end)))
     sums = rows.groupBy(F.col("period_start").alias("month")).agg(*[a.alias(n) for n, a in aggs.items()])
-    months = cgl.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(add_months_py(end, -1)), F.expr("interval 1 month"))).alias("month")
-    )
+    months = month_spine(cgl.sparkSession, start, add_months_py(end, -1))
     # at most one row per month of the window
     return months.join(F.broadcast(sums), "month", "left").select(
         "month", *[F.coalesce(F.col(n), zero_money()).alias(n) for n in aggs]

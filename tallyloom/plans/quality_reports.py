@@ -119,7 +119,7 @@ def control_totals(spark: SparkSession, tables_dir: str, month: dt.date = CLOSE_
     book = Book(spark, tables_dir, f"{month.year}")
     actual_arr = book.waterfall().filter(F.col("month") == F.lit(month)).select(F.col("ending_arr").alias("v"))
     ledger_net = t.ledger_lines.dropDuplicates(["txn_id", "line_id"]).agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("v"))
-    zero = spark.range(1).select(F.lit(0).alias("v"))
+    zero = spark.createDataFrame([(0,)], "v int")
     return qa.control_rows(
         [
             ("invoice_lines_to_revenue", expected_lines, actual_revenue),
