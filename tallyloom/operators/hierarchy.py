@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from tallyloom.session import work_dir
 
-STATE = ["id", "hop", "hop_depth", "hop_path", "root_id", "depth", "path"]
-
-
 def resolve_parents(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id", max_rounds: int = 64) -> DataFrame:
     """(id, root_id, depth, path array<id> from root down to the node, parent_missing).
 

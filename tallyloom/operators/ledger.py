@@ -333,13 +333,6 @@ def profit_ladder(cgl: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return lad.withColumn("gross_margin_pct", ratio("gross_margin", "revenue")).select(*LADDER_COLUMNS)
 
 
-def with_addbacks(cgl: DataFrame) -> DataFrame:
-    """Tag income-statement rows of add-back accounts; balance-sheet accounts never count."""
-    return cgl.withColumn(
-        "addback", F.when(F.col("statement") == "income", addback_group(F.col("account_name")))
-    )
-
-
 def _ebitda(lad: DataFrame) -> DataFrame:
     ebitda = F.col("net_income") + F.col("depreciation") + F.col("amortization") + F.col("stock_comp") + F.col("interest") + F.col("tax")
     return lad.withColumn("ebitda", ebitda.cast("decimal(38,2)"))

@@ -25,8 +25,6 @@ INVOICE = "CustInvc"
 SPEND_TYPES = ("VendBill", "Journal", "ExpRept")
 DEFAULT_MARGIN = 0.70
 
-MOVEMENT_COLUMNS = ["new_arr", "expansion_arr", "contraction_arr", "churn_arr"]
-
 
 # ---------------------------------------------------------------- revenue
 

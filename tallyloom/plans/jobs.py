@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import add_months_py, as_month
-from tallyloom.functions.periods import parse_period
 from tallyloom.operators import deals as deal_ops
 from tallyloom.operators import ledger as led
 from tallyloom.operators import planning as plan
 from tallyloom.operators import quality as qa
 from tallyloom.operators import subscriptions as subs
-from tallyloom.plans.calendar import AS_OF, AS_OF_DATE, CLOSE_MONTH, MARGIN, QUOTA
+from tallyloom.plans.calendar import AS_OF, CLOSE_MONTH, MARGIN, QUOTA
 from tallyloom.session import configure, work_dir
 from tallyloom.sinks import read_output, write_tables
 from tallyloom.sources import crm
