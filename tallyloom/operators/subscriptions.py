@@ -61,21 +61,23 @@ def revenue_by_customer_month(
     customers: DataFrame,
     since: dt.date | None = None,
     until: dt.date | None = None,
+    customer_columns: list[str] | None = None,
 ) -> DataFrame:
     """Invoiced revenue per customer and calendar month.
 
-    Returns (customer_id, customer_name, month, revenue decimal(38,2)).  Lines
-    are summed per (entity, month) before the customer table is joined, so a
-    customer holding a large share of all invoices is pre-aggregated map-side
-    and never skews a join.
+    Returns (customer_id, customer_name, [customer_columns...], month,
+    revenue decimal(38,2)).  Lines are summed per (entity, month) before the
+    customer table is joined, so a customer holding a large share of all
+    invoices is pre-aggregated map-side and never skews a join.
     """
+    extra = customer_columns or []
     per_month = (
         invoice_lines(transactions, lines, since, until)
         .groupBy(F.col("entity_id").alias("customer_id"), month_start("trandate").alias("month"))
         .agg(F.sum(F.coalesce(F.col("amount"), F.lit(0))).cast("decimal(38,2)").alias("revenue"))
     )
-    names = customers.select("customer_id", F.col("company_name").alias("customer_name"))
-    return per_month.join(names, "customer_id").select("customer_id", "customer_name", "month", "revenue")
+    names = customers.select("customer_id", F.col("company_name").alias("customer_name"), *extra)
+    return per_month.join(names, "customer_id").select("customer_id", "customer_name", *extra, "month", "revenue")
 
 
 def first_invoice_date(transactions: DataFrame) -> DataFrame:

@@ -52,12 +52,9 @@ class Book:
     def revenue(self, since: dt.date | None = None) -> DataFrame:
         """Revenue per customer-month from ``since`` (default: the month before the window)."""
         since = add_months_py(self.start, -1) if since is None else since
-        rev = subs.revenue_by_customer_month(
-            self.t.erp_transactions, self.t.erp_transaction_lines, self.t.billing_customers, since, self.end
+        return subs.revenue_by_customer_month(
+            self.t.erp_transactions, self.t.erp_transaction_lines, self.t.billing_customers, since, self.end, self.by
         )
-        if self.by:
-            rev = rev.join(self.t.billing_customers.select("customer_id", *self.by), "customer_id")
-        return rev
 
     def first_invoices(self) -> DataFrame:
         return subs.first_invoice_date(self.t.erp_transactions)
