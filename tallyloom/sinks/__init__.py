@@ -18,13 +18,18 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Write one table (replacing any earlier run) and return the number of rows written."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> int:
+    """Write one table (replacing any earlier run) and return the number of rows written.
+
+    ``fmt`` is any file format Spark writes (parquet, csv with a header, json, orc).
+    """
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.save(path)
     return int(obs.get["rows"])
 
 
@@ -33,12 +38,13 @@ def write_tables(
     tables: dict[str, DataFrame],
     out_dir: str,
     partition_by: dict[str, list[str]] | None = None,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Write each named table under ``out_dir`` and then the manifest; return the manifest."""
     partition_by = partition_by or {}
     counts = []
     for name, df in tables.items():
-        counts.append((name, write_table(df, f"{out_dir}/{name}", partition_by.get(name))))
+        counts.append((name, write_table(df, f"{out_dir}/{name}", partition_by.get(name), fmt)))
     manifest = spark.createDataFrame(counts, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{MANIFEST}")
     return spark.read.parquet(f"{out_dir}/{MANIFEST}")

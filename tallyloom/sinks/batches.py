@@ -39,18 +39,21 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list | None = None
 
     @property
     def path(self) -> str:
         return f"{self.root}/_commits"
 
     def entries(self) -> list:
-        """Committed applies in order (a short list: one row per commit)."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path)
-        except AnalysisException:
-            return []
-        return sorted(log.collect(), key=lambda r: r.seq)
+        """Committed applies in order (a short list: one row per commit), read once per log object."""
+        if self._entries is None:
+            try:
+                log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path)
+                self._entries = sorted(log.collect(), key=lambda r: r.seq)
+            except AnalysisException:
+                self._entries = []
+        return self._entries
 
     def last_batch(self) -> str | None:
         entries = self.entries()
@@ -64,6 +67,7 @@ class CommitLog:
         seq = (entries[-1].seq + 1) if entries else 1
         row = [(seq, attempt, last_batch, dt.datetime.now(dt.timezone.utc))]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        self._entries = None
 
 
 def new_attempt() -> str:

@@ -69,3 +69,13 @@ def test_month_close_job(spark, sf_dir, duck, tmp_path, phase):
 def test_discovery_jobs(spark, sf_dir, duck, tmp_path):
     assert_same(jobs.erp_discovery_job(spark, sf_dir, out_dir=str(tmp_path / "erp")), duck, jobs_sql.ERP_DISCOVERY_JOB)
     assert_same(jobs.crm_discovery_job(spark, sf_dir, out_dir=str(tmp_path / "crm")), duck, jobs_sql.CRM_DISCOVERY_JOB)
+
+
+def test_sink_writes_csv(spark, sf_dir, tmp_path):
+    from tallyloom.sinks import write_tables
+
+    wf = subscription_reports.arr_waterfall(spark, sf_dir)
+    manifest = write_tables(spark, {"arr_waterfall": wf}, str(tmp_path / "csv"), fmt="csv").collect()
+    assert [(r.table_name, r.row_count) for r in manifest] == [("arr_waterfall", 12)]
+    back = spark.read.option("header", "true").csv(str(tmp_path / "csv" / "arr_waterfall"))
+    assert back.count() == 12 and "ending_arr" in back.columns
