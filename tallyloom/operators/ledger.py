@@ -162,7 +162,7 @@ def monthly_periods(periods: DataFrame) -> DataFrame:
     )
 
 
-def gl_lines(ledger: DataFrame, transactions: DataFrame, periods: DataFrame) -> DataFrame:
+def gl_lines(ledger: DataFrame, transactions: DataFrame, periods: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Distinct ledger lines of known transactions in monthly periods, with the period's start.
 
     Periods (a calendar table, broadcast) filter the lines first; repeated
@@ -171,7 +171,7 @@ def gl_lines(ledger: DataFrame, transactions: DataFrame, periods: DataFrame) ->
     run, so a transaction with a huge number of lines cannot pin one task.
     """
     months = monthly_periods(periods)
-    lines = ledger.select("txn_id", "line_id", "account_id", "posting_period_id", "amount").join(
+    lines = ledger.select("txn_id", "line_id", "account_id", "posting_period_id", "amount", *(extra or [])).join(
         F.broadcast(months.select(F.col("period_id").alias("posting_period_id"), "period_start", "period_name")),
         "posting_period_id",
     )
@@ -180,19 +180,26 @@ def gl_lines(ledger: DataFrame, transactions: DataFrame, periods: DataFrame) ->
 
 
 def gl_by_account_period(
-    ledger: DataFrame, transactions: DataFrame, accounts: DataFrame, periods: DataFrame, with_counts: bool = False
+    ledger: DataFrame,
+    transactions: DataFrame,
+    accounts: DataFrame,
+    periods: DataFrame,
+    with_counts: bool = False,
+    by: list[str] | None = None,
 ) -> DataFrame:
     """Ledger amounts per account and monthly posting period (debit positive).
 
-    ``with_counts`` adds line_count, the number of distinct lines summed.
+    ``with_counts`` adds line_count, the number of distinct lines summed;
+    ``by`` adds ledger-line columns (such as department_id) to the grouping.
     """
-    sums = gl_lines(ledger, transactions, periods).groupBy(
-        "account_id", F.col("posting_period_id").alias("period_id"), "period_name", "period_start"
+    by = by or []
+    sums = gl_lines(ledger, transactions, periods, by).groupBy(
+        "account_id", F.col("posting_period_id").alias("period_id"), "period_name", "period_start", *by
     ).agg(F.sum("amount").cast("decimal(38,2)").alias("amount"), F.count(F.lit(1)).alias("line_count"))
     # the chart of accounts: one row per account, bounded by the business, not by volume
     acct = accounts.select("account_id", "account_number", "account_name", "account_type")
     out = sums.join(F.broadcast(acct), "account_id")
-    cols = ["account_id", "account_number", "account_name", "account_type", "period_id", "period_name", "period_start", "amount"]
+    cols = ["account_id", "account_number", "account_name", "account_type", "period_id", "period_name", "period_start", *by, "amount"]
     return out.select(*cols, *(["line_count"] if with_counts else []))
 
 

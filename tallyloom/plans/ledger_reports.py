@@ -187,6 +187,19 @@ def variance_rollup(spark: SparkSession, tables_dir: str, month: dt.date = CLOSE
     return plan.variance_rollup(_variance(lg, month), lg.rules())
 
 
+def variance_by_department(spark: SparkSession, tables_dir: str, month: dt.date = CLOSE_MONTH) -> DataFrame:
+    """Actual against original budget for the closing month per department and statement section."""
+    lg = Ledger(spark, tables_dir)
+    t = lg.t
+    gl = led.gl_by_account_period(
+        t.ledger_lines, t.erp_transactions, t.ledger_accounts, t.posting_periods, by=["department_id"]
+    ).filter(F.col("period_start") == F.lit(month))
+    budget = t.budget_lines.filter((F.col("scenario") == "Original") & (F.col("month") == F.lit(month)))
+    departments = t.org_units.filter(F.col("kind") == "department")
+    cols = ["department_id", "account_number", "account_name", "amount"]
+    return plan.variance_by_department(gl.select(*cols), budget.select(*cols), lg.rules(), departments)
+
+
 def cutoff_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions posted outside their month or into an adjustment period."""
     configure(spark)

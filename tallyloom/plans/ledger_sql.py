@@ -34,7 +34,7 @@ periods_m AS (
   SELECT period_id, period_name, start_date AS period_start FROM posting_periods
   WHERE upper(is_adjust) <> 'T' AND upper(is_quarter) <> 'T' AND upper(is_year) <> 'T'),
 gl_lines AS (
-  SELECT DISTINCT txn_id, line_id, account_id, posting_period_id, amount FROM ledger_lines
+  SELECT DISTINCT txn_id, line_id, account_id, posting_period_id, amount, department_id FROM ledger_lines
   WHERE txn_id IN (SELECT txn_id FROM erp_transactions)),
 gl AS (
   SELECT a.account_id, a.account_number, a.account_name, a.account_type, p.period_id, p.period_name, p.period_start,
@@ -350,3 +350,36 @@ def _assemble() -> tuple[str, str]:
 
 
 REFORECAST, FINANCE_FLASH = _assemble()
+
+
+VARIANCE_BY_DEPARTMENT = f"""WITH {LEDGER_CTE},
+gld AS (
+  SELECT g.department_id, trim(a.account_number) AS account_number, MIN(a.account_name) AS account_name,
+    SUM(g.amount) AS actual
+  FROM gl_lines g JOIN ledger_accounts a ON a.account_id = g.account_id JOIN periods_m p ON p.period_id = g.posting_period_id
+  WHERE p.period_start = DATE '2025-12-01'
+  GROUP BY g.department_id, trim(a.account_number)),
+bud AS (
+  SELECT department_id, trim(account_number) AS account_number, MIN(account_name) AS account_name, SUM(amount) AS budget
+  FROM budget_lines WHERE scenario = 'Original' AND month = DATE '2025-12-01'
+  GROUP BY department_id, trim(account_number)),
+j AS (
+  SELECT COALESCE(a.department_id, b.department_id) AS department_id,
+    COALESCE(a.account_number, b.account_number) AS account_number,
+    COALESCE(a.account_name, b.account_name) AS account_name,
+    COALESCE(a.actual, 0) AS actual, COALESCE(b.budget, 0) AS budget
+  FROM gld a FULL OUTER JOIN bud b
+    ON a.department_id IS NOT DISTINCT FROM b.department_id AND a.account_number IS NOT DISTINCT FROM b.account_number),
+c AS (
+  SELECT j.*, COALESCE(r.section, 'Unmapped') AS section
+  FROM j LEFT JOIN rules r ON {_n('j.account_number')} BETWEEN r.low AND r.high),
+g AS (
+  SELECT department_id, section, GROUPING(department_id, section) AS gid,
+    CAST(SUM(actual) AS DECIMAL(38,2)) AS actual, CAST(SUM(budget) AS DECIMAL(38,2)) AS budget
+  FROM c GROUP BY ROLLUP (department_id, section))
+SELECT CASE gid WHEN 0 THEN 'department_section' WHEN 1 THEN 'department' ELSE 'total' END AS level,
+  g.department_id,
+  CASE WHEN gid < 2 THEN COALESCE((SELECT name FROM org_units u WHERE u.unit_id = g.department_id AND u.kind = 'department'), 'Unassigned') END AS department_name,
+  section, actual, budget, CAST(actual - budget AS DECIMAL(38,2)) AS variance,
+  CASE WHEN budget = 0 THEN 0.0 ELSE CAST(actual - budget AS DOUBLE) / CAST(budget AS DOUBLE) END AS share
+FROM g"""

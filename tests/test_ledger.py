@@ -26,6 +26,7 @@ CASES = [
     (r.material_variances, q.MATERIAL_VARIANCES),
     (r.variance_rollup, q.VARIANCE_ROLLUP),
     (r.cutoff_review, q.CUTOFF_REVIEW),
+    (r.variance_by_department, q.VARIANCE_BY_DEPARTMENT),
     (r.driver_forecast, q.DRIVER_FORECAST),
     (r.reforecast, q.REFORECAST),
     (r.finance_flash, q.FINANCE_FLASH),
@@ -76,3 +77,11 @@ def test_overrides_win_over_ranges(spark):
     assert got[2].line_item == "Depreciation & Amortization"
     assert (got[3].section, got[3].line_item) == ("Unmapped", "No number")
     assert (got[4].statement, got[4].line_item) == ("unmapped", "Sales Tax")
+
+
+def test_department_variance_totals_match_account_variance(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    total = r.variance_by_department(spark, sf_dir).filter(F.col("level") == "total").first()
+    bva = r.budget_variance(spark, sf_dir).agg(F.sum("actual").alias("a"), F.sum("budget").alias("b")).first()
+    assert (total.actual, total.budget) == (bva.a, bva.b)
