@@ -234,9 +234,13 @@ def arr_waterfall(movements: DataFrame, start: dt.date, end: dt.date, by: list[s
     else:
         spine = month_spine(movements.sparkSession, start, last)
     cols = ["beginning_arr", "new_arr", "expansion_arr", "contraction_arr", "churned_arr", "ending_arr"]
-    # sums has one row per group and month of the window
-    return spine.join(F.broadcast(sums), [*by, "month"], "left").select(
-        *by, "month", *[F.coalesce(F.col(c), zero_money()).alias(c) for c in cols]
+    # sums has one row per group and month of the window; group values may be null
+    cond = spine["month"] == sums["month"]
+    for b in by:
+        cond = cond & spine[b].eqNullSafe(sums[b])
+    joined = spine.join(F.broadcast(sums), cond, "left")
+    return joined.select(
+        *[spine[b] for b in by], spine["month"], *[F.coalesce(sums[c], zero_money()).alias(c) for c in cols]
     )
 
 

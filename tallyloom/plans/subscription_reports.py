@@ -110,6 +110,19 @@ def arr_waterfall_by_subsidiary(spark: SparkSession, tables_dir: str, period: st
     return Book(spark, tables_dir, period, by=["subsidiary_id"]).waterfall()
 
 
+def arr_waterfall_by_segment(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD) -> DataFrame:
+    """Monthly ARR bridge per customer industry (trimmed, lower-cased; none is its own segment), in one job."""
+    book = Book(spark, tables_dir, period)
+    t = book.t
+    industry = F.when(F.length(F.trim(F.col("industry"))) > 0, F.lower(F.trim(F.col("industry"))))
+    customers = t.billing_customers.withColumn("segment", industry)
+    revenue = subs.revenue_by_customer_month(
+        t.erp_transactions, t.erp_transaction_lines, customers, add_months_py(book.start, -1), book.end, ["segment"]
+    )
+    movements = subs.arr_movements(revenue, None, book.start, book.end, ["segment"])
+    return subs.arr_waterfall(movements, book.start, book.end, ["segment"])
+
+
 def arr_bridge_totals(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD) -> DataFrame:
     """The window's bridge in one row, with each movement as a share of opening ARR."""
     return Book(spark, tables_dir, period).bridge_totals()

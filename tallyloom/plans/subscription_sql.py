@@ -289,3 +289,20 @@ PERIOD_FILTER = """WITH p(period, period_start, period_end) AS (VALUES
   ('2024-07:2025-06', DATE '2024-07-01', DATE '2025-07-01'))
 SELECT DISTINCT p.period, p.period_start, p.period_end, t.txn_id
 FROM erp_transactions t JOIN p ON t.trandate >= p.period_start AND t.trandate < p.period_end"""
+
+
+ARR_WATERFALL_BY_SEGMENT = f"""{_BOOK},
+smov AS (
+  SELECT CASE WHEN length(trim(c.industry)) > 0 THEN lower(trim(c.industry)) END AS segment, m.*
+  FROM movements m JOIN billing_customers c ON c.customer_id = m.customer_id),
+segs AS (SELECT DISTINCT segment FROM smov)
+SELECT s.segment, m.month,
+  CAST(COALESCE(SUM(v.prev_arr), 0) AS DECIMAL(38,2)) AS beginning_arr,
+  CAST(COALESCE(SUM(v.new_arr), 0) AS DECIMAL(38,2)) AS new_arr,
+  CAST(COALESCE(SUM(v.expansion_arr), 0) AS DECIMAL(38,2)) AS expansion_arr,
+  CAST(COALESCE(SUM(v.contraction_arr), 0) AS DECIMAL(38,2)) AS contraction_arr,
+  CAST(COALESCE(SUM(v.churn_arr), 0) AS DECIMAL(38,2)) AS churned_arr,
+  CAST(COALESCE(SUM(v.cur_arr), 0) AS DECIMAL(38,2)) AS ending_arr
+FROM segs s CROSS JOIN months m
+LEFT JOIN smov v ON v.segment IS NOT DISTINCT FROM s.segment AND v.month = m.month
+GROUP BY s.segment, m.month"""

@@ -20,6 +20,7 @@ CASES = [
     (r.arpu_by_segment, q.ARPU_BY_SEGMENT),
     (r.cohort_retention, q.COHORT_RETENTION),
     (r.arr_waterfall_by_subsidiary, q.ARR_WATERFALL_BY_SUBSIDIARY),
+    (r.arr_waterfall_by_segment, q.ARR_WATERFALL_BY_SEGMENT),
     (r.trailing_retention_by_month, q.TRAILING_RETENTION_BY_MONTH),
     (r.period_comparison, q.PERIOD_COMPARISON),
     (r.approx_active_customers_by_month, q.ACTIVE_CUSTOMERS_BY_MONTH_EXACT),
