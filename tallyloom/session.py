@@ -17,9 +17,30 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
+def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Sizing for a large run: about 256 MB per scan split and per shuffle partition.
+
+    The shuffle-partition count starts from the input size (adaptive execution
+    coalesces small partitions and splits skewed ones at run time) and never
+    drops below twice the cores, so every core has work.
+    """
+    target = 256 * 1024 * 1024
+    partitions = max(2 * cores, -(-input_bytes // target))
+    return {
+        **RECOMMENDED_CONF,
+        **REQUIRED_CONF,
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC; money dates and months are UTC calendar values."""
     for key, value in REQUIRED_CONF.items():
