@@ -39,8 +39,7 @@ def resolve_parents(nodes: DataFrame, id_col: str = "id", parent_col: str = "par
         F.when(is_root, F.array(F.col("id"))).alias("path"),
         (F.col("parent").isNotNull() & ~known).alias("parent_missing"),
     )
-    missing = state.select("id", "parent_missing")
-    state = state.drop("parent_missing").checkpoint(eager=True)
+    state = state.cache()
     unresolved = state.filter(F.col("root_id").isNull()).count()
     for round_no in range(1, max_rounds + 1):
         if unresolved == 0:
@@ -60,6 +59,7 @@ def resolve_parents(nodes: DataFrame, id_col: str = "id", parent_col: str = "par
         jumps = open_ & F.col("t_root").isNull()
         state = j.select(
             "id",
+            "parent_missing",
             F.when(lands, F.lit(None)).when(jumps, F.col("t_hop")).otherwise(F.col("hop")).alias("hop"),
             F.when(jumps, F.col("hop_depth") + F.col("t_hop_depth")).otherwise(F.col("hop_depth")).alias("hop_depth"),
             F.when(jumps, F.concat(F.col("t_hop_path"), F.col("hop_path"))).otherwise(F.col("hop_path")).alias("hop_path"),
@@ -73,9 +73,7 @@ def resolve_parents(nodes: DataFrame, id_col: str = "id", parent_col: str = "par
         if still == unresolved:
             break
         unresolved = still
-    return state.join(missing, "id").select(
-        "id", "root_id", F.col("depth").cast("int").alias("depth"), "path", "parent_missing"
-    )
+    return state.select("id", "root_id", F.col("depth").cast("int").alias("depth"), "path", "parent_missing")
 
 
 def rollup_over_paths(resolved: DataFrame, values: DataFrame, value_col: str) -> DataFrame:
