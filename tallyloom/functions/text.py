@@ -15,6 +15,11 @@ CRM_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DIGITS = r"^[0-9]+$"
 
 
+def strip_ws(c) -> Column:
+    """Text without surrounding white space of any kind (spaces, tabs, line breaks)."""
+    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+
+
 def erp_flag(c) -> Column:
     """ERP 'T'/'F' flag text to boolean: true exactly for 'T' in any case."""
     return F.coalesce(F.upper(col_of(c)) == F.lit("T"), F.lit(False))
@@ -22,7 +27,7 @@ def erp_flag(c) -> Column:
 
 def crm_flag(c) -> Column:
     """CRM flag text to boolean: true exactly when the trimmed text is 'true' in any case."""
-    return F.coalesce(F.lower(F.trim(col_of(c))) == F.lit("true"), F.lit(False))
+    return F.coalesce(F.lower(strip_ws(c)) == F.lit("true"), F.lit(False))
 
 
 def plain_number(c, precision: int = 18, scale: int = 2, default=0) -> Column:
@@ -30,7 +35,7 @@ def plain_number(c, precision: int = 18, scale: int = 2, default=0) -> Column:
 
     Thousands separators, 'n/a', empty text and null all give the default.
     """
-    text = F.trim(col_of(c))
+    text = strip_ws(c)
     parsed = F.when(text.rlike(PLAIN_NUMBER), text.try_cast(f"decimal({precision},{scale})"))
     if default is None:
         return parsed
@@ -39,7 +44,7 @@ def plain_number(c, precision: int = 18, scale: int = 2, default=0) -> Column:
 
 def fraction_to_percent(c) -> Column:
     """Fraction-of-one text ('0.4') to a percent decimal(7,4) (40.0000); junk gives 0."""
-    text = F.trim(col_of(c))
+    text = strip_ws(c)
     value = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("decimal(24,8)"))
     return F.coalesce((value * F.lit(100)).try_cast("decimal(7,4)"), F.lit(0).cast("decimal(7,4)"))
 

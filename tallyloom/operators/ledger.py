@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from tallyloom.functions.columns import ratio, sum_money, zero_money
 from tallyloom.functions.dates import add_months_py, month_spine
-from tallyloom.functions.text import erp_flag, first_four_digits
+from tallyloom.functions.text import erp_flag, first_four_digits, strip_ws
 
 # Statement rules: section, line item, and the inclusive range of an account
 # number's first four digits.  The first rule whose range holds the number wins.
@@ -130,10 +130,10 @@ def classify_numbers(
     )
     if overrides is not None:
         exact = overrides.select(
-            F.trim(F.col("account_number")).alias("_key"),
+            strip_ws(F.col("account_number")).alias("_key"),
             F.struct("statement", "section", "line_item").alias("o"),
         ).dropDuplicates(["_key"])
-        keyed = numbers.select("_number", F.trim(F.col("_number")).alias("_key"))
+        keyed = numbers.select("_number", strip_ws(F.col("_number")).alias("_key"))
         picked = keyed.join(F.broadcast(exact), "_key").select("_number", "o")
         best = best.join(picked, "_number", "full_outer").select(
             "_number", F.coalesce(F.col("o"), F.col("r")).alias("r")

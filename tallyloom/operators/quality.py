@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ratio, sum_money, zero_money
 from tallyloom.functions.dates import month_start
-from tallyloom.functions.text import erp_flag
+from tallyloom.functions.text import erp_flag, strip_ws
 from tallyloom.sources.tables import RECORD_KEYS
 
 
@@ -256,9 +256,9 @@ def property_catalog(rows: DataFrame, properties: list[str], stages: DataFrame,
         aggs += [
             F.count_if(filled(c)).alias(f"{p}__filled"),
             F.approx_count_distinct(c).alias(f"{p}__distinct"),
-            F.count_if(F.trim(c).rlike(PLAIN_NUMBER)).alias(f"{p}__number"),
+            F.count_if(strip_ws(c).rlike(PLAIN_NUMBER)).alias(f"{p}__number"),
             F.count_if(c.rlike(CRM_INSTANT) | c.rlike(CRM_DATE)).alias(f"{p}__datetime"),
-            F.count_if(F.lower(F.trim(c)).isin("true", "false")).alias(f"{p}__bool"),
+            F.count_if(F.lower(strip_ws(c)).isin("true", "false")).alias(f"{p}__bool"),
         ]
     wide = rows.agg(*aggs)
     entries = F.array(

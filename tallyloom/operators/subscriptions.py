@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import ratio, sum_money, zero_money
 from tallyloom.functions.dates import add_months_py, month_spine, month_start, months_apart, quarter_start
+from tallyloom.functions.text import strip_ws
 
 INVOICE = "CustInvc"
 SPEND_TYPES = ("VendBill", "Journal", "ExpRept")
@@ -417,7 +418,7 @@ def arpu_by_segment(movements: DataFrame, customers: DataFrame, first_invoices:
     )
     attrs = customers.select(
         "customer_id",
-        F.when(F.length(F.trim(F.col("industry"))) > 0, F.lower(F.trim(F.col("industry")))).alias("industry"),
+        F.when(F.length(strip_ws(F.col("industry"))) > 0, F.lower(strip_ws(F.col("industry")))).alias("industry"),
     )
     cohort = first_invoices.select(
         "customer_id", F.date_format(quarter_start("first_invoice_month"), "yyyy-MM-dd").alias("cohort")

@@ -22,15 +22,15 @@ def _ts(c: str) -> str:
 def _typed(source: str) -> str:
     return f"""
   SELECT id AS deal_id, fetched_at, dealname AS deal_name,
-    COALESCE(CASE WHEN regexp_full_match(trim(amount), '{NUMBER}') THEN TRY_CAST(trim(amount) AS DECIMAL(18,2)) END, 0::DECIMAL(18,2)) AS amount,
+    COALESCE(CASE WHEN regexp_full_match(regexp_replace(amount, '^\\s+|\\s+$', '', 'g'), '{NUMBER}') THEN TRY_CAST(regexp_replace(amount, '^\\s+|\\s+$', '', 'g') AS DECIMAL(18,2)) END, 0::DECIMAL(18,2)) AS amount,
     dealstage AS stage_id, pipeline AS pipeline_id, hubspot_owner_id AS owner_id,
-    COALESCE(CASE WHEN regexp_full_match(trim(hs_deal_stage_probability), '{NUMBER}')
-      THEN TRY_CAST(TRY_CAST(trim(hs_deal_stage_probability) AS DECIMAL(24,8)) * 100 AS DECIMAL(7,4)) END, 0::DECIMAL(7,4)) AS probability,
+    COALESCE(CASE WHEN regexp_full_match(regexp_replace(hs_deal_stage_probability, '^\\s+|\\s+$', '', 'g'), '{NUMBER}')
+      THEN TRY_CAST(TRY_CAST(regexp_replace(hs_deal_stage_probability, '^\\s+|\\s+$', '', 'g') AS DECIMAL(24,8)) * 100 AS DECIMAL(7,4)) END, 0::DECIMAL(7,4)) AS probability,
     {_ts('createdate')} AS created_at,
     {_ts('closedate')} AS closed_at,
     {_ts('hs_lastmodifieddate')} AS modified_at,
-    COALESCE(lower(trim(hs_is_closed)) = 'true', FALSE) AS is_closed,
-    COALESCE(lower(trim(hs_is_closed_won)) = 'true', FALSE) AS is_won,
+    COALESCE(lower(regexp_replace(hs_is_closed, '^\\s+|\\s+$', '', 'g')) = 'true', FALSE) AS is_closed,
+    COALESCE(lower(regexp_replace(hs_is_closed_won, '^\\s+|\\s+$', '', 'g')) = 'true', FALSE) AS is_won,
     CASE WHEN regexp_full_match(erp_customer_id, '[0-9]+') THEN TRY_CAST(erp_customer_id AS BIGINT) END AS erp_customer_id
   FROM {source}"""
 
@@ -44,15 +44,15 @@ deals AS (SELECT *, NOT is_closed AS is_open, is_closed AND NOT is_won AS is_los
 stages AS (
   SELECT p.pipeline_id, p.label AS pipeline_label, s.id AS stage_id, s.label AS stage_label,
     CAST(COALESCE(s.displayOrder, 0) AS INTEGER) AS display_order,
-    COALESCE(CASE WHEN regexp_full_match(trim(s.metadata.probability), '{NUMBER}')
-      THEN TRY_CAST(TRY_CAST(trim(s.metadata.probability) AS DECIMAL(24,8)) * 100 AS DECIMAL(7,4)) END, 0::DECIMAL(7,4)) AS probability,
+    COALESCE(CASE WHEN regexp_full_match(regexp_replace(s.metadata.probability, '^\\s+|\\s+$', '', 'g'), '{NUMBER}')
+      THEN TRY_CAST(TRY_CAST(regexp_replace(s.metadata.probability, '^\\s+|\\s+$', '', 'g') AS DECIMAL(24,8)) * 100 AS DECIMAL(7,4)) END, 0::DECIMAL(7,4)) AS probability,
     COALESCE(lower(s.metadata.isClosed) = 'true', FALSE) AS is_closed
   FROM (SELECT pipeline_id, label, unnest(stages) AS s FROM crm_pipelines) p),
 owners AS (
   SELECT id AS owner_id, email,
-    trim(CASE WHEN firstName IS NULL AND lastName IS NULL THEN ''
+    regexp_replace(CASE WHEN firstName IS NULL AND lastName IS NULL THEN ''
               WHEN firstName IS NULL THEN lastName WHEN lastName IS NULL THEN firstName
-              ELSE firstName || ' ' || lastName END) AS owner_name
+              ELSE firstName || ' ' || lastName END, '^\\s+|\\s+$', '', 'g') AS owner_name
   FROM crm_owners),
 cycle AS (
   SELECT *, CASE WHEN is_won AND created_at IS NOT NULL AND closed_at IS NOT NULL

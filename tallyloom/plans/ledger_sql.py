@@ -230,11 +230,11 @@ tb AS (
   FROM gl WHERE period_start = DATE '2025-12-01'
   GROUP BY account_id, account_number, account_name, account_type HAVING SUM(amount) <> 0),
 bud AS (
-  SELECT trim(account_number) AS account_number, MIN(account_name) AS budget_name, CAST(SUM(amount) AS DECIMAL(38,2)) AS budget
-  FROM budget_lines WHERE scenario = 'Original' AND month = DATE '2025-12-01' GROUP BY trim(account_number)),
-act AS (SELECT trim(account_number) AS account_number, CAST(SUM(balance) AS DECIMAL(38,2)) AS actual FROM tb GROUP BY trim(account_number)),
-chart AS (SELECT trim(account_number) AS account_number, MIN(account_name) AS chart_name FROM ledger_accounts
-          WHERE account_number IS NOT NULL GROUP BY trim(account_number)),
+  SELECT regexp_replace(account_number, '^\\s+|\\s+$', '', 'g') AS account_number, MIN(account_name) AS budget_name, CAST(SUM(amount) AS DECIMAL(38,2)) AS budget
+  FROM budget_lines WHERE scenario = 'Original' AND month = DATE '2025-12-01' GROUP BY regexp_replace(account_number, '^\\s+|\\s+$', '', 'g')),
+act AS (SELECT regexp_replace(account_number, '^\\s+|\\s+$', '', 'g') AS account_number, CAST(SUM(balance) AS DECIMAL(38,2)) AS actual FROM tb GROUP BY regexp_replace(account_number, '^\\s+|\\s+$', '', 'g')),
+chart AS (SELECT regexp_replace(account_number, '^\\s+|\\s+$', '', 'g') AS account_number, MIN(account_name) AS chart_name FROM ledger_accounts
+          WHERE account_number IS NOT NULL GROUP BY regexp_replace(account_number, '^\\s+|\\s+$', '', 'g')),
 bva AS (
   SELECT COALESCE(a.account_number, b.account_number) AS account_number,
     COALESCE((SELECT chart_name FROM chart c WHERE c.account_number = COALESCE(a.account_number, b.account_number)), b.budget_name) AS account_name,
@@ -354,15 +354,15 @@ REFORECAST, FINANCE_FLASH = _assemble()
 
 VARIANCE_BY_DEPARTMENT = f"""WITH {LEDGER_CTE},
 gld AS (
-  SELECT g.department_id, trim(a.account_number) AS account_number, MIN(a.account_name) AS account_name,
+  SELECT g.department_id, regexp_replace(a.account_number, '^\\s+|\\s+$', '', 'g') AS account_number, MIN(a.account_name) AS account_name,
     SUM(g.amount) AS actual
   FROM gl_lines g JOIN ledger_accounts a ON a.account_id = g.account_id JOIN periods_m p ON p.period_id = g.posting_period_id
   WHERE p.period_start = DATE '2025-12-01'
-  GROUP BY g.department_id, trim(a.account_number)),
+  GROUP BY g.department_id, regexp_replace(a.account_number, '^\\s+|\\s+$', '', 'g')),
 bud AS (
-  SELECT department_id, trim(account_number) AS account_number, MIN(account_name) AS account_name, SUM(amount) AS budget
+  SELECT department_id, regexp_replace(account_number, '^\\s+|\\s+$', '', 'g') AS account_number, MIN(account_name) AS account_name, SUM(amount) AS budget
   FROM budget_lines WHERE scenario = 'Original' AND month = DATE '2025-12-01'
-  GROUP BY department_id, trim(account_number)),
+  GROUP BY department_id, regexp_replace(account_number, '^\\s+|\\s+$', '', 'g')),
 j AS (
   SELECT COALESCE(a.department_id, b.department_id) AS department_id,
     COALESCE(a.account_number, b.account_number) AS account_number,

@@ -18,6 +18,7 @@ from tallyloom.operators import subscriptions as subs
 from tallyloom.plans.calendar import AS_OF_DATE, MARGIN, PRIOR_PERIOD, REPORT_PERIOD
 from tallyloom.session import configure, work_dir
 from tallyloom.sources.tables import Tables
+from tallyloom.functions.text import strip_ws
 
 
 class Book:
@@ -114,7 +115,7 @@ def arr_waterfall_by_segment(spark: SparkSession, tables_dir: str, period: str =
     """Monthly ARR bridge per customer industry (trimmed, lower-cased; none is its own segment), in one job."""
     book = Book(spark, tables_dir, period)
     t = book.t
-    industry = F.when(F.length(F.trim(F.col("industry"))) > 0, F.lower(F.trim(F.col("industry"))))
+    industry = F.when(F.length(strip_ws(F.col("industry"))) > 0, F.lower(strip_ws(F.col("industry"))))
     customers = t.billing_customers.withColumn("segment", industry)
     revenue = subs.revenue_by_customer_month(
         t.erp_transactions, t.erp_transaction_lines, customers, add_months_py(book.start, -1), book.end, ["segment"]

@@ -172,7 +172,7 @@ FROM econ2"""
 ARPU_BY_SEGMENT = f"""{_BOOK},
 active AS (
   SELECT m.customer_id, m.cur_arr AS arr,
-    CASE WHEN length(trim(c.industry)) > 0 THEN lower(trim(c.industry)) END AS industry,
+    CASE WHEN length(regexp_replace(c.industry, '^\\s+|\\s+$', '', 'g')) > 0 THEN lower(regexp_replace(c.industry, '^\\s+|\\s+$', '', 'g')) END AS industry,
     strftime(CAST(date_trunc('quarter', f.first_invoice_month) AS DATE), '%Y-%m-%d') AS cohort
   FROM movements m
   LEFT JOIN billing_customers c ON c.customer_id = m.customer_id
@@ -293,7 +293,7 @@ FROM erp_transactions t JOIN p ON t.trandate >= p.period_start AND t.trandate <
 
 ARR_WATERFALL_BY_SEGMENT = f"""{_BOOK},
 smov AS (
-  SELECT CASE WHEN length(trim(c.industry)) > 0 THEN lower(trim(c.industry)) END AS segment, m.*
+  SELECT CASE WHEN length(regexp_replace(c.industry, '^\\s+|\\s+$', '', 'g')) > 0 THEN lower(regexp_replace(c.industry, '^\\s+|\\s+$', '', 'g')) END AS segment, m.*
   FROM movements m JOIN billing_customers c ON c.customer_id = m.customer_id),
 segs AS (SELECT DISTINCT segment FROM smov)
 SELECT s.segment, m.month,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import crm_timestamp, fraction_to_percent
+from tallyloom.functions.text import crm_timestamp, fraction_to_percent, strip_ws
 
 
 def deal_stage_dim(pipelines: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def deal_stage_dim(pipelines: DataFrame) -> DataFrame:
 
 def owner_dim(owners: DataFrame) -> DataFrame:
     """Owner id, email and 'first last' display name; a missing part drops with its space."""
-    name = F.trim(F.concat_ws(" ", F.col("firstName"), F.col("lastName")))
+    name = strip_ws(F.concat_ws(" ", F.col("firstName"), F.col("lastName")))
     return owners.select(F.col("id").alias("owner_id"), "email", name.alias("owner_name"))
 
 
