@@ -66,18 +66,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tally
     return configure(spark)
 
 
+_FALLBACK_DIRS: dict[str, str] = {}
+_CHECKPOINTS_SET: set[str] = set()
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, stream checkpoints and cut lineage.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage every
     executor can reach.  Only when it is unset (a local test session) is a fresh
-    temporary folder taken and recorded in the session.
+    temporary folder taken, once per application.  RDD checkpoints
+    (``DataFrame.checkpoint``) are pointed below it once per application.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    app = spark.sparkContext.applicationId
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = tempfile.mkdtemp(prefix="tallyloom-work-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path.rstrip("/") + "/rdd")
-    return path.rstrip("/")
+        if app not in _FALLBACK_DIRS:
+            _FALLBACK_DIRS[app] = tempfile.mkdtemp(prefix="tallyloom-work-")
+        path = _FALLBACK_DIRS[app]
+    path = path.rstrip("/")
+    if app not in _CHECKPOINTS_SET:
+        spark.sparkContext.setCheckpointDir(path + "/rdd")
+        _CHECKPOINTS_SET.add(app)
+    return path

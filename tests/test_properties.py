@@ -152,3 +152,11 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, sf_dir):
     bridge = _plan(subscription_reports.arr_waterfall(spark, sf_dir))
     assert "GreaterThanOrEqual(trandate,2024-12-01)" in bridge
     assert "ReadSchema: struct<txn_id:bigint,line_id:int,is_mainline:string,amount:decimal(18,2)>" in bridge
+
+
+def test_work_dir_is_stable_within_a_session(spark):
+    from tallyloom.session import work_dir
+
+    first = work_dir(spark)
+    assert work_dir(spark) == first
+    assert spark.range(5).checkpoint(eager=True).count() == 5
