@@ -137,7 +137,7 @@ def upsert_deal_pulls(
     spark: SparkSession,
     pulls: DataFrame,
     target_dir: str,
-    pulls_per_commit: int = 26,
+    pulls_per_commit: int = 104,
     max_commits: int | None = None,
 ) -> DataFrame:
     """Apply CRM pulls (rows sharing a fetched_at) in fetched_at order; return typed current deals."""
