@@ -40,3 +40,34 @@ def test_property_catalog_covers_every_property(spark, sf_dir):
     assert rows["amount"].type == "number"
     assert rows["createdate"].type == "datetime"
     assert "; " in rows["dealstage"].options
+
+
+def test_hierarchy_against_brute_force_with_cycles(spark):
+    from tallyloom.operators.hierarchy import resolve_parents
+
+    # made-up units: a 40-deep chain, a two-node cycle with a child below it,
+    # a self-loop, and a parent id that names no unit
+    edges = [(1, None)] + [(i, i - 1) for i in range(2, 41)]
+    edges += [(100, 101), (101, 100), (102, 100), (200, 200), (300, 999), (301, 300)]
+    nodes = spark.createDataFrame(edges, "id long, parent_id long")
+    parent = dict(edges)
+
+    def walk(n):
+        path, seen = [n], {n}
+        while parent.get(path[0]) is not None and parent[path[0]] in parent:
+            p = parent[path[0]]
+            if p in seen:
+                return None
+            path.insert(0, p)
+            seen.add(p)
+        return path
+
+    got = {r.id: r for r in resolve_parents(nodes).collect()}
+    for n in parent:
+        want = walk(n)
+        r = got[n]
+        if want is None:
+            assert (r.root_id, r.depth, r.path) == (None, None, None), n
+        else:
+            assert (r.root_id, r.depth, list(r.path)) == (want[0], len(want) - 1, want), n
+        assert r.parent_missing == (parent[n] is not None and parent[n] not in parent)
