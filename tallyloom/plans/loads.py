@@ -35,16 +35,25 @@ def _groups(items: list[str], size: int) -> list[list[str]]:
     return [items[i : i + size] for i in range(0, len(items), size)]
 
 
+TXN_MONTH = T.StructField("txn_month", T.StringType())
+PERIOD = T.StructField("posting_period_id", T.LongType())
+
+
 class ExtractTargets:
-    """The typed header, line and ledger targets of the ERP load, committed together."""
+    """The typed header, line and ledger targets of the ERP load, committed together.
+
+    Headers and lines are partitioned by the month of the transaction date
+    (lines travel with their transaction), the ledger by posting period, so
+    each apply reads back only the partitions its group touches.
+    """
 
     def __init__(self, spark: SparkSession, target_dir: str):
         self.spark = spark
         self.root = target_dir.rstrip("/")
         self.log = CommitLog(spark, self.root)
 
-    def _read(self, name: str, attempts: list[str]) -> DataFrame:
-        return read_committed(self.spark, self.root, name, SCHEMAS[name], attempts)
+    def _read(self, name: str, attempts: list[str], partition=None) -> DataFrame:
+        return read_committed(self.spark, self.root, name, SCHEMAS[name], attempts, partition)
 
     def headers(self) -> DataFrame:
         """Newest header per txn_id over every committed apply."""
@@ -58,15 +67,19 @@ class ExtractTargets:
     def apply(self, headers: DataFrame, lines: DataFrame, ledger: DataFrame, last_batch: str) -> None:
         attempts = self.log.attempts()
         attempt = new_attempt()
-        stored_h = self._read("erp_transactions", attempts).select("txn_id", "last_modified")
-        new_h = headers.dropDuplicates(["txn_id", "last_modified"]).join(stored_h, ["txn_id", "last_modified"], "left_anti")
-        write_part(new_h, self.root, "erp_transactions", attempt)
-        stored_l = self._read("erp_transaction_lines", attempts).select(*LINE_KEYS)
-        write_part(lines.dropDuplicates(LINE_KEYS).join(stored_l, LINE_KEYS, "left_anti"), self.root, "erp_transaction_lines", attempt)
-        # The ledger target is partitioned by posting period; only the periods a
-        # group touches are read back for the anti-join.
-        periods = [r.posting_period_id for r in ledger.select("posting_period_id").distinct().collect()]
-        stored_g = self._read("ledger_lines", attempts).filter(F.col("posting_period_id").isin(periods)).select(*LINE_KEYS)
+        month = F.date_format("trandate", "yyyy-MM")
+        headers = headers.dropDuplicates(["txn_id", "last_modified"]).withColumn(TXN_MONTH.name, month)
+        # the group's months and periods: bounded by the calendar, listed to prune the targets
+        months = [r[0] for r in headers.select(TXN_MONTH.name).distinct().collect()]
+        stored_h = self._read("erp_transactions", attempts, (TXN_MONTH, months)).select("txn_id", "last_modified")
+        new_h = headers.join(stored_h, ["txn_id", "last_modified"], "left_anti")
+        write_part(new_h, self.root, "erp_transactions", attempt, [TXN_MONTH.name])
+        month_of = headers.select("txn_id", TXN_MONTH.name).dropDuplicates(["txn_id"])
+        tagged = lines.dropDuplicates(LINE_KEYS).join(month_of, "txn_id", "left")
+        stored_l = self._read("erp_transaction_lines", attempts, (TXN_MONTH, [*months, None])).select(*LINE_KEYS)
+        write_part(tagged.join(stored_l, LINE_KEYS, "left_anti"), self.root, "erp_transaction_lines", attempt, [TXN_MONTH.name])
+        periods = [r[0] for r in ledger.select("posting_period_id").distinct().collect()]
+        stored_g = self._read("ledger_lines", attempts, (PERIOD, periods)).select(*LINE_KEYS)
         new_g = ledger.dropDuplicates(LINE_KEYS).join(stored_g, LINE_KEYS, "left_anti")
         write_part(new_g, self.root, "ledger_lines", attempt, ["posting_period_id"])
         self.log.commit(attempt, last_batch)

@@ -82,10 +82,30 @@ def write_part(df: DataFrame, root: str, name: str, attempt: str, partition_by:
     writer.parquet(f"{root.rstrip('/')}/{name}/attempt={attempt}")
 
 
-def read_committed(spark: SparkSession, root: str, name: str, schema: T.StructType, attempts: list[str]) -> DataFrame:
-    """Rows of ``name`` from committed attempts only (the attempt filter prunes folders)."""
+def read_committed(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    schema: T.StructType,
+    attempts: list[str],
+    partition: tuple[T.StructField, list] | None = None,
+) -> DataFrame:
+    """Rows of ``name`` from committed attempts only (the attempt list prunes folders).
+
+    ``partition`` = (partition column, values) reads only those partition
+    folders of each attempt; a partition column outside ``schema`` is not
+    returned.
+    """
     base = f"{root.rstrip('/')}/{name}"
     if not attempts:
         return spark.createDataFrame([], schema)
-    parts = spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/attempt={a}" for a in attempts])
+    extra = [] if partition is None or partition[0].name in schema.fieldNames() else [partition[0]]
+    read_schema = T.StructType([*schema.fields, *extra])
+    parts = spark.read.schema(read_schema).option("basePath", base).parquet(*[f"{base}/attempt={a}" for a in attempts])
+    if partition is not None:
+        column, values = partition[0].name, partition[1]
+        keep = F.col(column).isin([v for v in values if v is not None])
+        if any(v is None for v in values):
+            keep = keep | F.col(column).isNull()
+        parts = parts.filter(keep)
     return parts.select(*[F.col(f.name) for f in schema.fields])
