@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import ratio, sum_money, zero_money
 from tallyloom.functions.dates import add_months_py, month_spine, month_start, months_apart, quarter_start
 from tallyloom.functions.text import strip_ws
+from tallyloom.session import work_dir
 
 INVOICE = "CustInvc"
 SPEND_TYPES = ("VendBill", "Journal", "ExpRept")
@@ -527,8 +528,9 @@ def approx_active_customers_by_month(
 
     A HyperLogLog sketch per month is built from partial sketches on every
     task; sketches ignore repeated rows, so no dedup shuffle is needed.  Months
-    whose estimate is below ``exact_below`` are recounted exactly from their own
-    rows only, so small months are always exact.
+    whose estimate is below ``exact_below`` (listed from the small per-month
+    result) are recounted exactly from their own rows only, so small months
+    are always exact; when no month is small the lines are read once.
     """
     known = customers.select(F.col("customer_id").alias("entity_id"))
     headers = transactions.filter(F.col("txn_type") == INVOICE).select("txn_id", "entity_id", "trandate")
@@ -538,14 +540,20 @@ def approx_active_customers_by_month(
         .join(known, "entity_id", "left_semi")
         .select("entity_id", month_start("trandate").alias("month"))
     )
-    estimate = billed.groupBy("month").agg(F.approx_count_distinct("entity_id", rsd).alias("approx_customers"))
-    small = estimate.filter(F.col("approx_customers") < exact_below).select("month")
+    work_dir(transactions.sparkSession)
+    # one row per month: materialized so the lines are scanned once for the sketches
+    estimate = billed.groupBy("month").agg(F.approx_count_distinct("entity_id", rsd).alias("approx_customers")).checkpoint(
+        eager=True
+    )
+    small = [r.month for r in estimate.filter(F.col("approx_customers") < exact_below).select("month").collect()]
+    if not small:
+        return estimate.select("month", F.col("approx_customers").cast("bigint"))
     exact = (
-        billed.join(small, "month", "left_semi")
+        billed.filter(F.col("month").isin(small))
         .groupBy("month")
         .agg(F.countDistinct("entity_id").alias("exact_customers"))
     )
-    return estimate.join(exact, "month", "left").select(
+    return estimate.join(F.broadcast(exact), "month", "left").select(
         "month", F.coalesce(F.col("exact_customers"), F.col("approx_customers")).cast("bigint").alias("approx_customers")
     )
 

@@ -63,3 +63,17 @@ def test_quantiles_rank_error_within_one_percent(spark, sf_dir):
         assert v in values
         ranks = [i + 1 for i, x in enumerate(values) if x == v]
         assert min(abs(rk - qv * n) for rk in ranks) <= max(1.0, 0.01 * n)
+
+
+def test_active_customer_sketch_within_five_percent(spark, sf_dir, duck):
+    from tallyloom.operators import subscriptions as subs
+    from tallyloom.sources.tables import Tables
+
+    t = Tables(spark, sf_dir)
+    exact = dict(duck.execute(q.ACTIVE_CUSTOMERS_BY_MONTH_EXACT).fetchall())
+    sketch = subs.approx_active_customers_by_month(
+        t.erp_transactions, t.erp_transaction_lines, t.billing_customers, exact_below=0
+    ).collect()
+    assert {r.month for r in sketch} == set(exact)
+    for r in sketch:
+        assert abs(r.approx_customers - exact[r.month]) <= 0.05 * exact[r.month], r
