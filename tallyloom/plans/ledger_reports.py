@@ -137,11 +137,14 @@ def year_over_year(spark: SparkSession, tables_dir: str, period: str = REPORT_PE
 def account_hierarchy_rollup(spark: SparkSession, tables_dir: str, month: dt.date = CLOSE_MONTH) -> DataFrame:
     """Closing balances rolled up the chart of accounts' parent chain."""
     lg = Ledger(spark, tables_dir)
+    work_dir(spark)
+    # one row per account: checkpointed so the ledger is scanned once for both uses below
     own = (
         lg.gl()
         .filter(F.col("period_start") <= F.lit(month))
         .groupBy(F.col("account_id").alias("id"))
         .agg(F.sum("amount").cast("decimal(38,2)").alias("own_balance"))
+        .checkpoint(eager=True)
     )
     resolved = hierarchy.resolve_parents(lg.t.ledger_accounts, "account_id", "parent_id")
     rolled = hierarchy.rollup_over_paths(resolved, own, "own_balance")
