@@ -6,9 +6,10 @@ partial aggregation (``gl_by_account_period``).  Everything after that —
 classification, income statement, balance sheet, cash flow — works on those
 per-account-period sums, whose size is accounts x periods, not lines.
 
-Classification is a range join of the *accounts* table against the statement
-rules, never of ledger lines, and each account keeps only its first matching
-rule, so overlapping rules cannot count a line twice.
+Classification compiles the statement rules (a small configuration table)
+into one CASE expression applied to the accounts table, never to ledger
+lines; each account takes only its first matching rule, so overlapping rules
+cannot count a line twice.
 
 Signs are ledger signs (debit positive) unless a report says otherwise.
 """
@@ -115,37 +116,38 @@ def classify_numbers(
 ) -> DataFrame:
     """Attach (statement, section, line_item) to each row by its account-number text.
 
-    The distinct number texts (few, even for a large table) are range-joined
-    to the rules, which Spark broadcasts as they are a fixed handful of rows,
-    and each keeps its lowest-priority match.  ``overrides`` — exact
-    (account_number, statement, section, line_item) assignments, matched on
-    the trimmed number — win over the ranges.  The result is joined back
-    null-safely.  No match gives section 'Unmapped' with the row's name as
-    line item.
+    The rules are a small configuration table, so they are read once and
+    compiled into a single CASE expression in priority order (the first range
+    holding the number wins); ``overrides`` — exact (account_number,
+    statement, section, line_item) assignments matched on the trimmed
+    number — become a literal map consulted first.  Every row is classified
+    in one pass inside generated code, with no join, however large ``df`` is.
+    No match gives statement 'unmapped', section 'Unmapped' and the row's
+    name as line item.
     """
-    numbers = df.select(F.col(number_col).alias("_number")).distinct().withColumn("_n", first_four_digits("_number"))
-    matched = numbers.join(F.broadcast(rules), (F.col("_n") >= F.col("low")) & (F.col("_n") <= F.col("high")))
-    best = matched.groupBy("_number").agg(
-        F.min_by(F.struct("statement", "section", "line_item"), F.col("priority")).alias("r")
+    n = first_four_digits(number_col)
+    target = T.StructType(
+        [T.StructField("statement", T.StringType()), T.StructField("section", T.StringType()), T.StructField("line_item", T.StringType())]
     )
+    hit = None
+    for r in rules.orderBy("priority").collect():
+        value = F.struct(F.lit(r.statement).alias("statement"), F.lit(r.section).alias("section"), F.lit(r.line_item).alias("line_item"))
+        cond = (n >= F.lit(r.low)) & (n <= F.lit(r.high))
+        hit = F.when(cond, value) if hit is None else hit.when(cond, value)
+    hit = F.lit(None).cast(target) if hit is None else hit
     if overrides is not None:
-        exact = overrides.select(
-            strip_ws(F.col("account_number")).alias("_key"),
-            F.struct("statement", "section", "line_item").alias("o"),
-        ).dropDuplicates(["_key"])
-        keyed = numbers.select("_number", strip_ws(F.col("_number")).alias("_key"))
-        picked = keyed.join(F.broadcast(exact), "_key").select("_number", "o")
-        best = best.join(picked, "_number", "full_outer").select(
-            "_number", F.coalesce(F.col("o"), F.col("r")).alias("r")
-        )
-    # one row per distinct account number: bounded by the chart of accounts
-    out = df.join(F.broadcast(best), df[number_col].eqNullSafe(best["_number"]), "left")
-    found = F.col("r.section").isNotNull()
+        pairs = []
+        for r in overrides.collect():
+            pairs += [F.lit(r.account_number.strip()), F.struct(F.lit(r.statement).alias("statement"), F.lit(r.section).alias("section"), F.lit(r.line_item).alias("line_item"))]
+        if pairs:
+            hit = F.coalesce(F.try_element_at(F.create_map(*pairs), strip_ws(number_col)), hit)
+    out = df.withColumn("_r", hit)
+    found = F.col("_r.section").isNotNull()
     return out.select(
-        *[df[c] for c in df.columns],
-        F.when(found, F.col("r.statement")).otherwise(F.lit("unmapped")).alias("statement"),
-        F.when(found, F.col("r.section")).otherwise(F.lit(UNMAPPED)).alias("section"),
-        F.when(found, F.col("r.line_item")).otherwise(F.col(name_col)).alias("line_item"),
+        *[F.col(c) for c in df.columns],
+        F.when(found, F.col("_r.statement")).otherwise(F.lit("unmapped")).alias("statement"),
+        F.when(found, F.col("_r.section")).otherwise(F.lit(UNMAPPED)).alias("section"),
+        F.when(found, F.col("_r.line_item")).otherwise(F.col(name_col)).alias("line_item"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import deals as ops
 from tallyloom.plans.calendar import AS_OF, QUOTA
-from tallyloom.session import configure
+from tallyloom.session import configure, work_dir
 from tallyloom.sources import crm
 from tallyloom.sources.tables import Tables
 
@@ -22,12 +22,21 @@ from tallyloom.sources.tables import Tables
 class Pipeline:
     """Typed CRM tables of one extract folder."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = False):
         configure(spark)
         self.t = Tables(spark, tables_dir)
+        self.materialize = materialize
+        self._deals: DataFrame | None = None
 
     def deals(self) -> DataFrame:
-        return ops.current_deals(self.t.crm_deals)
+        """Typed current deals; with ``materialize``, checkpointed once for reports that use them twice."""
+        if self._deals is None:
+            deals = ops.current_deals(self.t.crm_deals)
+            if self.materialize:
+                work_dir(deals.sparkSession)
+                deals = deals.checkpoint(eager=True)
+            self._deals = deals
+        return self._deals
 
     def stages(self) -> DataFrame:
         return crm.deal_stage_dim(self.t.crm_pipelines)
@@ -100,7 +109,7 @@ def deal_aging(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF)
 
 def stale_deals(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Open deals idle for more than twice the median idle days of all open deals."""
-    p = Pipeline(spark, tables_dir)
+    p = Pipeline(spark, tables_dir, materialize=True)
     aging = ops.deal_aging(p.deals(), p.stages(), p.owners(), as_of)
     return ops.stale_flags(aging).select("deal_id", "days_since_modified", "median_days", "is_stale")
 
@@ -148,13 +157,13 @@ def approx_deal_age_quantiles(spark: SparkSession, tables_dir: str, as_of: dt.da
 
 def won_deal_customer_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Won deals linked to ERP customers, with the first invoice after the close."""
-    p = Pipeline(spark, tables_dir)
+    p = Pipeline(spark, tables_dir, materialize=True)
     return ops.won_deal_customer_match(p.deals(), p.t.billing_customers, p.t.erp_transactions)
 
 
 def stage_age_stale_deals(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Open deals aged from entry into their current stage, stale against that stage's median."""
-    p = Pipeline(spark, tables_dir)
+    p = Pipeline(spark, tables_dir, materialize=True)
     return ops.stage_age_stale_deals(p.deals(), p.history(), as_of)
 
 

@@ -88,13 +88,13 @@ def unmapped_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def income_statement(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD) -> DataFrame:
     """Income statement lines by month, revenue shown positive."""
-    lg = Ledger(spark, tables_dir, period)
+    lg = Ledger(spark, tables_dir, period, materialize=True)
     return led.income_statement(lg.cgl(), lg.start, lg.end)
 
 
 def statement_subtotals(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD) -> DataFrame:
     """Income statement section subtotals with year-to-date and window totals."""
-    lg = Ledger(spark, tables_dir, period)
+    lg = Ledger(spark, tables_dir, period, materialize=True)
     return led.statement_subtotals(led.income_statement(lg.cgl(), lg.start, lg.end))
 
 
@@ -112,13 +112,13 @@ def ebitda_reconciliation(spark: SparkSession, tables_dir: str, period: str = RE
 
 def balance_sheet(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD) -> DataFrame:
     """Balance sheet lines per month: activity and closing balance."""
-    lg = Ledger(spark, tables_dir, period)
+    lg = Ledger(spark, tables_dir, period, materialize=True)
     return led.balance_sheet(lg.cgl(), lg.start, lg.end)
 
 
 def balance_check(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD) -> DataFrame:
     """Assets against liabilities plus equity per month."""
-    lg = Ledger(spark, tables_dir, period)
+    lg = Ledger(spark, tables_dir, period, materialize=True)
     return led.balance_check(lg.cgl(), lg.start, lg.end)
 
 
@@ -130,7 +130,7 @@ def cash_flow(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD)
 
 def year_over_year(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD) -> DataFrame:
     """Income statement lines against the same month a year earlier."""
-    lg = Ledger(spark, tables_dir, period)
+    lg = Ledger(spark, tables_dir, period, materialize=True)
     return led.year_over_year(lg.cgl(), lg.start, lg.end)
 
 

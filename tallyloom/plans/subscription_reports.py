@@ -162,7 +162,11 @@ def cohort_retention(spark: SparkSession, tables_dir: str, period: str = REPORT_
     """Dollar and logo retention by sign-up quarter and customer age, up to the window's last month."""
     book = Book(spark, tables_dir, period)
     t = book.t
-    revenue = subs.revenue_by_customer_month(t.erp_transactions, t.erp_transaction_lines, t.billing_customers, None, book.end)
+    work_dir(spark)
+    # customer-month revenue feeds both the cohort bases and the retained figures: computed once
+    revenue = subs.revenue_by_customer_month(
+        t.erp_transactions, t.erp_transaction_lines, t.billing_customers, None, book.end
+    ).checkpoint(eager=True)
     return subs.cohort_retention(revenue, book.first_invoices(), book.last)
 
 
