@@ -406,10 +406,11 @@ def weekly_open_deal_snapshots(raw: DataFrame) -> DataFrame:
             )
         )
     ).filter(F.col("t").isNotNull())
+    # every pull time appears here: each pull adds at least its own rows
     per_pull = deltas.groupBy("t").agg(F.sum("n").alias("n"), F.sum("a").alias("a"), F.sum("wa").alias("wa"))
-    pulls = raw.select(F.col("fetched_at").alias("t")).distinct()
+    # one row per pull time, so a single ordered window over it stays small
     running = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    return pulls.join(per_pull, "t", "left").fillna(0, ["n"]).select(
+    return per_pull.select(
         F.col("t").alias("pulled_at"),
         F.sum("n").over(running).cast("bigint").alias("open_count"),
         F.coalesce(F.sum("a").over(running), F.lit(0)).cast("decimal(38,2)").alias("open_amount"),

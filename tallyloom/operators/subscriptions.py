@@ -228,21 +228,21 @@ def arr_waterfall(movements: DataFrame, start: dt.date, end: dt.date, by: list[s
         sum_money("cur_arr").alias("ending_arr"),
     )
     last = add_months_py(end, -1)
+    cols = ["beginning_arr", "new_arr", "expansion_arr", "contraction_arr", "churned_arr", "ending_arr"]
     if by:
-        groups = movements.select(*by).distinct()
-        spine = groups.select(
-            *by, F.explode(F.sequence(F.lit(start), F.lit(last), F.expr("interval 1 month"))).alias("month")
+        # each group gathers at most one entry per month of the window, then
+        # its months are generated and looked up: dense output from one pass
+        per_group = sums.groupBy(*by).agg(
+            F.map_from_entries(F.collect_list(F.struct("month", F.struct(*cols)))).alias("_m")
         )
-    else:
-        spine = month_spine(movements.sparkSession, start, last)
-    cols = ["beginning_arr", "new_arr", "expansion_arr", "contraction_arr", "churned_arr", "ending_arr"]
-    # sums has one row per group and month of the window; group values may be null
-    cond = spine["month"] == sums["month"]
-    for b in by:
-        cond = cond & spine[b].eqNullSafe(sums[b])
-    joined = spine.join(F.broadcast(sums), cond, "left")
-    return joined.select(
-        *[spine[b] for b in by], spine["month"], *[F.coalesce(sums[c], zero_money()).alias(c) for c in cols]
+        months = F.sequence(F.lit(start), F.lit(last), F.expr("interval 1 month"))
+        dense = per_group.select(*by, "_m", F.explode(months).alias("month"))
+        found = F.try_element_at(F.col("_m"), F.col("month"))
+        return dense.select(*by, "month", *[F.coalesce(found[c], zero_money()).alias(c) for c in cols])
+    spine = month_spine(movements.sparkSession, start, last)
+    # sums has at most one row per month of the window
+    return spine.join(F.broadcast(sums), "month", "left").select(
+        "month", *[F.coalesce(F.col(c), zero_money()).alias(c) for c in cols]
     )
 
 
