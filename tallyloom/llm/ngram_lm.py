@@ -30,7 +30,7 @@ WORDS_AT_ONCE = 500_000
 GRAMS_PER_SEGMENT = 2_000_000
 #: No word contains white space, so this marks the end (and start) of a text.
 END = b"\n"
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP = 0x9E3779B97F4A7C15
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -77,7 +77,7 @@ def level_of(counts: np.ndarray) -> np.ndarray:
 
 def _places(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     """Where an entry's probes start, and their distance."""
-    first = _mix(keys + np.uint64(level) * _STEP)
+    first = _mix(keys + np.uint64(level * _STEP % 2**64))
     return first, (first >> np.uint64(32)) | np.uint64(1)
 
 
