@@ -186,7 +186,7 @@ def toxicity_scores(
 
     counts = [[Counter() for _ in range(FOLDS)] for _ in range(2)]
     summed = sample.mapInPandas(count, "toxic int, fold int, word string, n long").groupBy("toxic", "fold", "word")
-    for toxic, fold, word, n in summed.agg(F.sum("n").alias("n")).toPandas().itertuples(index=False):
+    for toxic, fold, word, n in zip(*summed.agg(F.sum("n").alias("n")).toArrow().to_pydict().values()):
         counts[toxic][fold][word] = n
     # In a fixed order, so that reruns add up the same figures in the same way.
     without = [
