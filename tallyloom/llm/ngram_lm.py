@@ -198,13 +198,13 @@ def score_texts(docs: DataFrame, parts: int = 10, held_out: int = 0) -> DataFram
     levels = levels.toPandas().sort_values("level", ascending=False)
     tokens, different = int(levels["n"].sum()), int(levels["words"].sum())
     fits = levels["level"][levels["words"].cumsum() <= COMMON_WORDS]
-    common = vocabulary.where(level >= int(fits.min() if len(fits) else 0)).toPandas().sort_values("word")
+    common = vocabulary.where(level >= int(fits.min() if len(fits) else 0)).toArrow().sort_by("word")
     typical = np.interp(np.arange(100), levels["level"][::-1], (levels["n"] / levels["words"])[::-1]) if tokens else np.ones(100)
     typical[0] = 0
     once = int(levels["n"][levels["level"] == 1].sum())
     unknown = (once + 1) / (tokens + 1)
     shared = docs.sparkSession.sparkContext.broadcast(
-        (*build_filter(train, tokens), common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64))
+        (*build_filter(train, tokens), common["word"].to_numpy(), common["n"].to_numpy())
     )
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
