@@ -43,9 +43,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
+    taken = docs.join(copies.where("copies > 0"), docs["doc_id"].eqNullSafe(F.col("id")))
+    turns = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return taken.select(*[docs[c] for c in docs.columns], turns.alias("_copy")).drop("_copy")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
