@@ -17,7 +17,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tallyloom.llm.text import id_remainder, settle
 
@@ -147,16 +146,15 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float,
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """Up to ``per_class`` documents of each label, spread by a hash of the id: ``text, toxic, fold``."""
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labels.where("toxic in (0, 1) and doc_id is not null")
+    known = (
+        labels.where("toxic in (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("toxic"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= per_class)
-        .select("doc_id", "toxic", (F.col("place") % FOLDS).alias("fold"))
+        .withColumn("order", F.xxhash64("doc_id"))
     )
+    drawn = [known.where(F.col("toxic") == label).orderBy("order", "doc_id").limit(per_class) for label in (0, 1)]
+    chosen = drawn[0].union(drawn[1]).select("doc_id", "toxic", F.pmod("order", F.lit(FOLDS)).cast("int").alias("fold"))
     return settle(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id"))
 
 
