@@ -136,7 +136,7 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...
 
 
 def bin_completion(
-    counts: dict[int, int], capacity: int, branches: int = 3, nodes: int = 20_000, limit: int = 2_000
+    counts: dict[int, int], capacity: int, branches: int = 3, nodes: int = 1_500, limit: int = 200
 ) -> list[tuple[tuple[int, ...], int]]:
     """Pack pieces, given by their number per length, into few sequences.
 
