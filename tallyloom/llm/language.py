@@ -82,7 +82,7 @@ class OneVersusOne:
         for a, b in self.pairs:
             own = (labels == self.classes[a]) | (labels == self.classes[b])
             weights.append(fit_svm(x[own], np.where(labels[own] == self.classes[a], 1.0, -1.0)))
-        self.weights = np.array(weights, dtype=np.float32).reshape(len(self.pairs), -1)
+        self.weights = np.array(weights, dtype=np.float32).reshape(len(self.pairs), x.shape[1])
 
     def choose(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the chosen classes, and their mean chance over their pairs."""
