@@ -56,4 +56,4 @@ def run_deal_state(
 
 def deal_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the deal extract of a folder into the current state of every deal."""
-    return run_deal_state(spark, tables_dir, "crm_deals.parquet")
+    return run_deal_state(spark, f"{tables_dir}/crm_deals.parquet", "*")

@@ -52,4 +52,4 @@ def run_ledger_balances(
 
 def ledger_balance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the ledger-line extract of a folder into per-account, per-period balances."""
-    return run_ledger_balances(spark, tables_dir, "ledger_lines.parquet")
+    return run_ledger_balances(spark, f"{tables_dir}/ledger_lines.parquet", "*")

@@ -1,5 +1,7 @@
 """Streams: repeats across batches count once, old rows arriving late never win, restarts resume."""
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyloom.plans.jobs_sql import DEAL_STATE_STREAM as DEAL_STATE
@@ -37,3 +39,15 @@ def test_deal_stream_keeps_newest(spark, sf_dir, duck, tmp_path):
     deals.filter(F.col("fetched_at") < F.lit(cut)).coalesce(1).write.parquet(str(src / "older"))
     final = run_deal_state(spark, str(src), "*.parquet", folder=run)
     assert_same(final, duck, DEAL_STATE)
+
+
+def test_table_as_file_or_folder_gives_the_same_result(spark, small_dir, tmp_path):
+    from tallyloom.streaming import deal_state, ledger_balances
+
+    for table, job in (("crm_deals", deal_state.deal_state_stream), ("ledger_lines", ledger_balances.ledger_balance_stream)):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+        as_file, as_folder = job(spark, small_dir), job(spark, str(tmp_path))
+        assert as_file.count() > 0
+        assert as_file.exceptAll(as_folder).count() == as_folder.exceptAll(as_file).count() == 0
+        with pytest.raises(AnalysisException):
+            job(spark, f"{tmp_path}/missing")
