@@ -164,21 +164,19 @@ def monthly_periods(periods: DataFrame) -> DataFrame:
     )
 
 
-def gl_lines(ledger: DataFrame, transactions: DataFrame, periods: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Distinct ledger lines of known transactions in monthly periods, with the period's start.
-
-    Periods (a calendar table, broadcast) filter the lines first; repeated
-    lines are removed per (txn_id, line_id) with map-side partial
-    aggregation; only then does the semi-join with the transaction headers
-    run, so a transaction with a huge number of lines cannot pin one task.
+def gl_lines(ledger: DataFrame, transactions: DataFrame, months: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Distinct ledger lines of known transactions posted in ``months`` (rows of ``monthly_periods``).
+
+    The few wanted periods filter the lines before anything is shuffled.
+    Repeated lines are then removed per (txn_id, line_id) with map-side partial
+    aggregation over ids and amounts alone, which stays hash-based; only then
+    does the semi-join with the transaction headers run, so a transaction with
+    a huge number of lines cannot pin one task.
     """
-    months = monthly_periods(periods)
-    lines = ledger.select("txn_id", "line_id", "account_id", "posting_period_id", "amount", *(extra or [])).join(
-        F.broadcast(months.select(F.col("period_id").alias("posting_period_id"), "period_start", "period_name")),
-        "posting_period_id",
-    )
-    known = transactions.select("txn_id")
-    return lines.dropDuplicates(["txn_id", "line_id"]).join(known, "txn_id", "left_semi")
+    wanted = months.select(F.col("period_id").alias("posting_period_id"))
+    lines = ledger.select("txn_id", "line_id", "account_id", "posting_period_id", "amount", *(extra or []))
+    posted = lines.join(wanted, "posting_period_id", "left_semi")
+    return posted.dropDuplicates(["txn_id", "line_id"]).join(transactions.select("txn_id"), "txn_id", "left_semi")
 
 
 def gl_by_account_period(
@@ -188,19 +186,29 @@ def gl_by_account_period(
     periods: DataFrame,
     with_counts: bool = False,
     by: list[str] | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
 ) -> DataFrame:
     """Ledger amounts per account and monthly posting period (debit positive).
 
     ``with_counts`` adds line_count, the number of distinct lines summed;
-    ``by`` adds ledger-line columns (such as department_id) to the grouping.
+    ``by`` adds ledger-line columns (such as department_id) to the grouping;
+    only periods starting in [``start``, ``end``) are read, all if not given.
+    Names of periods and accounts join the sums, not the lines.
     """
     by = by or []
-    sums = gl_lines(ledger, transactions, periods, by).groupBy(
-        "account_id", F.col("posting_period_id").alias("period_id"), "period_name", "period_start", *by
-    ).agg(F.sum("amount").cast("decimal(38,2)").alias("amount"), F.count(F.lit(1)).alias("line_count"))
-    # the chart of accounts: one row per account, bounded by the business, not by volume
+    months = monthly_periods(periods)
+    if start:
+        months = months.filter(F.col("period_start") >= F.lit(start))
+    if end:
+        months = months.filter(F.col("period_start") < F.lit(end))
+    sums = (
+        gl_lines(ledger, transactions, months, by)
+        .groupBy("account_id", F.col("posting_period_id").alias("period_id"), *by)
+        .agg(F.sum("amount").cast("decimal(38,2)").alias("amount"), F.count(F.lit(1)).alias("line_count"))
+    )
     acct = accounts.select("account_id", "account_number", "account_name", "account_type")
-    out = sums.join(F.broadcast(acct), "account_id")
+    out = sums.join(months, "period_id").join(acct, "account_id")
     cols = ["account_id", "account_number", "account_name", "account_type", "period_id", "period_name", "period_start", *by, "amount"]
     return out.select(*cols, *(["line_count"] if with_counts else []))
 
@@ -408,12 +416,18 @@ def balance_category() -> Column:
 
 
 def balance_check(cgl: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Assets = liabilities + equity (with accumulated net income), unmapped shown apart."""
+    """Assets = liabilities + equity (with accumulated net income), unmapped shown apart.
+
+    One row per month of [start, end); a ledger without entries balances at zero.
+    """
+    categories = ["assets", "liabilities", "equity", "unmapped"]
     tagged = cgl.withColumn("category", balance_category()).filter(F.col("category").isNotNull())
     bal = closing_balances(tagged, ["category"], start, end)
     wide = bal.groupBy("month").agg(
-        *[sum_money(F.when(F.col("category") == c, F.col("balance"))).alias(c) for c in ["assets", "liabilities", "equity", "unmapped"]]
+        *[sum_money(F.when(F.col("category") == c, F.col("balance"))).alias(c) for c in categories]
     )
+    months = month_spine(cgl.sparkSession, start, add_months_py(end, -1))
+    wide = months.join(wide, "month", "left").select("month", *[F.coalesce(F.col(c), zero_money()).alias(c) for c in categories])
     out = wide.select(
         "month",
         F.col("assets").cast("decimal(38,2)").alias("assets"),

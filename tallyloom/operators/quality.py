@@ -239,10 +239,10 @@ def _lines_by_header_month(name: str, rows: DataFrame, header_month: DataFrame)
 
 
 def property_catalog(rows: DataFrame, properties: list[str], stages: DataFrame, pipelines: DataFrame) -> DataFrame:
-    """Profile of every CRM property: fill, approximate distinct values, value type, options.
+    """Profile of every CRM property: fill, distinct values, value type, options.
 
-    One aggregate pass measures every property (approximate distinct counts
-    keep it a single pass); option labels of the stage and pipeline properties
+    One aggregation measures every property, with exact distinct counts so
+    that unique values are told for certain; option labels of the stage and pipeline properties
     come from the pipeline metadata and are joined by '; '.
     """
     from tallyloom.functions.text import CRM_DATE, CRM_INSTANT, PLAIN_NUMBER
@@ -255,7 +255,7 @@ def property_catalog(rows: DataFrame, properties: list[str], stages: DataFrame,
         c = F.col(p)
         aggs += [
             F.count_if(filled(c)).alias(f"{p}__filled"),
-            F.approx_count_distinct(c).alias(f"{p}__distinct"),
+            F.count_distinct(c).alias(f"{p}__distinct"),
             F.count_if(strip_ws(c).rlike(PLAIN_NUMBER)).alias(f"{p}__number"),
             F.count_if(c.rlike(CRM_INSTANT) | c.rlike(CRM_DATE)).alias(f"{p}__datetime"),
             F.count_if(F.lower(strip_ws(c)).isin("true", "false")).alias(f"{p}__bool"),

@@ -518,43 +518,22 @@ def trailing_retention(waterfall: DataFrame, first_end: dt.date) -> DataFrame:
 
 
 def approx_active_customers_by_month(
-    transactions: DataFrame,
-    lines: DataFrame,
-    customers: DataFrame,
-    rsd: float = 0.01,
-    exact_below: int = 1000,
+    transactions: DataFrame, lines: DataFrame, customers: DataFrame, log_entries: int = 14
 ) -> DataFrame:
     """Approximate distinct invoiced customers per month, for books too large to count exactly.
 
-    A HyperLogLog sketch per month is built from partial sketches on every
-    task; sketches ignore repeated rows, so no dedup shuffle is needed.  Months
-    whose estimate is below ``exact_below`` (listed from the small per-month
-    result) are recounted exactly from their own rows only, so small months
-    are always exact; when no month is small the lines are read once.
+    A theta sketch per month is built from partial sketches on every task;
+    sketches ignore repeated rows, so no dedup shuffle is needed.  A sketch keeps
+    up to 2 ** ``log_entries`` hashed ids and counts exactly until it is full; with
+    the default the standard error is below 1% from then on.
     """
     known = customers.select(F.col("customer_id").alias("entity_id"))
     headers = transactions.filter(F.col("txn_type") == INVOICE).select("txn_id", "entity_id", "trandate")
     detail = lines.filter(F.col("is_mainline") == "F").select("txn_id")
-    billed = (
-        detail.join(headers, "txn_id")
-        .join(known, "entity_id", "left_semi")
-        .select("entity_id", month_start("trandate").alias("month"))
-    )
-    work_dir(transactions.sparkSession)
-    # one row per month: materialized so the lines are scanned once for the sketches
-    estimate = billed.groupBy("month").agg(F.approx_count_distinct("entity_id", rsd).alias("approx_customers")).checkpoint(
-        eager=True
-    )
-    small = [r.month for r in estimate.filter(F.col("approx_customers") < exact_below).select("month").collect()]
-    if not small:
-        return estimate.select("month", F.col("approx_customers").cast("bigint"))
-    exact = (
-        billed.filter(F.col("month").isin(small))
-        .groupBy("month")
-        .agg(F.countDistinct("entity_id").alias("exact_customers"))
-    )
-    return estimate.join(F.broadcast(exact), "month", "left").select(
-        "month", F.coalesce(F.col("exact_customers"), F.col("approx_customers")).cast("bigint").alias("approx_customers")
+    billed = detail.join(headers, "txn_id").join(known, "entity_id", "left_semi")
+    sketch = F.theta_sketch_agg("entity_id", log_entries)
+    return billed.groupBy(month_start("trandate").alias("month")).agg(
+        F.theta_sketch_estimate(sketch).cast("bigint").alias("approx_customers")
     )
 
 

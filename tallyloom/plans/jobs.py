@@ -224,9 +224,10 @@ def month_close_job(
     """Month-end close by phase; returns the flagged variances for 'post-close' and 'all'.
 
     The ledger is aggregated and classified once (checkpointed) and shared by
-    every output.  Every phase writes the trial balance;
+    every output, as is the trial balance, which every phase writes;
     'post-close' and 'all' add budget variance, materiality flags and the
-    finance flash; 'reforecast' and 'all' add the reforecast.
+    finance flash; 'reforecast' and 'all' add the reforecast,
+    with actuals through the month being closed.
     """
     from tallyloom.plans.ledger_reports import Ledger, finance_flash, reforecast
 
@@ -235,7 +236,7 @@ def month_close_job(
     configure(spark)
     m = as_month(month)
     lg = Ledger(spark, tables_dir, str(m.year), materialize=True)
-    tb = led.trial_balance(lg.cgl(), m)
+    tb = _keep(led.trial_balance(lg.cgl(), m))
     outputs: dict[str, DataFrame] = {"trial_balance": tb}
     flagged = None
     if phase in ("post-close", "all"):
@@ -243,7 +244,7 @@ def month_close_job(
         flagged = plan.material_variances(variance)
         outputs.update({"budget_variance": variance, "material_variances": flagged, "finance_flash": finance_flash(spark, tables_dir, m, ledger=lg)})
     if phase in ("reforecast", "all"):
-        outputs["reforecast"] = reforecast(spark, tables_dir, m.year, ledger=lg)
+        outputs["reforecast"] = reforecast(spark, tables_dir, m.year, last_closed=m, ledger=lg)
     dest = _out(spark, "month_close", out_dir, f"{m:%Y-%m}", phase)
     write_tables(spark, outputs, dest)
     if flagged is None:

@@ -38,22 +38,32 @@ class Ledger:
             self._memo[name] = build()
         return self._memo[name]
 
-    def gl(self, with_counts: bool = False) -> DataFrame:
+    def gl(self, with_counts: bool = False, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+        """Account-period sums of periods starting in [start, end), by default of all history."""
         t = self.t
         return self._once(
-            f"gl{with_counts}",
-            lambda: led.gl_by_account_period(t.ledger_lines, t.erp_transactions, t.ledger_accounts, t.posting_periods, with_counts),
+            f"gl {with_counts} {start} {end}",
+            lambda: led.gl_by_account_period(
+                t.ledger_lines, t.erp_transactions, t.ledger_accounts, t.posting_periods, with_counts, start=start, end=end
+            ),
         )
 
+    def month(self, month: dt.date) -> DataFrame:
+        """Account sums of one month; only its ledger lines are read."""
+        return self.gl(start=month, end=add_months_py(month, 1))
+
     def rules(self) -> DataFrame:
         return self._once("rules", lambda: led.statement_rules(self.spark))
 
     def classes(self) -> DataFrame:
         return self._once("classes", lambda: led.account_classify(self.t.ledger_accounts, self.rules()))
 
-    def cgl(self) -> DataFrame:
+    def cgl(self, start: dt.date | None = None) -> DataFrame:
         """The classified account-period sums, built once per ledger.
 
+        They cover the periods from ``start`` (by default all history) to the end
+        of the reporting period.  Sums of all history, once built, serve every
+        later call.
         Its size is accounts x periods however many ledger lines there are.
         With ``materialize`` it is checkpointed, so reports and jobs with
         several outputs derive them all from this small table instead of
@@ -61,13 +71,13 @@ class Ledger:
         """
 
         def build() -> DataFrame:
-            cgl = led.classified_gl(self.gl(), self.classes())
+            cgl = led.classified_gl(self.gl(start=start, end=self.end), self.classes())
             if self.materialize:
                 work_dir(self.spark)
                 cgl = cgl.checkpoint(eager=True)
             return cgl
 
-        return self._once("cgl", build)
+        return self._memo.get("cgl None") or self._once(f"cgl {start}", build)
 
 
 def gl_by_account_period(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,25 +99,25 @@ def unmapped_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def income_statement(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD) -> DataFrame:
     """Income statement lines by month, revenue shown positive."""
     lg = Ledger(spark, tables_dir, period, materialize=True)
-    return led.income_statement(lg.cgl(), lg.start, lg.end)
+    return led.income_statement(lg.cgl(lg.start), lg.start, lg.end)
 
 
 def statement_subtotals(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD) -> DataFrame:
     """Income statement section subtotals with year-to-date and window totals."""
     lg = Ledger(spark, tables_dir, period, materialize=True)
-    return led.statement_subtotals(led.income_statement(lg.cgl(), lg.start, lg.end))
+    return led.statement_subtotals(led.income_statement(lg.cgl(lg.start), lg.start, lg.end))
 
 
 def profit_ladder(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD) -> DataFrame:
     """Revenue to net income per month."""
     lg = Ledger(spark, tables_dir, period)
-    return led.profit_ladder(lg.cgl(), lg.start, lg.end)
+    return led.profit_ladder(lg.cgl(lg.start), lg.start, lg.end)
 
 
 def ebitda_reconciliation(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD) -> DataFrame:
     """Net income to EBITDA per month."""
     lg = Ledger(spark, tables_dir, period)
-    return led.ebitda_reconciliation(lg.cgl(), lg.start, lg.end)
+    return led.ebitda_reconciliation(lg.cgl(lg.start), lg.start, lg.end)
 
 
 def balance_sheet(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD) -> DataFrame:
@@ -125,13 +135,13 @@ def balance_check(spark: SparkSession, tables_dir: str, period: str = REPORT_PER
 def cash_flow(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD) -> DataFrame:
     """Indirect cash flow per month."""
     lg = Ledger(spark, tables_dir, period)
-    return led.cash_flow(lg.cgl(), lg.start, lg.end)
+    return led.cash_flow(lg.cgl(lg.start), lg.start, lg.end)
 
 
 def year_over_year(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD) -> DataFrame:
     """Income statement lines against the same month a year earlier."""
     lg = Ledger(spark, tables_dir, period, materialize=True)
-    return led.year_over_year(lg.cgl(), lg.start, lg.end)
+    return led.year_over_year(lg.cgl(add_months_py(lg.start, -12)), lg.start, lg.end)
 
 
 def account_hierarchy_rollup(spark: SparkSession, tables_dir: str, month: dt.date = CLOSE_MONTH) -> DataFrame:
@@ -166,11 +176,11 @@ def account_hierarchy_rollup(spark: SparkSession, tables_dir: str, month: dt.dat
 
 def trial_balance(spark: SparkSession, tables_dir: str, month: dt.date = CLOSE_MONTH) -> DataFrame:
     """One month's net activity per account, nonzero accounts only."""
-    return led.trial_balance(Ledger(spark, tables_dir).gl(), month)
+    return led.trial_balance(Ledger(spark, tables_dir).month(month), month)
 
 
 def _variance(lg: Ledger, month: dt.date, tb: DataFrame | None = None) -> DataFrame:
-    tb = led.trial_balance(lg.gl(), month) if tb is None else tb
+    tb = led.trial_balance(lg.month(month), month) if tb is None else tb
     return plan.budget_variance(tb, plan.budget_for_month(lg.t.budget_lines, month), lg.t.ledger_accounts)
 
 
@@ -195,8 +205,9 @@ def variance_by_department(spark: SparkSession, tables_dir: str, month: dt.date
     lg = Ledger(spark, tables_dir)
     t = lg.t
     gl = led.gl_by_account_period(
-        t.ledger_lines, t.erp_transactions, t.ledger_accounts, t.posting_periods, by=["department_id"]
-    ).filter(F.col("period_start") == F.lit(month))
+        t.ledger_lines, t.erp_transactions, t.ledger_accounts, t.posting_periods, by=["department_id"],
+        start=month, end=add_months_py(month, 1),
+    )
     budget = t.budget_lines.filter((F.col("scenario") == "Original") & (F.col("month") == F.lit(month)))
     departments = t.org_units.filter(F.col("kind") == "department")
     cols = ["department_id", "account_number", "account_name", "amount"]
@@ -213,7 +224,7 @@ def cutoff_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 def driver_forecast(spark: SparkSession, tables_dir: str, base_month: dt.date = CLOSE_MONTH, horizon: int = 12) -> DataFrame:
     """Twelve-month driver-based income projection from the last actual month."""
     lg = Ledger(spark, tables_dir, f"{base_month:%Y-%m}")
-    base = led.profit_ladder(lg.cgl(), lg.start, lg.end).select("month", "revenue")
+    base = led.profit_ladder(lg.cgl(lg.start), lg.start, lg.end).select("month", "revenue")
     return plan.driver_forecast(base, horizon)
 
 
@@ -231,7 +242,7 @@ def reforecast(
     from tallyloom.operators import deals
 
     lg = ledger or Ledger(spark, tables_dir, str(year))
-    ladder = led.profit_ladder(lg.cgl(), lg.start, lg.end).select("month", "revenue")
+    ladder = led.profit_ladder(lg.cgl(lg.start), lg.start, lg.end).select("month", "revenue")
     open_deals = deals.with_status(deals.current_deals(lg.t.crm_deals)).filter("is_open")
     budget = plan.budget_revenue_by_month(lg.t.budget_lines, lg.rules())
     return plan.reforecast(ladder, open_deals, budget, lg.start, last_closed)

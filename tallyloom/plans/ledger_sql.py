@@ -232,12 +232,12 @@ tb AS (
 bud AS (
   SELECT regexp_replace(account_number, '^\\s+|\\s+$', '', 'g') AS account_number, MIN(account_name) AS budget_name, CAST(SUM(amount) AS DECIMAL(38,2)) AS budget
   FROM budget_lines WHERE scenario = 'Original' AND month = DATE '2025-12-01' GROUP BY regexp_replace(account_number, '^\\s+|\\s+$', '', 'g')),
-act AS (SELECT regexp_replace(account_number, '^\\s+|\\s+$', '', 'g') AS account_number, CAST(SUM(balance) AS DECIMAL(38,2)) AS actual FROM tb GROUP BY regexp_replace(account_number, '^\\s+|\\s+$', '', 'g')),
+act AS (SELECT regexp_replace(account_number, '^\\s+|\\s+$', '', 'g') AS account_number, CAST(SUM(balance) AS DECIMAL(38,2)) AS actual, MIN(account_name) AS actual_name FROM tb GROUP BY regexp_replace(account_number, '^\\s+|\\s+$', '', 'g')),
 chart AS (SELECT regexp_replace(account_number, '^\\s+|\\s+$', '', 'g') AS account_number, MIN(account_name) AS chart_name FROM ledger_accounts
           WHERE account_number IS NOT NULL GROUP BY regexp_replace(account_number, '^\\s+|\\s+$', '', 'g')),
 bva AS (
   SELECT COALESCE(a.account_number, b.account_number) AS account_number,
-    COALESCE((SELECT chart_name FROM chart c WHERE c.account_number = COALESCE(a.account_number, b.account_number)), b.budget_name) AS account_name,
+    COALESCE((SELECT chart_name FROM chart c WHERE c.account_number = COALESCE(a.account_number, b.account_number)), b.budget_name, a.actual_name) AS account_name,
     COALESCE(a.actual, 0) AS actual, COALESCE(b.budget, 0) AS budget,
     CAST(COALESCE(a.actual, 0) - COALESCE(b.budget, 0) AS DECIMAL(38,2)) AS variance,
     CASE WHEN COALESCE(b.budget, 0) = 0 THEN 0.0

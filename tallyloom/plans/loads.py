@@ -1,9 +1,9 @@
 """Restartable incremental loads: ERP extract batches and weekly CRM deal pulls.
 
 Both loads append each group of pending source batches to an append-only
-target and then commit the group's last batch (see ``tallyloom.sinks.batches``).
-A run first reads the commit log, skips every batch up to the last committed
-one, and applies the rest in order, ``batches_per_commit`` at a time.  If a
+target and then commit the names of its batches (see ``tallyloom.sinks.batches``).
+A run first reads the commit log, skips the batches it names, and applies the
+rest in order, late arrivals included, ``batches_per_commit`` at a time.  If a
 run stops anywhere, the next run resumes after the last commit; because the
 targets resolve to "newest row per key" and "each distinct row once", a
 repeated apply neither loses nor doubles anything.
@@ -27,8 +27,8 @@ HEADER_KEYS = ["txn_id"]
 LINE_KEYS = ["txn_id", "line_id"]
 
 
-def _pending(batches: list[str], last: str | None) -> list[str]:
-    return [b for b in sorted(batches) if last is None or b > last]
+def _pending(batches: list[str], applied: set[str]) -> list[str]:
+    return sorted(set(batches) - applied)
 
 
 def _groups(items: list[str], size: int) -> list[list[str]]:
@@ -64,25 +64,28 @@ class ExtractTargets:
         """Each distinct line of ``name`` once (committed applies only append new lines)."""
         return self._read(name, self.log.attempts())
 
-    def apply(self, headers: DataFrame, lines: DataFrame, ledger: DataFrame, last_batch: str) -> None:
+    def apply(self, headers: DataFrame, lines: DataFrame, ledger: DataFrame, batches: list[str]) -> None:
         attempts = self.log.attempts()
         attempt = new_attempt()
         month = F.date_format("trandate", "yyyy-MM")
         headers = headers.dropDuplicates(["txn_id", "last_modified"]).withColumn(TXN_MONTH.name, month)
         # the group's months and periods: bounded by the calendar, listed to prune the targets
         months = [r[0] for r in headers.select(TXN_MONTH.name).distinct().collect()]
+        # a header may have moved to another month since its lines were stored
+        stored = self._read("erp_transactions", attempts).join(lines.select("txn_id"), "txn_id", "left_semi")
+        line_months = {None, *months, *[r[0] for r in stored.select(month).distinct().collect()]}
         stored_h = self._read("erp_transactions", attempts, (TXN_MONTH, months)).select("txn_id", "last_modified")
         new_h = headers.join(stored_h, ["txn_id", "last_modified"], "left_anti")
         write_part(new_h, self.root, "erp_transactions", attempt, [TXN_MONTH.name])
         month_of = headers.select("txn_id", TXN_MONTH.name).dropDuplicates(["txn_id"])
         tagged = lines.dropDuplicates(LINE_KEYS).join(month_of, "txn_id", "left")
-        stored_l = self._read("erp_transaction_lines", attempts, (TXN_MONTH, [*months, None])).select(*LINE_KEYS)
+        stored_l = self._read("erp_transaction_lines", attempts, (TXN_MONTH, list(line_months))).select(*LINE_KEYS)
         write_part(tagged.join(stored_l, LINE_KEYS, "left_anti"), self.root, "erp_transaction_lines", attempt, [TXN_MONTH.name])
         periods = [r[0] for r in ledger.select("posting_period_id").distinct().collect()]
         stored_g = self._read("ledger_lines", attempts, (PERIOD, periods)).select(*LINE_KEYS)
         new_g = ledger.dropDuplicates(LINE_KEYS).join(stored_g, LINE_KEYS, "left_anti")
         write_part(new_g, self.root, "ledger_lines", attempt, ["posting_period_id"])
-        self.log.commit(attempt, last_batch)
+        self.log.commit(attempt, batches)
 
 
 def load_extract_batches(
@@ -112,12 +115,12 @@ def load_extract_batches(
     }
     targets = ExtractTargets(spark, target_dir)
     batches = [r[BATCH] for r in landed["erp_transactions"].select(BATCH).distinct().collect()]
-    pending = _pending(batches, targets.log.last_batch())
+    pending = _pending(batches, targets.log.applied())
     for i, group in enumerate(_groups(pending, batches_per_commit)):
         if max_commits is not None and i >= max_commits:
             break
         pick = {n: df.filter(F.col(BATCH).isin(group)).drop(BATCH) for n, df in landed.items()}
-        targets.apply(pick["erp_transactions"], pick["erp_transaction_lines"], pick["ledger_lines"], group[-1])
+        targets.apply(pick["erp_transactions"], pick["erp_transaction_lines"], pick["ledger_lines"], group)
     return targets.headers()
 
 
@@ -136,14 +139,14 @@ class DealTarget:
     def current(self) -> DataFrame:
         return coerce_deals(self.raw())
 
-    def apply(self, pulls: DataFrame, last_pull: str) -> None:
+    def apply(self, pulls: DataFrame, names: list[str]) -> None:
         attempt = new_attempt()
         stored = self.raw().select("id", F.col("fetched_at").alias("stored_at"))
         # only rows strictly newer than the stored version of their deal are kept
         newest = dedup_latest(pulls, ["id"], "fetched_at").join(stored, "id", "left")
         fresh = newest.filter(F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at"))).drop("stored_at")
         write_part(fresh, self.root, "crm_deals", attempt)
-        self.log.commit(attempt, last_pull)
+        self.log.commit(attempt, names)
 
 
 def upsert_deal_pulls(
@@ -158,11 +161,11 @@ def upsert_deal_pulls(
     target = DealTarget(spark, target_dir)
     stamp = F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     times = [r.t for r in pulls.select(stamp.alias("t")).distinct().collect()]
-    pending = _pending(times, target.log.last_batch())
+    pending = _pending(times, target.log.applied())
     for i, group in enumerate(_groups(pending, pulls_per_commit)):
         if max_commits is not None and i >= max_commits:
             break
-        target.apply(pulls.filter(stamp.isin(group)), group[-1])
+        target.apply(pulls.filter(stamp.isin(group)), group)
     return target.current()
 
 

@@ -74,8 +74,7 @@ def property_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     For each property: how often it is filled, how many distinct values it
     takes, what type its values parse as, and its option labels joined by
-    '; ' (stage labels for the stage, pipeline labels for the pipeline, and the
-    distinct flag texts for the flags).
+    '; ' (stage labels for the stage and pipeline labels for the pipeline).
     """
     t = _tables(spark, tables_dir)
     current = deals.latest_deal_rows(t.crm_deals)
@@ -110,9 +109,9 @@ def control_totals(spark: SparkSession, tables_dir: str, month: dt.date = CLOSE_
     t = _tables(spark, tables_dir)
     known = t.billing_customers.select(F.col("customer_id").alias("entity_id"))
     billed = subs.invoice_lines(t.erp_transactions, t.erp_transaction_lines).join(known, "entity_id", "left_semi")
-    expected_lines = billed.agg(F.sum(F.coalesce(F.col("amount"), F.lit(0))).alias("v"))
+    expected_lines = billed.agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("v"))
     revenue = subs.revenue_by_customer_month(t.erp_transactions, t.erp_transaction_lines, t.billing_customers)
-    actual_revenue = revenue.agg(F.sum("revenue").alias("v"))
+    actual_revenue = revenue.agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("v"))
     expected_arr = revenue.filter(F.col("month") == F.lit(month)).agg(
         F.coalesce(F.sum(F.col("revenue") * 12), F.lit(0)).alias("v")
     )

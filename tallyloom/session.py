@@ -11,15 +11,16 @@ from pyspark.sql import SparkSession
 # estimated size of each join side before it broadcasts it.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # stream state grows with the keys seen, so it is kept on disk
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -42,7 +43,7 @@ def cluster_conf(input_bytes: int, cores: int) -> dict[str, str]:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC; money dates and months are UTC calendar values."""
+    """Pin the session to UTC, as dates and months are UTC calendar values, and stream state to disk."""
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
@@ -74,13 +75,15 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, stream checkpoints and cut lineage.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage every
-    executor can reach.  Only when it is unset (a local test session) is a fresh
-    temporary folder taken, once per application.  RDD checkpoints
+    executor can reach; leaving it unset there is an error.  A local session
+    without it takes a fresh temporary folder, once per application.  RDD checkpoints
     (``DataFrame.checkpoint``) are pointed below it once per application.
     """
     app = spark.sparkContext.applicationId
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         if app not in _FALLBACK_DIRS:
             _FALLBACK_DIRS[app] = tempfile.mkdtemp(prefix="tallyloom-work-")
         path = _FALLBACK_DIRS[app]

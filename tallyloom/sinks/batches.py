@@ -3,7 +3,7 @@
 A target folder holds ``parts/attempt=<id>/...`` (each apply writes its rows
 under a fresh attempt id, optionally partitioned, e.g. by posting period) and
 ``_commits/`` (one small row per committed apply: sequence number, attempt
-id, and the last source batch it covers).  Readers see only committed
+id, and the source batches it covers).  Readers see only committed
 attempts, so a run stopped after writing parts but before committing leaves
 nothing visible; the next run applies the same batches again under a new
 attempt.  Nothing is ever deleted or overwritten.
@@ -27,7 +27,7 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType(), False),
         T.StructField("attempt", T.StringType(), False),
-        T.StructField("last_batch", T.StringType(), False),
+        T.StructField("batches", T.ArrayType(T.StringType()), False),
         T.StructField("committed_at", T.TimestampType(), False),
     ]
 )
@@ -51,21 +51,23 @@ class CommitLog:
             try:
                 log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path)
                 self._entries = sorted(log.collect(), key=lambda r: r.seq)
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._entries = []
         return self._entries
 
-    def last_batch(self) -> str | None:
-        entries = self.entries()
-        return entries[-1].last_batch if entries else None
+    def applied(self) -> set[str]:
+        """Names of every source batch applied so far."""
+        return {batch for entry in self.entries() for batch in entry.batches}
 
     def attempts(self) -> list[str]:
         return [e.attempt for e in self.entries()]
 
-    def commit(self, attempt: str, last_batch: str) -> None:
+    def commit(self, attempt: str, batches: list[str]) -> None:
         entries = self.entries()
         seq = (entries[-1].seq + 1) if entries else 1
-        row = [(seq, attempt, last_batch, dt.datetime.now(dt.timezone.utc))]
+        row = [(seq, attempt, batches, dt.datetime.now(dt.timezone.utc))]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
         self._entries = None
 

@@ -39,3 +39,6 @@ def test_zero_figures(spark, empty_dir, tmp_path):
     assert len(summary) == 12 and all(r.value == 0.0 for r in summary)
     ladder = ledger_reports.profit_ladder(spark, empty_dir).collect()
     assert len(ladder) == 12 and all(r.net_income == 0 for r in ladder)
+    balance = ledger_reports.balance_check(spark, empty_dir).collect()
+    assert len(balance) == 12 and all(r.balanced and r.assets == 0 for r in balance)
+    assert all(r.ok and r.actual == 0 for r in quality_reports.control_totals(spark, empty_dir).collect())

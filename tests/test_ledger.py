@@ -85,3 +85,37 @@ def test_department_variance_totals_match_account_variance(spark, sf_dir):
     total = r.variance_by_department(spark, sf_dir).filter(F.col("level") == "total").first()
     bva = r.budget_variance(spark, sf_dir).agg(F.sum("actual").alias("a"), F.sum("budget").alias("b")).first()
     assert (total.actual, total.budget) == (bva.a, bva.b)
+
+
+def test_one_month_is_filtered_before_the_first_shuffle(spark, sf_dir):
+    plan = r.trial_balance(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    below_first_shuffle = plan[plan.index("hashpartitioning(txn_id") :]
+    assert "2025-12-01" in below_first_shuffle and "start_date" in below_first_shuffle
+    assert "SortAggregate" not in plan
+
+
+def test_variance_tiers_and_names(spark):
+    from tallyloom.operators import planning
+
+    # made-up accounts for the test: (number, name, actual, budget)
+    rows = [
+        ("1", "material over", 16000, 10000),
+        ("2", "significant under", 94000, 100000),
+        ("3", "exactly ten percent is significant only", 55000, 50000),
+        ("4", "exactly 2500 is neither", 3500, 1000),
+        (None, "without a number", 900, None),
+    ]
+    actuals = spark.createDataFrame([x[:3] for x in rows], "account_number string, account_name string, balance long")
+    budget = spark.createDataFrame(
+        [(n, name, b) for n, name, _, b in rows if b], "account_number string, budget_name string, budget long"
+    )
+    variance = planning.budget_variance(actuals, budget, actuals)
+    assert {x.account_number: x.account_name for x in variance.collect()} == {x[0]: x[1] for x in rows}
+    tiers = {x.account_number: (x.material, x.significant, x.flag) for x in planning.material_variances(variance).collect()}
+    assert tiers == {
+        "1": (True, False, "OVER"),
+        "2": (False, True, "UNDER"),
+        "3": (False, True, "OVER"),
+        "4": (False, False, None),
+        None: (False, False, None),
+    }

@@ -1,9 +1,14 @@
 """CRM pull upserts: newest pull wins, re-applying is harmless, a stop resumes cleanly."""
 
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
 from tallyloom.operators.deals import coerce_deals
 from tallyloom.plans import deal_sql
-from tallyloom.plans.loads import DealTarget, upsert_deal_pulls
-from tallyloom.sources.tables import read_table
+from tallyloom.plans.loads import BATCH, DealTarget, ExtractTargets, load_extract_batches, upsert_deal_pulls
+from tallyloom.sources.tables import SCHEMAS, read_table
 from tests.oracle import assert_same
 
 TYPED_CURRENT = deal_sql.DEALS_CTE.join(["WITH ", " SELECT * EXCLUDE (is_open, is_lost) FROM deals"])
@@ -22,10 +27,6 @@ def test_upsert_stop_and_resume(spark, sf_dir, duck, tmp_path):
 
 
 def test_older_pull_never_overwrites(spark, tmp_path):
-    import datetime as dt
-
-    from tallyloom.sources.tables import SCHEMAS
-
     utc = dt.timezone.utc
     t1, t2 = dt.datetime(2025, 1, 6, 6, tzinfo=utc), dt.datetime(2025, 1, 13, 6, tzinfo=utc)
     # made-up deal rows for the test: the same deal pulled twice, amount changed
@@ -36,3 +37,44 @@ def test_older_pull_never_overwrites(spark, tmp_path):
     out = upsert_deal_pulls(spark, spark.createDataFrame(old, SCHEMAS["crm_deals"]), target).collect()
     assert [str(r.amount) for r in out] == ["200.00"]
     assert coerce_deals(spark.createDataFrame(new, SCHEMAS["crm_deals"])).count() == 1
+
+
+def test_late_pull_of_a_new_deal_is_applied(spark, tmp_path):
+    # made-up deal rows for the test: d2 was only seen in a pull that arrives late
+    utc = dt.timezone.utc
+    empty = [None] * 8
+    on_time = [("d1", dt.datetime(2025, 1, 13, 6, tzinfo=utc), "Deal", "200.00", "s", "p", *empty)]
+    late = [("d2", dt.datetime(2025, 1, 6, 6, tzinfo=utc), "Late deal", "50.00", "s", "p", *empty)]
+    target = str(tmp_path / "deals")
+    upsert_deal_pulls(spark, spark.createDataFrame(on_time, SCHEMAS["crm_deals"]), target)
+    out = upsert_deal_pulls(spark, spark.createDataFrame(late, SCHEMAS["crm_deals"]), target)
+    assert {r.deal_id for r in out.collect()} == {"d1", "d2"}
+
+
+def _land(spark, folder, batch, txn_id, day, modified):
+    """Land a made-up batch with one transaction, its detail line and its ledger line."""
+
+    def row(table, **values):
+        schema = SCHEMAS[table]
+        spark.createDataFrame([tuple(values.get(f.name) for f in schema.fields)], schema).withColumn(
+            BATCH, F.lit(batch)
+        ).write.mode("append").parquet(f"{folder}/{table}")
+
+    row("erp_transactions", txn_id=txn_id, trandate=day, last_modified=modified)
+    row("erp_transaction_lines", txn_id=txn_id, line_id=1)
+    row("ledger_lines", txn_id=txn_id, line_id=1, posting_period_id=1)
+
+
+@pytest.mark.parametrize("per_commit", [1, 400])
+def test_moved_header_and_late_batch(spark, tmp_path, per_commit):
+    utc = dt.timezone.utc
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "target")
+    _land(spark, landing, "2025-01-20", 1, dt.date(2025, 1, 20), dt.datetime(2025, 1, 20, tzinfo=utc))
+    _land(spark, landing, "2025-02-10", 1, dt.date(2025, 2, 3), dt.datetime(2025, 2, 10, tzinfo=utc))
+    load_extract_batches(spark, landing, target, batches_per_commit=per_commit)
+    _land(spark, landing, "2025-01-10", 2, dt.date(2025, 1, 10), dt.datetime(2025, 1, 10, tzinfo=utc))
+    headers = load_extract_batches(spark, landing, target, batches_per_commit=per_commit)
+    assert {(r.txn_id, r.trandate) for r in headers.collect()} == {(1, dt.date(2025, 2, 3)), (2, dt.date(2025, 1, 10))}
+    targets = ExtractTargets(spark, target)
+    for name in ("erp_transaction_lines", "ledger_lines"):
+        assert sorted(r.txn_id for r in targets.lines(name).collect()) == [1, 2]

@@ -71,8 +71,9 @@ def test_active_customer_sketch_within_five_percent(spark, sf_dir, duck):
 
     t = Tables(spark, sf_dir)
     exact = dict(duck.execute(q.ACTIVE_CUSTOMERS_BY_MONTH_EXACT).fetchall())
+    # 2 ** 10 entries: an error of 3% where the sketch is full, none where it is not
     sketch = subs.approx_active_customers_by_month(
-        t.erp_transactions, t.erp_transaction_lines, t.billing_customers, exact_below=0
+        t.erp_transactions, t.erp_transaction_lines, t.billing_customers, log_entries=10
     ).collect()
     assert {r.month for r in sketch} == set(exact)
     for r in sketch:
