@@ -187,8 +187,12 @@ def period_filter(spark: SparkSession, tables_dir: str, periods: list[str] | Non
 
     configure(spark)
     t = Tables(spark, tables_dir)
-    windows = period_table(spark, periods or REPORTING_PERIODS, as_of)
-    txns = t.erp_transactions.select("txn_id", "trandate").dropDuplicates(["txn_id"])
+    periods = periods or REPORTING_PERIODS
+    windows = period_table(spark, periods, as_of)
+    starts, ends = zip(*[parse_period(period, as_of) for period in periods])
+    # the scan reads only dates that some period can hold
+    dated = t.erp_transactions.filter((F.col("trandate") >= F.lit(min(starts))) & (F.col("trandate") < F.lit(max(ends))))
+    txns = dated.select("txn_id", "trandate").dropDuplicates(["txn_id"])
     return subs.tag_periods(txns, windows, "trandate").select("period", "period_start", "period_end", "txn_id")
 
 
