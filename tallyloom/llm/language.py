@@ -7,16 +7,15 @@ it, one per pair of its languages tells the close relatives apart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from tallyloom.llm.text import id_remainder, settle
+from tallyloom.llm.text import id_remainder, settle, with_rank
 
 FEATURES = 4096
 UNDETERMINED = "und"
@@ -121,56 +120,73 @@ class LanguageModel:
 
 
 def training_sample(docs: DataFrame, rows: int) -> DataFrame:
-    """At most about ``rows`` labelled documents with text, the same number for each language at most."""
-    labelled = docs.where("lang is not null and text is not null")
-    languages = max(1, labelled.select("lang").distinct().count())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    """At most about ``rows`` labelled documents with text, the same number for each language at most.
+
+    Only ids and languages are ranked, each language by many tasks, so one that
+    holds most of the documents takes no longer than the others.
+    """
+    labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    ids = settle(labelled.select("doc_id", "lang"))
+    languages = max(1, ids.select("lang").distinct().count())
     chosen = (
-        labelled.select("doc_id", "lang")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= max(1, rows // languages))
+        with_rank(ids, ["lang"], "doc_id", "place")
+        .where(F.col("place") < max(1, rows // languages))
         .select("doc_id")
         .distinct()
     )
-    return labelled.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
+    return labelled.join(F.broadcast(chosen), "doc_id")
 
 
-def detect_languages(docs: DataFrame, sample: int = 3000, parts: int = 3, held_out: int = 1) -> DataFrame:
-    """Predict the language of every whole text from examples among the documents.
-
-    Learns from ``text`` and ``lang`` of at most ``sample`` documents, spread over the
-    languages, none from the held-out part (ids whose crc32 leaves ``held_out``
-    when divided by ``parts``).  Predictions see the text alone.
+def language_detector(
+    docs: DataFrame, sample: int = 3000, parts: int = 3, held_out: int = 1
+) -> Callable[[Column], Column]:
+    """Learn languages from examples among the documents; see ``detect_languages``.
 
-    Returns ``doc_id, held_out, lang_pred, score``, one row per input row.  Texts that
-    are null or without letters are ``und`` with score 0, as is every text if no
-    example has letters.
+    Returns a function from a text column to a column of ``lang_pred, score``, for use
+    on any table.
     """
-    part = id_remainder(F.col("doc_id"), parts)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [(lang, vector.tobytes()) for lang, text in zip(batch["lang"], batch["text"]) if (vector := features(text)) is not None]
             yield pd.DataFrame(found, columns=["lang", "vector"])
 
-    examples = training_sample(docs.where(part != held_out), sample).select("lang", "text")
+    learned = docs.where(id_remainder(F.col("doc_id"), parts) != held_out)
+    examples = training_sample(learned, sample).select("lang", "text")
     examples = settle(examples.mapInPandas(describe, "lang string, vector binary")).toPandas().sort_values(["lang", "vector"])
     model = None
     if len(examples):
         x = np.stack([np.frombuffer(bytes(v), np.float32) for v in examples["vector"]])
         model = LanguageModel(x, examples["lang"].to_numpy(dtype=object))
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            languages, scores = np.full(len(batch), UNDETERMINED, dtype=object), np.zeros(len(batch))
-            for start in range(0, len(batch), 512):
-                vectors = [features(text) for text in batch["text"].iloc[start : start + 512]]
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            languages, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
+            for start in range(0, len(texts), 512):
+                vectors = [features(text) for text in texts.iloc[start : start + 512]]
                 known = [i for i, vector in enumerate(vectors) if vector is not None]
                 if known and model:
                     at = np.array(known) + start
                     languages[at], scores[at] = model.predict(np.stack([vectors[i] for i in known]))
-            yield batch.drop(columns="text").assign(lang_pred=languages, score=scores)
+            yield pd.DataFrame({"lang_pred": languages, "score": scores})
+
+    return predict
 
-    return docs.select("doc_id", (part == held_out).alias("held_out"), "text").mapInPandas(
-        predict, f"doc_id {dict(docs.dtypes)['doc_id']}, held_out boolean, lang_pred string, score double"
+
+def detect_languages(docs: DataFrame, sample: int = 3000, parts: int = 3, held_out: int = 1) -> DataFrame:
+    """Predict the language of every whole text from examples among the documents.
+
+    Learns from ``text`` and ``lang`` of at most ``sample`` documents, spread over the
+    languages, none from the held-out part (ids whose crc32 leaves ``held_out``
+    when divided by ``parts``).  Predictions see the text alone.
+
+    Returns ``doc_id, held_out, lang_pred, score``, one row per input row.  Texts that
+    are null or without letters are ``und`` with score 0, as is every text if no
+    example has letters.
+    """
+    detect = language_detector(docs, sample, parts, held_out)
+    part = id_remainder(F.col("doc_id"), parts)
+    return docs.select("doc_id", (part == held_out).alias("held_out"), detect(F.col("text")).alias("found")).select(
+        "doc_id", "held_out", "found.lang_pred", "found.score"
     )

@@ -10,10 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyloom.llm import chat, simhash
 from tallyloom.llm.exact_dedup import exact_duplicates
 from tallyloom.llm.html import main_text
-from tallyloom.llm.language import detect_languages
+from tallyloom.llm.language import detect_languages, training_sample
 from tallyloom.llm.mixing import mix_sources
 from tallyloom.llm.ngram_lm import score_texts
 from tallyloom.llm.packing import bin_completion, pack_documents
@@ -167,6 +168,29 @@ def test_languages(docs, rows):
         assert got[i]["lang_pred"] == (lang if text and re.search("[a-z]", text) else "und")
 
 
+def test_one_common_language_keeps_its_share_of_examples(spark):
+    rows = [(i, "some text", "en" if i % 10 else "de") for i in range(2000)] + [(None, "text", "en"), (5000, None, "de")]
+    drawn = training_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 300)
+    assert {r["lang"]: r["count"] for r in drawn.groupBy("lang").count().collect()} == {"en": 150, "de": 150}
+
+
+def test_pipeline_keeps_one_document_per_text(spark, tmp_path):
+    # Made-up documents: three copies, a near copy, texts without a language, and one without an id.
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(ENGLISH, k=40)) for _ in range(60)]
+    rows = list(enumerate(texts)) + [(100, texts[0]), (101, "  ".join(texts[0].split(" "))), (102, texts[1].upper())]
+    rows += [(103, None), (104, ""), (105, "12 34"), (None, "99"), (None, " ".join(rng.choices(GERMAN, k=30)))]
+    table = [(i, text, "en", f"s{at % 2}", "clash") for at, (i, text) in enumerate(rows)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string, source string, score string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "lang", "source", "score"]
+    assert sorted((r["doc_id"] for r in docs.collect()), key=lambda i: (i is None, i)) == [*range(60), None]
+    plan = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert plan and {r["doc_id"] for r in plan} <= {*range(60), None}
+
+
 def test_language_model_counts(docs, rows):
     got = {r["doc_id"]: r for r in score_texts(docs).collect()}
     counts = Counter(w for i, text, *_ in rows if not got[i]["held_out"] for w in [*words(text), b"\n"])
