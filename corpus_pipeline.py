@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.exact_dedup import exact_duplicates
-from tallyloom.llm.language import UNDETERMINED, detect_languages
+from tallyloom.llm.language import UNDETERMINED, language_detector
 from tallyloom.llm.mixing import mix_sources
 from tallyloom.llm.packing import pack_documents
 from tallyloom.llm.simhash import near_duplicates
@@ -22,13 +22,18 @@ from tallyloom.session import work_dir
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among the dropped ones; the few ids are what is joined."""
+    """The documents whose id is not among the dropped ones.
+
+    Documents without an id cannot be looked up and stay, and rows that repeat
+    both id and text stay or go together.
+    """
     return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language (null or no letters)."""
-    return _without(docs, detect_languages(docs).where(F.col("lang_pred") == UNDETERMINED))
+    """Drop documents without a language (null or no letters), in the scan that reads them."""
+    detect = language_detector(docs)
+    return docs.where(detect(F.col("text"))["lang_pred"] != UNDETERMINED)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
