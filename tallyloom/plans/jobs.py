@@ -2,10 +2,9 @@
 
 Each job materializes the intermediate its outputs share (the ARR movements,
 the classified GL, current deals, the trial balance) once as a checkpoint in
-the session's checkpoint folder, derives every output from it, writes each
-output with overwrite semantics and finally a manifest of row counts.  A rerun
-for the same period replaces the outputs; a run stopped midway is finished by
-running it again, since nothing is appended.
+the session's checkpoint folder, derives every output from it, and publishes
+all outputs together with a manifest of row counts.  A rerun for the same period
+takes the place of the earlier one; a run stopped midway leaves that readable.
 """
 
 from __future__ import annotations

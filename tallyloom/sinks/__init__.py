@@ -1,9 +1,10 @@
-"""Writing result tables with a manifest of their row counts.
+"""Writing result tables as one run, with a manifest of their row counts.
 
-Each table is written with ``mode("overwrite")`` through Spark's file
-committer, so a rerun replaces it and a run stopped midway leaves no visible
-partial files; the manifest is written last and lists what a completed run
-produced.  Row counts are observed while the table is written (one pass).
+Every run writes its tables and then the manifest to a folder of its own, and
+is published by one small entry in the commit log of the output folder.
+Readers take the latest published run, so a run stopped midway leaves the
+previous tables and their manifest readable together.  Earlier runs stay until
+someone removes them.  Row counts are observed while a table is written.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyloom.sinks.batches import CommitLog, new_attempt
+
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
@@ -19,12 +22,16 @@ MANIFEST_SCHEMA = T.StructType(
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> int:
-    """Write one table (replacing any earlier run) and return the number of rows written.
+    """Write one table to a new folder and return the number of rows written.
 
     ``fmt`` is any file format Spark writes (parquet, csv with a header, json, orc).
+    Rows are first gathered by the partition columns, so that each partition
+    gets few files; adaptive execution splits large ones.
     """
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
     if partition_by:
@@ -40,15 +47,24 @@ def write_tables(
     partition_by: dict[str, list[str]] | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Write each named table under ``out_dir`` and then the manifest; return the manifest."""
+    """Write all tables and their manifest, then publish them together; return the manifest."""
     partition_by = partition_by or {}
-    counts = []
-    for name, df in tables.items():
-        counts.append((name, write_table(df, f"{out_dir}/{name}", partition_by.get(name), fmt)))
-    manifest = spark.createDataFrame(counts, MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/{MANIFEST}")
-    return spark.read.parquet(f"{out_dir}/{MANIFEST}")
+    run = new_attempt()
+    dest = f"{out_dir.rstrip('/')}/{run}"
+    counts = [(name, write_table(df, f"{dest}/{name}", partition_by.get(name), fmt)) for name, df in tables.items()]
+    spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{dest}/{MANIFEST}")
+    CommitLog(spark, out_dir).commit(run, list(tables))
+    return read_output(spark, out_dir, MANIFEST)
+
+
+def latest_run(spark: SparkSession, out_dir: str) -> str:
+    """Folder of the latest complete run."""
+    runs = CommitLog(spark, out_dir).attempts()
+    if not runs:
+        raise FileNotFoundError(f"no complete run in {out_dir}")
+    return f"{out_dir.rstrip('/')}/{runs[-1]}"
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/{name}")
+    """A table of the latest complete run."""
+    return spark.read.parquet(f"{latest_run(spark, out_dir)}/{name}")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyloom.operators import deals
 from tallyloom.plans import deal_reports as r
 from tallyloom.plans import deal_sql as q
 from tallyloom.plans import subscription_reports as sr
@@ -62,3 +63,19 @@ def test_age_quantiles_rank_error(spark, sf_dir, duck):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks, (g, v)
             assert min(abs(rk - qv * n) for rk in ranks) <= max(1.0, 0.01 * n)
+
+
+def test_stage_conversion_and_duration_by_hand(spark):
+    stages = spark.createDataFrame(
+        [("p", "a", 0, False), ("p", "b", 1, False), ("p", "won", 2, True)],
+        "pipeline_id string, stage_id string, display_order int, is_closed boolean",
+    )
+    # Deal 1 runs through, deal 2 never leaves a, deal 3 falls back from b to a.
+    entries = [(1, "a", 1), (1, "b", 3), (1, "won", 10), (2, "a", 1), (3, "b", 1), (3, "a", 2)]
+    history = spark.createDataFrame(entries, "deal_id long, stage_id string, day int").selectExpr(
+        "deal_id", "stage_id", "make_timestamp(2025, 3, day, 0, 0, 0) as entered_at"
+    )
+    got = {r["stage_id"]: (r["entered"], r["advanced"], r["rate"]) for r in deals.stage_conversion(history, stages).collect()}
+    assert got == {"a": (3, 1, pytest.approx(1 / 3, abs=1e-4)), "b": (2, 1, pytest.approx(0.5))}
+    stays = {r["stage_id"]: (r["stays"], r["median_days"]) for r in deals.stage_duration(history).collect()}
+    assert stays == {"a": (1, 2.0), "b": (2, 4.0)}

@@ -1,9 +1,10 @@
 """Whole jobs: returned rows against reference SQL, written tables against the reports, reruns replace."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.plans import deal_reports, jobs, jobs_sql, ledger_reports, subscription_reports
-from tallyloom.sinks import read_output
+from tallyloom.sinks import latest_run, read_output, write_tables
 from tests.oracle import assert_same, rows_of_spark
 
 
@@ -72,10 +73,27 @@ def test_discovery_jobs(spark, sf_dir, duck, tmp_path):
 
 
 def test_sink_writes_csv(spark, sf_dir, tmp_path):
-    from tallyloom.sinks import write_tables
-
     wf = subscription_reports.arr_waterfall(spark, sf_dir)
     manifest = write_tables(spark, {"arr_waterfall": wf}, str(tmp_path / "csv"), fmt="csv").collect()
     assert [(r.table_name, r.row_count) for r in manifest] == [("arr_waterfall", 12)]
-    back = spark.read.option("header", "true").csv(str(tmp_path / "csv" / "arr_waterfall"))
+    back = spark.read.option("header", "true").csv(f"{latest_run(spark, str(tmp_path / 'csv'))}/arr_waterfall")
     assert back.count() == 12 and "ending_arr" in back.columns
+
+
+def test_stopped_run_leaves_the_previous_one(spark, tmp_path):
+    out = str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        read_output(spark, out, "a")
+    write_tables(spark, {"a": spark.range(3), "b": spark.range(4)}, out)
+    broken = spark.range(5).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        write_tables(spark, {"a": spark.range(9), "b": broken}, out)
+    assert read_output(spark, out, "a").count() == 3
+    assert {tuple(r) for r in read_output(spark, out, "_manifest").collect()} == {("a", 3), ("b", 4)}
+
+
+def test_partitioned_write_makes_few_files(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 40).withColumn("month", F.col("id") % 5)
+    write_tables(spark, {"a": rows}, str(tmp_path), {"a": ["month"]})
+    written = read_output(spark, str(tmp_path), "a")
+    assert written.count() == 4000 and len(written.inputFiles()) == 5
