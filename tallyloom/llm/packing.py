@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyloom.llm.text import settle, with_rank
 
-#: Split pattern of the byte-level BPE vocabulary in the .tiktoken rank file.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def load_encoder(path: str):
-    """A byte-level BPE from a .tiktoken rank file: base64 token and rank per line."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+@lru_cache(maxsize=1)
+def load_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer of a .json file; the names of its special tokens in a text are ordinary text."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
 
 
 def tokenized_pieces(
@@ -37,21 +34,23 @@ def tokenized_pieces(
     """Cut each document's token ids, with ``end_id`` added, into pieces of at most ``capacity``.
 
     Only the first piece of a document may be shorter than ``capacity``.  Null
-    text is empty.  ``vocabulary`` is a rank file, by default
-    ``byte_bpe_50k.tiktoken`` in the folder named by TOKENIZER_DIR; executors read it
+    text is empty.  ``vocabulary`` is a tokenizer file, by default
+    ``byte_bpe_50k.json`` in the folder named by TOKENIZER_DIR; executors read it
     from their own disks.
 
     Returns ``doc_id, piece, start, length, ids_crc32`` (of the ids as unsigned
     little-endian 32-bit numbers).
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = load_encoder(path).encode_ordinary
+        tokenizer = load_tokenizer(path)
         for batch in batches:
             out = []
             for key, content in zip(batch["doc_id"], batch["text"]):
-                ids = np.array([*encode(content or ""), end_id], dtype="<u4")
+                # One text at a time, as an encoding takes far more memory than its ids.
+                [encoding] = tokenizer.encode_batch_fast([content or ""], add_special_tokens=False)
+                ids = np.array([*encoding.ids, end_id], dtype="<u4")
                 end = len(ids) % capacity or capacity
                 start = piece = 0
                 while start < len(ids):

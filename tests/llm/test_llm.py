@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -17,7 +18,7 @@ from tallyloom.llm.html import main_text
 from tallyloom.llm.language import detect_languages, training_sample
 from tallyloom.llm.mixing import mix_sources
 from tallyloom.llm.ngram_lm import score_texts
-from tallyloom.llm.packing import bin_completion, pack_documents
+from tallyloom.llm.packing import bin_completion, pack_documents, tokenized_pieces
 from tallyloom.llm.text import words
 from tallyloom.llm.toxicity import toxicity_scores
 from tallyloom.llm.vector_search import top_matches
@@ -115,6 +116,16 @@ def test_packing_is_gapless_and_tight(docs):
     assert len({r["doc_id"] for r in got}) == docs.count()
 
 
+def test_tokens_of_odd_texts(spark):
+    # Made-up texts: the name of a special token as ordinary text, and a very long run of spaces.
+    texts = ["a <|endoftext|> b", " " * 2_000_000 + "a"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in tokenized_pieces(docs, 3_000_000).collect()}
+    ids = [64, 1279, 91, 437, 1659, 5239, 91, 29, 275, 2]
+    assert (got[0]["length"], got[0]["ids_crc32"]) == (10, zlib.crc32(np.array(ids, "<u4").tobytes()))
+    assert got[1]["length"] == 2_000_001
+
+
 def test_bin_completion_finds_what_best_fit_misses():
     counts = {6: 1, 5: 2, 4: 1, 3: 2, 2: 2}
     plan = bin_completion(counts, 10)
