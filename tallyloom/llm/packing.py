@@ -67,7 +67,7 @@ def fillings(room: int, counts: dict[int, int], waste: int, limit: int) -> list[
     """Undominated ways to fill ``room`` with the remaining lengths, least waste first.
 
     A filling is dominated if a longer piece could stand in for some of its
-    pieces, or if another piece still fits; trying long pieces first and
+    pieces, or if a piece that is still left fits too; trying long pieces first and
     stopping at the first exact fill with the fewest pieces leaves those out.
     Fillings that waste more than ``waste`` are cut off; at most ``limit`` are
     looked at for each number of pieces.
@@ -84,9 +84,9 @@ def fillings(room: int, counts: dict[int, int], waste: int, limit: int) -> list[
         if pieces == 1:
             for n in _fitting(lengths, at, rest):
                 if chosen.count(n) < counts[n]:
-                    left = rest - n
-                    if left <= waste and (left < shortest or not left):
-                        found.setdefault(left, (*chosen, n))
+                    left, filling = rest - n, (*chosen, n)
+                    if left <= waste and not any(filling.count(m) < counts[m] for m in _fitting(lengths, 0, left)):
+                        found.setdefault(left, filling)
                     return not left
             return False
         for i in range(at, len(lengths)):
@@ -135,7 +135,7 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...
 
 
 def bin_completion(
-    counts: dict[int, int], capacity: int, branches: int = 3, nodes: int = 1_500, limit: int = 200
+    counts: dict[int, int], capacity: int, branches: int = 3, nodes: int = 20_000, limit: int = 2_000
 ) -> list[tuple[tuple[int, ...], int]]:
     """Pack pieces, given by their number per length, into few sequences.
 

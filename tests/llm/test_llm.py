@@ -133,6 +133,13 @@ def test_bin_completion_finds_what_best_fit_misses():
     assert Counter(n for pieces, times in plan for n in pieces * times) == Counter(counts)
 
 
+def test_bin_completion_ends_with_part_filled_sequences():
+    counts = {23: 7, 34: 4, 40: 6}
+    plan = bin_completion(counts, 100)
+    assert sum(times for _, times in plan) == 6
+    assert Counter(n for pieces, times in plan for n in pieces * times) == Counter(counts)
+
+
 def test_chat_round_trip():
     rng, marks = random.Random(1), [*chat.DEFAULT.marks(), "\\", "<", "[", "/s>", "a", "\n"]
     for _ in range(2000):
