@@ -32,7 +32,7 @@ SKIPPED = set(
     "svg canvas audio video dialog menu".split()
 )
 SKIPPED_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
-#: Words of class names and ids that mark such elements.
+#: Words of class names and ids that mark such elements, unless they hold most of the page's text.
 SKIPPED_NAMES = set(
     "ad ads adv advert advertisement adverts advertising sponsor sponsored promo promotion banner cookie cookies "
     "consent gdpr notice notices newsletter subscribe signup popup modal overlay sidebar menu nav navbar navigation "
@@ -41,27 +41,45 @@ SKIPPED_NAMES = set(
 )
 #: Tags whose start ends an open element of the same list, as their end tags may be left out.
 SIBLINGS = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"thead", "tbody", "tfoot"}]
+REPLIES = set("comment comments disqus respond replies".split())
+#: Words beside those that tell of another element, as in "has-sidebar" or "no-comments".
+STATES = set("has no with without open closed enabled disabled".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def _is_skipped(tag: str, attrs: dict[str, str | None]) -> bool:
     if tag in SKIPPED:
         return True
-    if tag in CONTENT | {"html", "body"} and not re.search("comment", attrs.get("class") or "", re.I):
+    if tag in {"html", "body"}:
         return False
-    if (attrs.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in attrs:
+    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split()
+    words = [{part.lower() for part in _NAME_PARTS.findall(name)} for name in names]
+    if any(own & REPLIES and not own & STATES for own in words):
         return True
-    if attrs.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", attrs.get("style") or "", re.I):
+    if tag in CONTENT:
+        return False
+    if (attrs.get("role") or "").lower() in SKIPPED_ROLES or "hidden" in attrs:
         return True
+    return attrs.get("aria-hidden") == "true" or bool(re.search(r"display\s*:\s*none", attrs.get("style") or "", re.I))
+
+
+def _is_marked(tag: str, attrs: dict[str, str | None]) -> bool:
+    if tag in CONTENT | {"html", "body"}:
+        return False
     names = _NAME_PARTS.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
     return any(name.lower() in SKIPPED_NAMES for name in names)
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skipped", "header", "dense")
+    __slots__ = ("tag", "parent", "skipped", "header", "dense", "marked", "text", "article", "own")
 
-    def __init__(self, tag: str, parent: _Element | None, skipped: bool, header: bool):
+    def __init__(self, tag: str, parent: _Element | None, skipped: bool, header: bool, marked: bool = False):
         self.tag, self.parent, self.skipped, self.header, self.dense = tag, parent, skipped, header, 0.0
+        #: Innermost element, from this one outwards, whose name marks it as something else.
+        self.marked = self if marked else parent and parent.marked
+        #: Characters outside links: all, those in articles within, and of the text not in another
+        #: marked element within, all and those in any article.
+        self.text, self.article, self.own = 0, 0, (0, 0)
 
 
 class _Blocks(HTMLParser):
@@ -115,7 +133,7 @@ class _Blocks(HTMLParser):
         header = self.top.header or tag == "header"
         outside = tag == "header" and not self.inside_content()
         skipped = self.top.skipped or outside or _is_skipped(tag, found)
-        self.top = _Element(tag, self.top, skipped, header)
+        self.top = _Element(tag, self.top, skipped, header, _is_marked(tag, found))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -155,6 +173,46 @@ def _smoothed(values: list[float], sigma: float) -> list[float]:
     return out
 
 
+def _without_marked(blocks: list) -> list:
+    """The blocks outside elements that a name marks as something else.
+
+    A name may also tell of a part or state of the page ("has-sidebar"), so an
+    element is kept if it holds most of the text in articles or, without an
+    article in it, nine tenths of all text.
+    """
+    free, marked = (0, 0), {}
+    for text, _, linked, element in blocks:
+        size, inside, outer = len(text) - linked, False, element.marked
+        while element:
+            element.text += size
+            element.article += size * inside
+            if element.marked is element:
+                marked[element] = True
+            inside = inside or element.tag in CONTENT
+            element = element.parent
+        own = outer.own if outer else free
+        own = (own[0] + size, own[1] + size * inside)
+        if outer:
+            outer.own = own
+        else:
+            free = own
+    kept = {None}
+    # An element comes before those in it: it has at least their text, and on a tie it is less deep.
+    for element in sorted(marked, key=lambda e: (-e.text, _depth(e))):
+        most = element.article >= free[1] if element.article else element.text >= 9 * free[0]
+        if element.parent.marked in kept and element.text and most:
+            kept.add(element)
+            free = (free[0] + element.own[0], free[1] + element.own[1])
+    return [block for block in blocks if block[3].marked in kept]
+
+
+def _depth(element: _Element | None) -> int:
+    depth = 0
+    while element:
+        element, depth = element.parent, depth + 1
+    return depth
+
+
 def main_text(html: str | None, sigma: float = 1.0, share: float = 0.9) -> str:
     """The article of one page, a line per block; empty if there is none.
 
@@ -167,6 +225,7 @@ def main_text(html: str | None, sigma: float = 1.0, share: float = 0.9) -> str:
     page.feed(html)
     page.close()
     own = [b for b in page.blocks if not b[3].skipped and (not b[3].header or _under_heading(b[3]))]
+    own = _without_marked(own)
     if not own:
         return ""
     ratios = _smoothed([(len(text) - linked) / max(1, tags) for text, tags, linked, _ in own], sigma)

@@ -167,6 +167,21 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<nav>x</nav>", "plain")] == ["", "", "", "plain"]
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "with-menu", "no-comments", "site-header-fixed"])
+def test_main_text_in_wrappers_named_after_other_parts(name):
+    story = "<h1>Title</h1><p>A long paragraph of text and more of it here.</p>"
+    side = "<div class=sidebar><p>Some other words.</p></div><div class=related><article>Another story.</article></div>"
+    for inner in (f"<article>{story}</article>", f"<div>{story}</div>"):
+        page = f"<body><div class='{name}'>{inner}{side if 'article' in inner else ''}</div><footer>c</footer></body>"
+        assert main_text(page) == "Title\nA long paragraph of text and more of it here."
+
+
+def test_main_text_leaves_out_related_stories_in_an_article():
+    story = "<div class='body with-ads'><p>A long paragraph of text and more of it here.</p></div>"
+    page = f"<body><article>{story}<div class=related><article>Another story.</article></div></article></body>"
+    assert main_text(page) == "A long paragraph of text and more of it here."
+
+
 def test_top_matches(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in rng.integers(-2, 3, 8) / 4]) for i in range(300)]
