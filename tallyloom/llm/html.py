@@ -26,6 +26,8 @@ INLINE = set(
 )
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTENT = {"article", "main"}
+#: Elements of running text.
+PROSE = HEADINGS | set("p pre blockquote li dt dd td th caption figcaption section".split())
 #: Elements that never hold a page's own text.
 SKIPPED = set(
     "head title script style noscript template nav footer aside form button select option textarea iframe object "
@@ -279,7 +281,35 @@ def _content_element(blocks: list, root: _Element, enough: float) -> _Element:
     outer = best
     while outer and outer.tag not in CONTENT:
         outer = outer.parent
-    return outer or best
+    return outer or _widened(best, blocks)
+
+
+def _widened(content: _Element, blocks: list) -> _Element:
+    """The outermost element around ``content`` that adds mostly headings, paragraphs and the like to it."""
+    around, element = {}, content
+    while element:
+        around[element] = [0, 0]
+        element = element.parent
+    for text, _, linked, element in blocks:
+        if linked < 0.8 * len(text):
+            prose = _in_prose(element)
+            while element not in around:
+                element = element.parent
+            around[element][0] += len(text)
+            around[element][1] += len(text) * prose
+    best, *outer = around
+    for element in outer:
+        added, prose = around[element]
+        if 2 * prose < added:
+            break
+        best = element
+    return best
+
+
+def _in_prose(element: _Element) -> bool:
+    while element.tag in INLINE:
+        element = element.parent
+    return element.tag in PROSE
 
 
 def extract_main_text(html: Column) -> Column:

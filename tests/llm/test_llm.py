@@ -182,6 +182,13 @@ def test_main_text_leaves_out_related_stories_in_an_article():
     assert main_text(page) == "A long paragraph of text and more of it here."
 
 
+@pytest.mark.parametrize("tag", ["pre", "blockquote", "section", "ul><li", "table><tr><td"])
+def test_main_text_around_one_long_element(tag):
+    long = "many words " * 500
+    page = f"<body><div><h1>Title</h1><p>Intro</p><{tag}>{long}</{tag.split('>')[0]}><p>End</p></div></body>"
+    assert main_text(page) == f"Title\nIntro\n{long.strip()}\nEnd"
+
+
 def test_top_matches(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in rng.integers(-2, 3, 8) / 4]) for i in range(300)]
