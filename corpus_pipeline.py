@@ -31,8 +31,11 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language (null or no letters), in the scan that reads them."""
-    detect = language_detector(docs)
+    """Drop documents without a language (null or no letters), in the scan that reads them.
+
+    Without examples to learn from, all texts with letters stay.
+    """
+    detect = language_detector(docs, unlearned="unknown")
     return docs.where(detect(F.col("text"))["lang_pred"] != UNDETERMINED)
 
 

@@ -138,12 +138,12 @@ def training_sample(docs: DataFrame, rows: int) -> DataFrame:
 
 
 def language_detector(
-    docs: DataFrame, sample: int = 3000, parts: int = 3, held_out: int = 1
+    docs: DataFrame, sample: int = 3000, parts: int = 3, held_out: int = 1, unlearned: str = UNDETERMINED
 ) -> Callable[[Column], Column]:
     """Learn languages from examples among the documents; see ``detect_languages``.
 
     Returns a function from a text column to a column of ``lang_pred, score``, for use
-    on any table.
+    on any table.  If no example has letters, texts with letters are ``unlearned``.
     """
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -166,9 +166,11 @@ def language_detector(
             for start in range(0, len(texts), 512):
                 vectors = [features(text) for text in texts.iloc[start : start + 512]]
                 known = [i for i, vector in enumerate(vectors) if vector is not None]
+                at = np.array(known, int) + start
                 if known and model:
-                    at = np.array(known) + start
                     languages[at], scores[at] = model.predict(np.stack([vectors[i] for i in known]))
+                else:
+                    languages[at] = unlearned
             yield pd.DataFrame({"lang_pred": languages, "score": scores})
 
     return predict

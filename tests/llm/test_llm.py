@@ -231,6 +231,12 @@ def test_pipeline_keeps_one_document_per_text(spark, tmp_path):
     assert plan and {r["doc_id"] for r in plan} <= {*range(60), None}
 
 
+def test_pipeline_keeps_texts_without_known_languages(spark, tmp_path):
+    rows = [(1, "some text", None), (2, "more text", None), (3, None, None), (4, "12 34", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.identify_language(spark, docs, str(tmp_path)).collect()} == {1, 2}
+
+
 def test_language_model_counts(docs, rows):
     got = {r["doc_id"]: r for r in score_texts(docs).collect()}
     counts = Counter(w for i, text, *_ in rows if not got[i]["held_out"] for w in [*words(text), b"\n"])
