@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter output q "
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd mark meter output q "
     "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -30,11 +31,11 @@ CONTENT = {"article", "main"}
 PROSE = HEADINGS | set("p pre blockquote li dt dd td th caption figcaption section".split())
 #: Elements that never hold a page's own text.
 SKIPPED = set(
-    "head title script style noscript template nav footer aside form button select option textarea iframe object "
-    "svg canvas audio video dialog menu".split()
+    "head title script style noscript template nav footer aside button select option textarea label legend iframe "
+    "object svg canvas audio video dialog menu".split()
 )
 SKIPPED_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
-#: Words of class names and ids that mark such elements, unless they hold most of the page's text.
+#: Words of class names and ids that mark such elements, as a form is, unless they hold most of the page's text.
 SKIPPED_NAMES = set(
     "ad ads adv advert advertisement adverts advertising sponsor sponsored promo promotion banner cookie cookies "
     "consent gdpr notice notices newsletter subscribe signup popup modal overlay sidebar menu nav navbar navigation "
@@ -69,19 +70,32 @@ def _is_marked(tag: str, attrs: dict[str, str | None]) -> bool:
     if tag in CONTENT | {"html", "body"}:
         return False
     names = _NAME_PARTS.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
-    return any(name.lower() in SKIPPED_NAMES for name in names)
+    return tag == "form" or any(name.lower() in SKIPPED_NAMES for name in names)
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skipped", "header", "dense", "marked", "text", "article", "own")
-
-    def __init__(self, tag: str, parent: _Element | None, skipped: bool, header: bool, marked: bool = False):
-        self.tag, self.parent, self.skipped, self.header, self.dense = tag, parent, skipped, header, 0.0
-        #: Innermost element, from this one outwards, whose name marks it as something else.
+    __slots__ = (
+        "tag", "parent", "depth", "skipped", "header", "content", "heading", "prose", "marked",
+        "text", "article", "own", "dense",
+    )
+
+    def __init__(self, tag: str, parent: _Element | None, skipped: bool = False, marked: bool = False):
+        self.tag, self.parent = tag, parent
+        self.depth = parent.depth + 1 if parent else 0
+        #: What this element or one around it is.
+        self.skipped = skipped or bool(parent and parent.skipped)
+        self.header = tag == "header" or bool(parent and parent.header)
+        self.content = tag in CONTENT or bool(parent and parent.content)
+        self.heading = tag in HEADINGS or bool(parent and parent.heading)
+        #: Whether the innermost block-level element is one of running text.
+        self.prose = parent.prose if parent and tag in INLINE else tag in PROSE
+        #: Innermost element, from this one outwards, that is marked as something else.
         self.marked = self if marked else parent and parent.marked
         #: Characters outside links: all, those in articles within, and of the text not in another
         #: marked element within, all and those in any article.
         self.text, self.article, self.own = 0, 0, (0, 0)
+        #: Characters in dense regions.
+        self.dense = 0.0
 
 
 class _Blocks(HTMLParser):
@@ -89,7 +103,10 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = self.top = _Element("", None, False, False)
+        self.top = _Element("", None)
+        #: All elements, each after the one around it, and how many of each tag are open.
+        self.elements = [self.top]
+        self.open: Counter[str] = Counter()
         self.blocks: list[tuple[str, int, int, _Element]] = []
         self.pieces: list[str] = []
         self.tags = self.linked = self.links = 0
@@ -108,13 +125,16 @@ class _Blocks(HTMLParser):
 
     def pop(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``within`` lies in between."""
+        if not any(self.open[tag] for tag in tags):
+            return
         element = self.top
-        while element.parent and element.tag not in tags:
+        while element.tag not in tags:
             if element.tag in within:
                 return
             element = element.parent
-        if element.parent:
-            self.top = element.parent
+        while self.top is not element.parent:
+            self.open[self.top.tag] -= 1
+            self.top = self.top.parent
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
@@ -132,10 +152,10 @@ class _Blocks(HTMLParser):
             if tag in VOID:
                 return
         found = dict(attrs)
-        header = self.top.header or tag == "header"
-        outside = tag == "header" and not self.inside_content()
-        skipped = self.top.skipped or outside or _is_skipped(tag, found)
-        self.top = _Element(tag, self.top, skipped, header, _is_marked(tag, found))
+        outside = tag == "header" and not self.top.content
+        self.top = _Element(tag, self.top, outside or _is_skipped(tag, found), _is_marked(tag, found))
+        self.elements.append(self.top)
+        self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -146,7 +166,7 @@ class _Blocks(HTMLParser):
             self.links = max(0, self.links - 1)
         elif tag in INLINE:
             if self.top.tag == tag:
-                self.top = self.top.parent
+                self.pop({tag}, set())
         else:
             self.end_block()
             self.pop({tag}, set() if tag in CONTENT | {"body", "html"} else CONTENT | {"body"})
@@ -156,14 +176,6 @@ class _Blocks(HTMLParser):
         if self.links:
             self.linked += len(data)
 
-    def inside_content(self) -> bool:
-        element = self.top
-        while element:
-            if element.tag in CONTENT:
-                return True
-            element = element.parent
-        return False
-
 
 def _smoothed(values: list[float], sigma: float) -> list[float]:
     reach = math.ceil(3 * sigma)
@@ -175,32 +187,32 @@ def _smoothed(values: list[float], sigma: float) -> list[float]:
     return out
 
 
-def _without_marked(blocks: list) -> list:
-    """The blocks outside elements that a name marks as something else.
+def _without_marked(blocks: list, elements: list[_Element]) -> list:
+    """The blocks outside elements that are marked as something else.
 
-    A name may also tell of a part or state of the page ("has-sidebar"), so an
-    element is kept if it holds most of the text in articles or, without an
-    article in it, nine tenths of all text.
+    A name may also tell of a part or state of the page ("has-sidebar"), and a
+    form may wrap the whole page, so an element is kept if it holds most of the
+    text in articles or, without an article in it, nine tenths of all text.
     """
     free, marked = (0, 0), {}
     for text, _, linked, element in blocks:
-        size, inside, outer = len(text) - linked, False, element.marked
-        while element:
-            element.text += size
-            element.article += size * inside
-            if element.marked is element:
-                marked[element] = True
-            inside = inside or element.tag in CONTENT
-            element = element.parent
+        size, outer = len(text) - linked, element.marked
+        element.text += size
         own = outer.own if outer else free
-        own = (own[0] + size, own[1] + size * inside)
+        own = (own[0] + size, own[1] + size * element.content)
         if outer:
             outer.own = own
         else:
             free = own
+        while outer and outer not in marked:
+            marked[outer] = True
+            outer = outer.parent.marked
+    for element in reversed(elements[1:]):
+        element.parent.text += element.text
+        element.parent.article += element.text if element.tag in CONTENT else element.article
     kept = {None}
     # An element comes before those in it: it has at least their text, and on a tie it is less deep.
-    for element in sorted(marked, key=lambda e: (-e.text, _depth(e))):
+    for element in sorted(marked, key=lambda e: (-e.text, e.depth)):
         most = element.article >= free[1] if element.article else element.text >= 9 * free[0]
         if element.parent.marked in kept and element.text and most:
             kept.add(element)
@@ -208,13 +220,6 @@ def _without_marked(blocks: list) -> list:
     return [block for block in blocks if block[3].marked in kept]
 
 
-def _depth(element: _Element | None) -> int:
-    depth = 0
-    while element:
-        element, depth = element.parent, depth + 1
-    return depth
-
-
 def main_text(html: str | None, sigma: float = 1.0, share: float = 0.9) -> str:
     """The article of one page, a line per block; empty if there is none.
 
@@ -226,77 +231,57 @@ def main_text(html: str | None, sigma: float = 1.0, share: float = 0.9) -> str:
     page = _Blocks()
     page.feed(html)
     page.close()
-    own = [b for b in page.blocks if not b[3].skipped and (not b[3].header or _under_heading(b[3]))]
-    own = _without_marked(own)
+    own = [b for b in page.blocks if not b[3].skipped and (not b[3].header or b[3].heading)]
+    own = _without_marked(own, page.elements)
     if not own:
         return ""
     ratios = _smoothed([(len(text) - linked) / max(1, tags) for text, tags, linked, _ in own], sigma)
     mean = sum(ratios) / len(ratios)
     threshold = min(math.sqrt(sum((r - mean) ** 2 for r in ratios) / len(ratios)), max(ratios))
-    total = 0.0
     for (text, _, linked, element), ratio in zip(own, ratios):
         if ratio >= threshold:
-            weight = len(text) - linked + 1e-9
-            total += weight
-            while element:
-                element.dense += weight
-                element = element.parent
-    content = _content_element(own, page.root, share * total)
+            element.dense += len(text) - linked + 1e-9
+    for element in reversed(page.elements[1:]):
+        element.parent.dense += element.dense
+    content = _content_element(own, page.elements, share)
+    within = {content}
+    for element in page.elements:
+        if element.parent in within:
+            within.add(element)
     named = content.tag in CONTENT
     kept = [
         text
         for (text, _, linked, element), ratio in zip(own, ratios)
-        if _is_within(element, content) and (named or ratio >= threshold or linked < 0.8 * len(text))
+        if element in within and (named or ratio >= threshold or linked < 0.8 * len(text))
     ]
     return "\n".join(kept)
 
 
-def _under_heading(element: _Element | None) -> bool:
-    while element:
-        if element.tag in HEADINGS:
-            return True
-        element = element.parent
-    return False
-
-
-def _is_within(element: _Element | None, content: _Element) -> bool:
-    while element and element is not content:
-        element = element.parent
-    return element is content
-
-
-def _content_element(blocks: list, root: _Element, enough: float) -> _Element:
+def _content_element(blocks: list, elements: list[_Element], share: float) -> _Element:
     """The innermost element with enough dense text, or the article or main element around it."""
-    best, depth = root, 0
-    for *_, element in blocks:
-        path = []
-        while element:
-            path.append(element)
-            element = element.parent
-        for at, candidate in enumerate(reversed(path)):
-            if candidate.dense < enough:
-                break
-            if at > depth and candidate.tag not in HEADINGS | {"p"} | INLINE:
-                best, depth = candidate, at
+    root, *inner = elements
+    wide = (e for e in inner if e.dense >= share * root.dense and e.tag not in HEADINGS | {"p"} | INLINE)
+    best = max(wide, key=lambda e: e.depth, default=root)
     outer = best
     while outer and outer.tag not in CONTENT:
         outer = outer.parent
-    return outer or _widened(best, blocks)
+    return outer or _widened(best, blocks, elements)
 
 
-def _widened(content: _Element, blocks: list) -> _Element:
+def _widened(content: _Element, blocks: list, elements: list[_Element]) -> _Element:
     """The outermost element around ``content`` that adds mostly headings, paragraphs and the like to it."""
     around, element = {}, content
     while element:
         around[element] = [0, 0]
         element = element.parent
+    nearest: dict[_Element, _Element] = {}
+    for element in elements:
+        nearest[element] = element if element in around else nearest[element.parent]
     for text, _, linked, element in blocks:
         if linked < 0.8 * len(text):
-            prose = _in_prose(element)
-            while element not in around:
-                element = element.parent
-            around[element][0] += len(text)
-            around[element][1] += len(text) * prose
+            sums = around[nearest[element]]
+            sums[0] += len(text)
+            sums[1] += len(text) * element.prose
     best, *outer = around
     for element in outer:
         added, prose = around[element]
@@ -306,12 +291,6 @@ def _widened(content: _Element, blocks: list) -> _Element:
     return best
 
 
-def _in_prose(element: _Element) -> bool:
-    while element.tag in INLINE:
-        element = element.parent
-    return element.tag in PROSE
-
-
 def extract_main_text(html: Column) -> Column:
     """Main text of an HTML column; null and pages without text give an empty string."""
 

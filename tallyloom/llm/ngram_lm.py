@@ -28,6 +28,8 @@ SMOOTHING = 200.0
 COMMON_WORDS = 1 << 20
 WORDS_AT_ONCE = 500_000
 GRAMS_PER_SEGMENT = 2_000_000
+#: Largest filter, in bytes, that is sent to every worker.
+FILTER_BYTES = 8 << 30
 #: No word contains white space, so this marks the end (and start) of a text.
 END = b"\n"
 _STEP = 0x9E3779B97F4A7C15
@@ -134,8 +136,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def build_filter(texts: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray]:
-    """Count all words and pairs of the texts and put them into a filter.
+def build_filter(texts: DataFrame, tokens: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Count all words and pairs of the texts and put them into a filter of at most ``most`` bytes.
 
     Grams are dealt to segments by their leading bits; each segment is counted
     and built in a task of its own, so only finished segments reach the driver.
@@ -167,13 +169,17 @@ def build_filter(texts: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray]
         return pd.DataFrame({"segment": [segment], "data": [filter_segment(keys, counts)]})
 
     built = texts.select("text").mapInPandas(split, "segment int, grams binary, counts binary")
+    built = settle(built.groupBy("segment").applyInPandas(build, "segment int, data binary"))
+    size = built.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    if size > most:
+        raise ValueError(f"the filter takes {size} bytes, more than the {most} that may be sent to each worker")
     segments = [bytes(1)] * (1 << bits)
-    for row in built.groupBy("segment").applyInPandas(build, "segment int, data binary").toLocalIterator():
+    for row in built.toLocalIterator():
         segments[row["segment"]] = bytes(row["data"])
     return np.frombuffer(b"".join(segments), np.uint8), np.array([8 * len(s) for s in segments], dtype=np.uint64)
 
 
-def score_texts(docs: DataFrame, parts: int = 10, held_out: int = 0) -> DataFrame:
+def score_texts(docs: DataFrame, parts: int = 10, held_out: int = 0, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     """Score every whole text with a model of the documents outside the held-out part.
 
     Held out are ids whose crc32 leaves ``held_out`` when divided by ``parts``.  Tokens
@@ -185,10 +191,12 @@ def score_texts(docs: DataFrame, parts: int = 10, held_out: int = 0) -> DataFram
     The base score is a plain unigram model with exact counts (0.1 added to
     each, unknown words together counting as one).  Workers have the counts of
     the most common words at hand, a table of bounded size; all other words are
-    joined with the full list of counts.
+    joined with the full list of counts.  The filter grows with the number of
+    different word pairs; one above ``filter_bytes`` is an error, raised before it is
+    sent anywhere.
 
     Returns ``doc_id, held_out, n_tokens, n_known`` (tokens seen in training),
-    ``train_tokens, base_score, score`` (log10 probabilities), one row per input row.
+    ``train_tokens, base_score, score`` (log10 probabilities), one row per input row, repeated ones too.
     """
     part = id_remainder(F.col("doc_id"), parts)
     train = docs.where(part != held_out)
@@ -204,7 +212,7 @@ def score_texts(docs: DataFrame, parts: int = 10, held_out: int = 0) -> DataFram
     once = int(levels["n"][levels["level"] == 1].sum())
     unknown = (once + 1) / (tokens + 1)
     shared = docs.sparkSession.sparkContext.broadcast(
-        (*build_filter(train, tokens), common["word"].to_numpy(), common["n"].to_numpy())
+        (*build_filter(train, tokens, filter_bytes), common["word"].to_numpy(), common["n"].to_numpy())
     )
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -230,40 +238,45 @@ def score_texts(docs: DataFrame, parts: int = 10, held_out: int = 0) -> DataFram
                 is_common = common_words[at] == hashes.view(np.int64) if len(common_words) else np.zeros(len(hashes), bool)
                 exact = np.zeros(len(hashes))
                 exact[is_common] = np.log10(common_counts[at[is_common]] + 0.1)
-                rows = batch["row"].to_numpy()[done : done + len(lengths)]
+                ids, marks = (batch[name].to_numpy()[done : done + len(lengths)] for name in ("id", "mark"))
                 done += len(lengths)
                 yield pd.DataFrame(
                     {
-                        "row": rows, "word": rows, "times": 0, "n_tokens": lengths,
+                        "id": ids, "mark": marks, "rows": 1, "word": marks, "times": 0, "n_tokens": lengths,
                         "n_known": total(is_common[codes]).astype(np.int64),
                         "base_score": total(exact[codes]), "score": total(chance),
                     }
                 )
                 rest = ~is_common[codes]
                 which, times = np.unique(text[rest] * len(hashes) + codes[rest], return_counts=True)
+                at = which // len(hashes)
                 yield pd.DataFrame(
                     {
-                        "row": rows[which // len(hashes)], "word": hashes.view(np.int64)[which % len(hashes)],
+                        "id": ids[at], "mark": marks[at], "rows": 0, "word": hashes.view(np.int64)[which % len(hashes)],
                         "times": times, "n_tokens": 0, "n_known": 0, "base_score": 0.0, "score": 0.0,
                     }
                 )
 
-    # Each text gives one row with its totals (whose word does not count) and one per rarer word.
-    numbered = docs.select("doc_id", (part == held_out).alias("held_out"), "text").withColumn(
-        "row", F.monotonically_increasing_id()
-    )
-    scored = numbered.select("row", "text").mapInPandas(
-        score, "row long, word long, times long, n_tokens long, n_known long, base_score double, score double"
+    # A text is known by its id and a hash, which come out the same whenever a task runs again.
+    # It gives one row with its totals (whose word does not count) and one per rarer word.
+    marked = docs.select(F.col("doc_id").cast("string").alias("id"), F.xxhash64("text").alias("mark"), "text")
+    scored = marked.mapInPandas(
+        score,
+        "id string, mark long, rows long, word long, times long, n_tokens long, n_known long, base_score double, score double",
     )
     rare = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1)
-    totals = scored.join(vocabulary, "word", "left").groupBy("row").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base_score") + rare).alias("base_score"),
-        F.sum("score").alias("score"),
+    known = F.col("n_known") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)
+    totals = scored.join(vocabulary, "word", "left").groupBy("id", "mark").agg(
+        F.sum("rows").alias("rows"), F.sum("n_tokens").alias("n_tokens"), F.sum(known).alias("n_known"),
+        F.sum(F.col("base_score") + rare).alias("base_score"), F.sum("score").alias("score"),
     )
     weight = float(np.log10(tokens + 0.1 * (different + 1)))
-    return numbered.drop("text").join(totals, "row").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") - F.col("n_tokens") * weight).alias("base_score"), "score",
-    )
+    one = {name: F.col(name) / F.col("rows") for name in ("n_tokens", "n_known", "base_score", "score")}
+    doc_id = F.col("id").cast(docs.schema["doc_id"].dataType)
+    return totals.select(
+        doc_id.alias("doc_id"), (id_remainder(doc_id, parts) == held_out).alias("held_out"),
+        one["n_tokens"].cast("long").alias("n_tokens"), one["n_known"].cast("long").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (one["base_score"] - one["n_tokens"] * weight).alias("base_score"), one["score"].alias("score"),
+        F.explode(F.sequence(F.lit(1), "rows")).alias("copy"),
+    ).drop("copy")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -15,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tallyloom.llm.text import settle, with_rank
 
-@lru_cache(maxsize=1)
+
 def load_tokenizer(path: str) -> Tokenizer:
     """The tokenizer of a .json file; the names of its special tokens in a text are ordinary text."""
     tokenizer = Tokenizer.from_file(path)
@@ -63,14 +62,15 @@ def tokenized_pieces(
     return columns.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def fillings(room: int, counts: dict[int, int], waste: int, limit: int) -> list[tuple[int, ...]]:
+def fillings(room: int, counts: dict[int, int], waste: int, limit: int, enough: int = 6) -> list[tuple[int, ...]]:
     """Undominated ways to fill ``room`` with the remaining lengths, least waste first.
 
     A filling is dominated if a longer piece could stand in for some of its
     pieces, or if a piece that is still left fits too; trying long pieces first and
     stopping at the first exact fill with the fewest pieces leaves those out.
-    Fillings that waste more than ``waste`` are cut off; at most ``limit`` are
-    looked at for each number of pieces.
+    Fillings that waste more than ``waste`` are cut off; of those that waste equally
+    much, the first is returned.  At most ``limit`` are looked at for each number of
+    pieces, and more than ``enough`` pieces are tried only if fewer fill nothing.
     """
     lengths = sorted((n for n, left in counts.items() if left and n <= room), reverse=True)
     if not lengths:
@@ -101,7 +101,7 @@ def fillings(room: int, counts: dict[int, int], waste: int, limit: int) -> list[
 
     for pieces in range(1, room // shortest + 1):
         looked = 0
-        if extend(room, (), pieces, 0) or (pieces > 6 and found):
+        if extend(room, (), pieces, 0) or (pieces > enough and found):
             break
     return [found[left] for left in sorted(found)]
 
@@ -143,8 +143,11 @@ def bin_completion(
     around it, least waste first, and use each as often as the counts allow.
     The plan in hand (best-fit decreasing to begin with) bounds the waste a
     branch may still make; the search ends when the plan meets the lower bound
-    (all tokens over the capacity) or after ``nodes`` fillings.  The work
-    depends on the number of different lengths, not of pieces.
+    (all tokens over the capacity) or after ``nodes`` fillings.  At each node the
+    ``branches`` least wasteful of the ``fillings`` are followed.  These limits, and
+    ``limit``, bound the time spent on a better plan; every plan packs all pieces.
+    Raise them to search on.  The work depends on the number of different
+    lengths, not of pieces.
     """
     counts = {int(n): int(c) for n, c in counts.items() if c}
     tokens = sum(n * c for n, c in counts.items())
@@ -180,19 +183,19 @@ def bin_completion(
     return best
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, **search: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id, piece, length``.
 
     Only the number of pieces per length, at most ``capacity`` figures, goes to
     the driver, which plans how often each combination of lengths is used.  The
     pieces of a length are numbered across the cluster, and the plan says for
     each range of numbers which sequences they fill.  Every sequence is filled
-    from offset 0 without gaps.
+    from offset 0 without gaps.  ``search`` goes to ``bin_completion``.
     """
     spark = pieces.sparkSession
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots, taken, sequences = [], dict.fromkeys(counts, 0), 0
-    for lengths, times in bin_completion(counts, capacity):
+    for lengths, times in bin_completion(counts, capacity, **search):
         offset = 0
         for n in lengths:
             slots.append((n, taken[n], taken[n] + times, sequences - taken[n], offset))

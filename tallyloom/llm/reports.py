@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.chat import DEFAULT, format_conversations, read_back, unescape
+from tallyloom.llm.clustering import cluster_vectors
 from tallyloom.llm.exact_dedup import exact_duplicates
+from tallyloom.llm.hard_negatives import hard_negatives
 from tallyloom.llm.html import extract_main_text
 from tallyloom.llm.language import detect_languages
 from tallyloom.llm.mixing import mix_sources
 from tallyloom.llm.ngram_lm import score_texts
 from tallyloom.llm.packing import pack_documents
+from tallyloom.llm.quality import quality_scores
 from tallyloom.llm.simhash import near_duplicates
 from tallyloom.llm.toxicity import toxicity_scores
 from tallyloom.llm.vector_search import top_matches
@@ -97,3 +100,24 @@ def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.7)
     """Toxicity of every document, learned from the labelled ones."""
     scores = toxicity_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest of 8 centroids for every vector, after 10 rounds."""
+    return cluster_vectors(_table(spark, folder, "embeddings"), k=8, rounds=10)
+
+
+def contrastive_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector and each of its 5 closest positives.
+
+    Every seventh vector moves on to the next of the ten labels, so that some
+    labels contradict the vectors as in noisy training data.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, moved)
+
+
+def document_quality(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Quality of every document, learned from the labelled ones."""
+    scores = quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -1,10 +1,13 @@
-"""Toxicity of documents from class-conditional Kneser-Ney models of character sequences.
-
-Two models, of toxic and of ordinary text, predict each character of a word
-from the characters before it.  Both back off to one shared distribution, so an
-expression too rare to judge is about as likely under both, and only sequences
-that one class really favours tell them apart, inflected and derived forms
-included.
+"""Toxicity of documents from class-conditional Kneser-Ney models.
+
+Two models, of toxic and of ordinary text, predict each word of a text from the
+word before it.  A pair of words too rare to judge backs off to the word alone,
+which each model spells character by character, and rare spellings back off to
+one shared distribution.  So an expression that few examples hold is about as
+likely under both, and only what one class really favours tells them apart:
+insults with their inflected forms, and phrases of harmless words alike.  Two
+figures judge a text: the difference of its log-likelihoods under both models,
+divided by its length, and the part of it that chance does not explain.
 """
 
 from __future__ import annotations
@@ -12,18 +15,22 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.examples import labelled_texts
 from tallyloom.llm.text import id_remainder, settle
 
 ORDER = 5
 DISCOUNT = 0.75
-#: Log-likelihood ratio (nats) from which on a word counts as evidence.
-EVIDENCE = 2.5
+#: A word may be likelier under the toxic model by so much (nats) through chance alone.
+CHANCE = 2.5
+#: Pairs of words are judged from so many texts on.
+PAIR_TEXTS = 4
 FOLDS = 5
 WORDS_AT_ONCE = 500_000
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -57,9 +64,16 @@ def _sums(keys: np.ndarray, *weights: np.ndarray) -> list[np.ndarray]:
 
 
 class ClassModels:
-    """Log-likelihood ratios of words, toxic against ordinary."""
+    """Log-likelihood ratios of words, toxic against ordinary.
+
+    Learned from the number of texts of each class that hold a word, or a pair of
+    words with a space between them.
+    """
 
     def __init__(self, toxic: dict[str, int], ordinary: dict[str, int]):
+        self.pairs = self._pairs(toxic, ordinary)
+        self.first, self.second = ({pair.split(" ")[at] for pair in self.pairs} for at in (0, 1))
+        toxic, ordinary = ({word: n for word, n in counts.items() if " " not in word} for counts in (toxic, ordinary))
         seen = []
         for counts in (toxic, ordinary):
             codes, word = _grams(list(counts))
@@ -79,6 +93,23 @@ class ClassModels:
             unseen += sign * np.log(left[first])
         self.seen, self.unseen = ratio, unseen
 
+    @staticmethod
+    def _pairs(toxic: dict[str, int], ordinary: dict[str, int]) -> dict[str, float]:
+        """Ratio of a pair's second word after its first, for pairs in enough texts.
+
+        What is taken off a class's count is spread as in both classes together.
+        """
+        out = {}
+        for pair in {p for counts in (toxic, ordinary) for p, n in counts.items() if " " in p and n >= PAIR_TEXTS}:
+            before = [max(counts.get(pair.split(" ")[0], 0), 1) for counts in (toxic, ordinary)]
+            both = [counts.get(pair, 0) for counts in (toxic, ordinary)]
+            shared = DISCOUNT * sum(both) / sum(before)
+            chance = [(max(n - DISCOUNT, 0) + shared) / total for n, total in zip(both, before)]
+            ratio = float(np.log(chance[0] / chance[1]))
+            if abs(ratio) > CHANCE and min(before) > DISCOUNT * PAIR_TEXTS:
+                out[pair] = ratio
+        return out
+
     def _backoff(self) -> np.ndarray:
         """Shared probability of each sequence without its oldest character, from the number
         of different characters that come before it in either class."""
@@ -108,14 +139,18 @@ class ClassModels:
         return np.bincount(word, value, len(vocabulary))
 
     def evidence(self, texts: pd.Series) -> np.ndarray:
-        """Per text, how far its words' ratios exceed EVIDENCE, summed and divided by its words."""
+        """Per text, toxic minus ordinary log-likelihood and its part beyond chance, divided by the number of words."""
         out, flat, sizes = [], [], []
 
         def flush() -> None:
             codes, vocabulary = pd.factorize(np.array(flat, dtype=object))
-            excess = np.maximum(self.ratios(list(vocabulary)) - EVIDENCE, 0)[codes]
+            ratio = self.ratios(list(vocabulary))[codes]
             text = np.repeat(np.arange(len(sizes)), sizes)
-            out.append(np.bincount(text, excess, len(sizes)) / np.maximum(sizes, 1))
+            first, second = (np.array([word in known for word in vocabulary], bool)[codes] for known in (self.first, self.second))
+            for at in np.flatnonzero(first[:-1] & second[1:] & (text[:-1] == text[1:])) + 1:
+                ratio[at] = self.pairs.get(f"{flat[at - 1]} {flat[at]}", ratio[at])
+            sums = [np.bincount(text, part, len(sizes)) for part in (ratio, np.maximum(ratio - CHANCE, 0))]
+            out.append(np.stack(sums, axis=1) / np.maximum(sizes, 1)[:, None])
             flat.clear()
             sizes.clear()
 
@@ -127,13 +162,14 @@ class ClassModels:
                 flush()
         if sizes:
             flush()
-        return np.concatenate(out) if out else np.zeros(0)
+        return np.concatenate(out) if out else np.zeros((0, 2))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Intercept and slope of a one-variable logistic regression with a light ridge."""
-    design, beta = np.stack([np.ones(len(x)), x], axis=1), np.zeros(2)
-    ridge = np.diag([1e-3, 1e-3])
+def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> list[float]:
+    """Intercept and slopes of a logistic regression with a light ridge."""
+    spread = np.where(x.std(axis=0) > 0, x.std(axis=0), 1.0)
+    design = np.column_stack([np.ones(len(x)), x / spread])
+    beta, ridge = np.zeros(design.shape[1]), 1e-3 * np.eye(design.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
         hessian = design.T @ (design * (p * (1 - p) + 1e-9)[:, None]) + ridge
@@ -141,21 +177,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float,
         beta += change
         if np.abs(change).max() < 1e-8:
             break
-    return float(beta[0]), float(beta[1])
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """Up to ``per_class`` documents of each label, spread by a hash of the id: ``text, toxic, fold``."""
-    known = (
-        labels.where("toxic in (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.max("toxic").cast("int").alias("toxic"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .withColumn("order", F.xxhash64("doc_id"))
-    )
-    drawn = [known.where(F.col("toxic") == label).orderBy("order", "doc_id").limit(per_class) for label in (0, 1)]
-    chosen = drawn[0].union(drawn[1]).select("doc_id", "toxic", F.pmod("order", F.lit(FOLDS)).cast("int").alias("fold"))
-    return settle(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id"))
+    return [float(beta[0]), *(beta[1:] / spread).tolist()]
 
 
 def toxicity_scores(
@@ -165,26 +187,33 @@ def toxicity_scores(
 
     Learns from at most ``per_class`` labelled documents of each class, none of
     them from the held-out part (ids whose crc32 leaves ``held_out`` when
-    divided by ``parts``).  The models count in how many documents a word
-    occurs.  A logistic curve turns a text's evidence per word into a
-    probability; it is fitted to the examples, each judged by models that have
+    divided by ``parts``).  The models count in how many documents a word or pair
+    occurs.  A logistic curve turns a text's evidence into a probability; it is fitted to the examples, each judged by models that have
     not seen it.  Labels and ids are not used for scores.
 
-    Returns ``doc_id, held_out, score``, one row per input row.  Null and empty texts
-    have no evidence; without examples of both classes every score is 0.
+    Returns ``doc_id, held_out, score``, one row per input row, repeated ones too.  Null
+    and empty texts have no evidence; without examples of both classes every score is 0.
     """
     part = id_remainder(F.col("doc_id"), parts)
-    sample = labelled_sample(docs.where(part != held_out), labels, per_class)
+    fold = F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int")
+    drawn = labelled_texts(docs.where(part != held_out), labels, "toxic", per_class)
+    sample = settle(drawn.select("text", F.col("label").alias("toxic"), fold.alias("fold")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for (toxic, fold), texts in batch.groupby(["toxic", "fold"])["text"]:
-                counts = Counter(word for text in texts for word in set(letter_words(text)))
+                counts = Counter()
+                for text in texts:
+                    parts = letter_words(text)
+                    counts.update({*parts, *map(" ".join, pairwise(parts))})
                 yield pd.DataFrame({"toxic": toxic, "fold": fold, "word": list(counts), "n": list(counts.values())})
 
     counts = [[Counter() for _ in range(FOLDS)] for _ in range(2)]
     summed = sample.mapInPandas(count, "toxic int, fold int, word string, n long").groupBy("toxic", "fold", "word")
-    for toxic, fold, word, n in zip(*summed.agg(F.sum("n").alias("n")).toArrow().to_pydict().values()):
+    summed = settle(summed.agg(F.sum("n").alias("n")))
+    common = summed.where("word like '% %'").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= PAIR_TEXTS)
+    kept = summed.where("word not like '% %'").union(summed.join(common.select("word"), "word", "left_semi").select(*summed.columns))
+    for toxic, fold, word, n in zip(*kept.toArrow().to_pydict().values()):
         counts[toxic][fold][word] = n
     # In a fixed order, so that reruns add up the same figures in the same way.
     without = [
@@ -196,18 +225,20 @@ def toxicity_scores(
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for fold, rows in batch.groupby("fold"):
-                yield pd.DataFrame({"toxic": rows["toxic"], "evidence": without[fold].evidence(rows["text"])})
-
-    tried = sample.mapInPandas(judge, "toxic int, evidence double").toPandas().sort_values(["evidence", "toxic"])
-    intercept, slope = fit_logistic(tried["evidence"].to_numpy(), tried["toxic"].to_numpy(float))
-    chance = 1 / (1 + F.exp(-(intercept + slope * F.col("evidence")))) if tried["toxic"].nunique() == 2 else F.lit(0.0)
-
-    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.drop(columns="text").assign(evidence=models.evidence(batch["text"]))
-
-    return (
-        docs.select("doc_id", (part == held_out).alias("held_out"), "text")
-        .mapInPandas(weigh, f"doc_id {dict(docs.dtypes)['doc_id']}, held_out boolean, evidence double")
-        .select("doc_id", "held_out", chance.alias("score"))
-    )
+                likelier, beyond = without[fold].evidence(rows["text"]).T
+                yield pd.DataFrame({"toxic": rows["toxic"], "likelier": likelier, "beyond": beyond})
+
+    tried = sample.mapInPandas(judge, "toxic int, likelier double, beyond double").toPandas()
+    tried = tried.sort_values(["likelier", "beyond", "toxic"])
+    both = tried["toxic"].nunique() == 2
+    weights = fit_logistic(tried[["likelier", "beyond"]].to_numpy(), tried["toxic"].to_numpy(float)) if both else []
+
+    def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            if both:
+                yield pd.Series(1 / (1 + np.exp(-(weights[0] + models.evidence(texts) @ weights[1:]))))
+            else:
+                yield pd.Series(np.zeros(len(texts)))
+
+    score = F.pandas_udf(weigh, "double")
+    return docs.select("doc_id", (part == held_out).alias("held_out"), score("text").alias("score"))

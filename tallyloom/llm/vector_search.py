@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-CANDIDATES_PER_BLOCK = 4096
-QUERIES_PER_BLOCK = 1024
+from tallyloom.llm.text import settle
+from tallyloom.llm.vectors import BLOCK_ROWS, matrix, scaled_vectors, search_blocks
 
 
 class SortedLists:
@@ -53,13 +53,6 @@ class SortedLists:
         return self.ids[found], scores
 
 
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    out = np.zeros((len(vectors), width), np.int64)
-    for row, vector in enumerate(vectors):
-        out[row, : len(vector)] = vector
-    return out
-
-
 def top_matches(
     vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, vec_id: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
@@ -67,51 +60,32 @@ def top_matches(
 
     Components are turned into ``floor(scale * x)``, so scores are whole numbers
     and exact (for components below 2**28).  Rows with a null id, a null vector or a null or
-    non-finite component take no part; shorter vectors count as padded with 0.
-    Ties go to the smaller id; fewer than ``k`` come back only if there are fewer.
+    non-finite component take no part; repeated ids count once, with the smallest
+    vector; shorter vectors count as padded with 0.  Ties go to the smaller id;
+    fewer than ``k`` come back only if there are fewer.
 
-    Queries and candidates are dealt into blocks of bounded size; each pair of
-    blocks is searched with the threshold algorithm in a task of its own, and
-    the blocks' best are merged.  Nothing is broadcast.
+    Candidates are dealt into blocks of bounded size.  A task sorts the lists of
+    its block once and searches them for every query in turn; the blocks' best are
+    merged.  Nothing is broadcast.
 
     Returns ``query_id, rank`` (from 1), ``vec_id, score``.
     """
-    number = F.transform(vector, lambda x: x.cast("double"))
-    sound = F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.where(F.col(vec_id).isNotNull() & F.col(vector).isNotNull() & F.coalesce(sound, F.lit(False))).select(
-        F.col(vec_id).cast("long").alias("vec_id"),
-        F.transform(number, lambda x: F.floor(x * scale)).alias("vector"),
-        F.coalesce(is_query, F.lit(False)).alias("is_query"),
-    )
-    counted = rows.agg(F.count(F.lit(1)).alias("all"), F.count_if("is_query").alias("queries")).first()
-    blocks = -(-counted["all"] // CANDIDATES_PER_BLOCK) or 1
-    groups = -(-counted["queries"] // QUERIES_PER_BLOCK) or 1
-
-    def deal(n: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    candidates = rows.select("vec_id", "vector", deal(blocks).alias("block"), every(groups).alias("queries"))
-    asked = rows.where("is_query").select("vec_id", "vector", deal(groups).alias("queries"), every(blocks).alias("block"))
-
-    def search(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(block) and len(queries):
-            width = max(block["vector"].map(len).max(), queries["vector"].map(len).max())
-            lists = SortedLists(block["vec_id"].to_numpy(np.int64), _matrix(block["vector"], width))
-            for query_id, query in zip(queries["vec_id"], _matrix(queries["vector"], width)):
-                ids, scores = lists.top(query, k, query_id)
-                out += zip([query_id] * len(ids), ids.tolist(), scores.tolist())
-        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"], dtype="int64")
-
+    rows = settle(scaled_vectors(vectors, scale, vec_id, vector, is_query=F.coalesce(is_query, F.lit(False))))
+    about = rows.agg(F.count(F.lit(1)).alias("rows"), F.max(F.size("vector")).alias("width")).first()
+    blocks, width = -(-about["rows"] // BLOCK_ROWS) or 1, about["width"] or 0
+
+    def build(block: pa.Table) -> SortedLists:
+        return SortedLists(block["vec_id"].to_numpy(), matrix(block["vector"].combine_chunks(), width))
+
+    def ask(lists: SortedLists, batch: pa.RecordBatch) -> pa.RecordBatch:
+        out = [np.empty((0, 3), np.int64)]
+        for query_id, query in zip(batch["vec_id"].to_pylist(), matrix(batch["vector"], width)):
+            ids, scores = lists.top(query, k, query_id)
+            out.append(np.column_stack((np.full(len(ids), query_id), ids, scores)))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out).T], ["query_id", "vec_id", "score"])
+
+    candidates, queries = rows.drop("is_query"), rows.where("is_query").drop("is_query")
+    found = search_blocks(candidates, queries, blocks, build, ask, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        candidates.groupBy("block", "queries")
-        .cogroup(asked.groupBy("block", "queries"))
-        .applyInPandas(search, "query_id long, vec_id long, score long")
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyloom.llm import chat, simhash
+from tallyloom.llm.clustering import cluster_vectors
 from tallyloom.llm.exact_dedup import exact_duplicates
+from tallyloom.llm.hard_negatives import hard_negatives
 from tallyloom.llm.html import main_text
 from tallyloom.llm.language import detect_languages, training_sample
 from tallyloom.llm.mixing import mix_sources
 from tallyloom.llm.ngram_lm import score_texts
 from tallyloom.llm.packing import bin_completion, pack_documents, tokenized_pieces
+from tallyloom.llm.quality import quality_scores
 from tallyloom.llm.text import words
 from tallyloom.llm.toxicity import toxicity_scores
 from tallyloom.llm.vector_search import top_matches
@@ -202,6 +205,69 @@ def test_top_matches(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_repeated_queries_find_different_matches(spark):
+    rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [1.0, 0.0]), (2, [0.5, 0.0]), (2, [0.5, 0.0]), (3, [0.0, 0.0])]
+    got = top_matches(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=2)
+    assert sorted(map(tuple, got.collect())) == [(0, 1, 1, 1024 * 1024), (0, 2, 2, 1024 * 512)]
+
+
+def vector_rows(n=400, width=64, step=8):
+    """Vectors with many ties, repeated ones, and rows that take no part; a third have one label."""
+    rng = np.random.default_rng(7)
+    rows = [(i, [float(x) for x in rng.integers(-2, 3, width) / step], int(i % 3 and i % 5)) for i in range(n)]
+    rows += [(n + i, rows[i][1], rows[i][2]) for i in range(20)]
+    odd = [(n + 20, None, 1), (n + 21, [None] * width, 1), (n + 22, [float("nan")] * width, 1), (n + 23, [], 1)]
+    return rows, odd
+
+
+def test_clusters_match_plain_rounds(spark):
+    rows, odd = vector_rows()
+    table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, cluster int").repartition(5)
+    got = {r["vec_id"]: r for r in cluster_vectors(table, k=5, rounds=4).collect()}
+    x, ids = np.array([[math.floor(1024 * v) for v in vector] for _, vector, _ in rows]), [i for i, *_ in rows]
+    centroids = x[np.argsort([hashlib.sha256(f"3:{i}".encode()).hexdigest() for i in ids])[:5]]
+    for last in (False, False, False, False, True):
+        away = ((x[:, None] - centroids) ** 2).sum(axis=2)
+        number = away.argmin(axis=1)
+        if not last:
+            centroids = np.array([x[number == c].sum(axis=0) // (number == c).sum() if (number == c).any() else centroids[c] for c in range(5)])
+    assert {i: (r["cluster"], r["distance"]) for i, r in got.items()} == {i: (c, a[c]) for i, c, a in zip(ids, number, away)}
+    for r in got.values():
+        assert r["cluster_inertia"] == away.min(axis=1)[number == r["cluster"]].sum() and r["inertia"] == away.min(axis=1).sum()
+        assert r["centroid_sha256"] == hashlib.sha256(",".join(map(str, centroids[r["cluster"]])).encode()).hexdigest()
+
+
+def test_hard_negatives_match_brute_force(spark):
+    rows, odd = vector_rows(width=6, step=2)
+    table = [*rows, *odd[:3], (900, rows[0][1], None), rows[0], rows[0]]
+    vectors = spark.createDataFrame(table, "vec_id long, embedding array<double>, label int").repartition(5)
+    got = hard_negatives(vectors, F.col("vec_id") % 10 == 0, F.col("label"), positives=3, k=4)
+    x, want = {i: ([math.floor(256 * v) for v in vector], label) for i, vector, label in rows}, set()
+    for a in range(0, 420, 10):
+        order = sorted((-sum(p * q for p, q in zip(x[a][0], v)), i) for i, (v, _) in x.items() if i != a)
+        for score, positive in [o for o in order if x[o[1]][1] == x[a][1]][:3]:
+            inside = [o for o in order if x[o[1]][1] != x[a][1] and 30 * -score <= 100 * -o[0] <= 90 * -score]
+            want |= {(a, positive, rank, i, -score, -s) for rank, (s, i) in enumerate(inside[:4], 1)}
+    assert want and {tuple(r) for r in got.collect()} == want
+
+
+def test_quality(spark):
+    rng = random.Random(6)
+    # Made-up texts: every third one stutters or shouts, and is labelled as bad.
+    spoil = [lambda words: [w for w in words for _ in range(4)], lambda words: [w.upper() + "!!" for w in words]]
+    texts = [rng.choices(ENGLISH, k=rng.randint(8, 80)) for _ in range(900)]
+    rows = [(i, " ".join(rng.choice(spoil)(t) if i % 3 == 0 else t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, (None, None), (1000, ""), (1, rows[1][1])], "doc_id long, text string")
+    # Labels of the held-out part are wrong here: they must not be learned from.
+    held = {i for i, _ in rows if zlib.crc32(str(i).encode()) % 5 == 0}
+    labels = spark.createDataFrame([(i, int(i % 3 > 0) ^ (i in held)) for i, _ in rows], "doc_id long, quality int")
+    got = quality_scores(docs, labels).collect()
+    assert len(got) == 903 and all(0 <= r["score"] <= 1 for r in got)
+    known = [r for r in got if r["doc_id"] is not None and r["doc_id"] < 900]
+    assert {r["doc_id"] for r in known if r["held_out"]} == held
+    assert sum((r["score"] >= 0.5) == (r["doc_id"] % 3 > 0) for r in known if r["held_out"]) > 0.97 * len(held)
+
+
 def test_languages(docs, rows):
     got = {r["doc_id"]: r for r in detect_languages(docs).collect()}
     for i, text, lang, *_ in rows:
@@ -258,12 +324,59 @@ def test_toxicity(spark):
         assert (r["score"] > 0.7) == (r["doc_id"] % 4 == 0 and r["doc_id"] < 300)
 
 
+def test_language_model_after_a_shuffle(spark, docs, rows):
+    # One row twice, and a numbering by partition that changes whenever rows are read again.
+    mixed = docs.union(docs.where("doc_id = 3")).repartition(7).dropDuplicates(["text", "source"]).repartition(3)
+    texts = {i: text for i, text, *_ in rows}
+    kept = mixed.select("doc_id").collect()
+    got = score_texts(mixed).collect()
+    assert sorted(r["doc_id"] for r in got) == sorted(r["doc_id"] for r in kept)
+    assert all(r["n_tokens"] == len(words(texts[r["doc_id"]])) + 1 for r in got)
+    twice = score_texts(docs.union(docs)).groupBy("doc_id").count().collect()
+    assert {r["count"] for r in twice} == {2} and len(twice) == len(rows)
+
+
+def test_a_filter_too_large_to_send_is_an_error(docs):
+    with pytest.raises(ValueError, match="more than the 10 that may be sent"):
+        score_texts(docs, filter_bytes=10)
+
+
+def test_toxic_phrases_of_harmless_words(spark):
+    rng = random.Random(8)
+    # Made-up texts: an invented insult, "under foxes", whose words are harmless elsewhere.
+    def text(toxic):
+        parts = [rng.choice(ENGLISH) for _ in range(30)]
+        for at in rng.sample(range(30), 3):
+            parts[at] = "under foxes" if toxic else rng.choice(["under the", "foxes run", "foxes sleep"])
+        return " ".join(parts)
+    rows = [(i, text(i % 4 == 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    held = [r for r in toxicity_scores(docs, labels).collect() if r["held_out"]]
+    assert sum((r["score"] > 0.5) == (r["doc_id"] % 4 == 0) for r in held) > 0.95 * len(held)
+
+
+def test_main_text_in_forms():
+    story = "<h1>Title</h1><p>A long paragraph of text and more of it here.</p>"
+    mail = "<form><p>Subscribe to our letter</p><label>Mail</label><input><button>Go</button></form>"
+    for inner in (f"<article>{story}</article>", f"<div>{story}</div>"):
+        for page in (f"<form id=page><div>{inner}</div><label>Find</label><input></form>", f"<div>{inner}{mail}</div>"):
+            assert main_text(f"<body>{page}</body>") == "Title\nA long paragraph of text and more of it here."
+
+
+def test_main_text_of_deeply_nested_elements():
+    deep = 100_000
+    assert main_text("<body>" + "<div>" * deep + "<p>Some text</p>" + "</div>" * deep) == "Some text"
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
-    vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    grades = spark.createDataFrame([], "doc_id long, quality int")
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
     for result in (
         exact_duplicates(empty), mix_sources(empty), simhash.near_duplicates(empty), pack_documents(empty), score_texts(empty),
         detect_languages(empty), toxicity_scores(empty, labels), top_matches(vectors, F.col("vec_id") % 2 == 0),
+        quality_scores(empty, grades), cluster_vectors(vectors), hard_negatives(vectors, F.col("vec_id") % 2 == 0, F.col("label")),
     ):
         assert result.count() == 0
