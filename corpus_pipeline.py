@@ -30,13 +30,23 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language (null or no letters), in the scan that reads them.
-
-    Without examples to learn from, all texts with letters stay.
+def identify_language(
+    spark: SparkSession, docs: DataFrame, folder: str, wanted: list[str] | None = None
+) -> DataFrame:
+    """Put the language found in each text in place of ``lang``, and drop documents without one.
+
+    Null texts and texts without letters have no language.  ``wanted`` keeps the
+    documents of some languages only.  Without examples to learn from, all texts
+    with letters stay, with the ``lang`` they have.
     """
-    detect = language_detector(docs, unlearned="unknown")
-    return docs.where(detect(F.col("text"))["lang_pred"] != UNDETERMINED)
+    # Not evaluated again for the filter, as it would be if it counted as repeatable.
+    detect = language_detector(docs, unlearned="unknown").asNondeterministic()
+    found = docs.withColumn("_found", detect(F.col("text"))["lang_pred"]).where(F.col("_found") != UNDETERMINED)
+    if wanted is not None:
+        found = found.where(F.col("_found").isin(wanted))
+    if "lang" in docs.columns:
+        found = found.withColumn("lang", F.when(F.col("_found") == "unknown", F.col("lang")).otherwise(F.col("_found")))
+    return found.select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
