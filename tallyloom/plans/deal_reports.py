@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators import deal_history
 from tallyloom.operators import deals as ops
 from tallyloom.plans.calendar import AS_OF, QUOTA
 from tallyloom.session import configure, work_dir
@@ -148,6 +149,18 @@ def weekly_open_deal_snapshots(spark: SparkSession, tables_dir: str) -> DataFram
     return ops.weekly_open_deal_snapshots(Tables(spark, tables_dir).crm_deals)
 
 
+def weekly_deal_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What moved open deal value between weekly pulls."""
+    configure(spark)
+    return deal_history.weekly_deal_bridge(Tables(spark, tables_dir).crm_deals)
+
+
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each quarter's forecast by category against what was won, lost or slipped."""
+    configure(spark)
+    return deal_history.forecast_accuracy(Tables(spark, tables_dir).crm_deals)
+
+
 def approx_deal_age_quantiles(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Approximate median and p90 of open-deal idle days per pipeline."""
     p = Pipeline(spark, tables_dir)

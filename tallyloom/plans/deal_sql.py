@@ -234,3 +234,53 @@ WHERE COALESCE(pipeline_id = 'default' AND amount >= 50000 AND is_closed = FALSE
 RECORD_LOOKUP = f"""{_W}
 SELECT * FROM billing_customers WHERE customer_id IN (
   SELECT erp_customer_id FROM deals WHERE is_won AND erp_customer_id IS NOT NULL)"""
+
+_STATES = f"""WITH
+pulls AS (SELECT DISTINCT fetched_at AS t FROM crm_deals),
+versions AS ({_typed('(SELECT DISTINCT * FROM crm_deals)')}),
+state AS (
+  SELECT p.t, v.* FROM pulls p JOIN versions v ON v.fetched_at <= p.t
+  QUALIFY row_number() OVER (PARTITION BY p.t, v.deal_id ORDER BY v.fetched_at DESC) = 1)"""
+
+WEEKLY_DEAL_BRIDGE = f"""{_STATES},
+steps AS (SELECT t, lag(t) OVER (ORDER BY t) AS t0 FROM pulls),
+pairs AS (
+  SELECT p.t, n.is_closed, n.is_won, n.amount, b.deal_id IS NOT NULL AS known, b.is_closed AS was_closed, b.amount AS before
+  FROM steps p JOIN state n ON n.t = p.t LEFT JOIN state b ON b.t = p.t0 AND b.deal_id = n.deal_id),
+sums AS (
+  SELECT t AS pulled_at, SUM(before) FILTER (WHERE NOT was_closed) AS opening,
+    SUM(amount) FILTER (WHERE NOT known AND NOT is_closed) AS created,
+    SUM(amount) FILTER (WHERE was_closed AND NOT is_closed) AS reopened,
+    SUM(amount - before) FILTER (WHERE NOT was_closed AND NOT is_closed) AS repriced,
+    SUM(before) FILTER (WHERE NOT was_closed AND is_closed AND is_won) AS won,
+    SUM(before) FILTER (WHERE NOT was_closed AND is_closed AND NOT is_won) AS lost,
+    SUM(amount) FILTER (WHERE NOT is_closed) AS closing
+  FROM pairs GROUP BY t)
+SELECT pulled_at, COALESCE(COLUMNS(* EXCLUDE pulled_at), 0) FROM sums"""
+
+FORECAST_ACCURACY = f"""{_STATES},
+firsts AS (SELECT CAST(date_trunc('quarter', t) AS DATE) AS quarter, MIN(t) AS t FROM pulls GROUP BY ALL),
+latest AS (SELECT * FROM state WHERE t = (SELECT MAX(t) FROM pulls)),
+forecast AS (
+  SELECT f.quarter, s.deal_id, s.amount,
+    CASE WHEN s.probability >= 80 THEN 'commit' WHEN s.probability >= 50 THEN 'best_case' ELSE 'early' END AS category
+  FROM firsts f JOIN state s ON s.t = f.t AND NOT s.is_closed AND date_trunc('quarter', s.closed_at) = f.quarter),
+outcome AS (
+  SELECT f.quarter, f.category, f.amount, l.amount AS now,
+    CASE WHEN l.is_closed AND date_trunc('quarter', l.closed_at) = f.quarter THEN CASE WHEN l.is_won THEN 'won' ELSE 'lost' END
+      ELSE 'slipped' END AS outcome
+  FROM forecast f JOIN latest l USING (deal_id)
+  UNION ALL
+  SELECT q.quarter, 'unforecast', 0, l.amount, 'won'
+  FROM latest l JOIN firsts q ON date_trunc('quarter', l.closed_at) = q.quarter
+  WHERE l.is_closed AND l.is_won
+    AND NOT EXISTS (SELECT 1 FROM forecast f WHERE f.deal_id = l.deal_id AND f.quarter = q.quarter)),
+sums AS (
+  SELECT quarter, category, COUNT(*) AS n, SUM(amount) AS forecast, SUM(now) FILTER (WHERE outcome = 'won') AS won,
+    SUM(amount) FILTER (WHERE outcome = 'lost') AS lost, SUM(amount) FILTER (WHERE outcome = 'slipped') AS slipped
+  FROM outcome GROUP BY ALL)
+SELECT q.quarter, c.category, COALESCE(n, 0) AS deal_count, COALESCE(forecast, 0) AS forecast_amount,
+  COALESCE(won, 0) AS won_amount, COALESCE(lost, 0) AS lost_amount, COALESCE(slipped, 0) AS slipped_amount,
+  CASE WHEN forecast > 0 OR forecast < 0 THEN CAST(COALESCE(won, 0) AS DOUBLE) / CAST(forecast AS DOUBLE) ELSE 0.0 END AS hit_rate
+FROM firsts q CROSS JOIN (SELECT unnest(['commit', 'best_case', 'early', 'unforecast']) AS category) c
+LEFT JOIN sums s ON s.quarter = q.quarter AND s.category = c.category"""

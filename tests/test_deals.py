@@ -1,12 +1,14 @@
 """Sales-pipeline reports against reference SQL, plus properties of the approximate ones."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyloom.operators import deals
+from tallyloom.operators import deal_history, deals
 from tallyloom.plans import deal_reports as r
 from tallyloom.plans import deal_sql as q
 from tallyloom.plans import subscription_reports as sr
 from tallyloom.plans import subscription_sql as sq
+from tallyloom.sources.tables import DEAL_PROPERTIES
 from tests.oracle import assert_same
 
 CASES = [
@@ -28,6 +30,8 @@ CASES = [
     (r.closed_period_analysis, q.CLOSED_PERIOD_ANALYSIS, False),
     (r.deal_detail, q.DEAL_DETAIL, True),
     (r.weekly_open_deal_snapshots, q.WEEKLY_OPEN_DEAL_SNAPSHOTS, False),
+    (r.weekly_deal_bridge, q.WEEKLY_DEAL_BRIDGE, False),
+    (r.forecast_accuracy, q.FORECAST_ACCURACY, False),
     (r.won_deal_customer_match, q.WON_DEAL_CUSTOMER_MATCH, False),
     (r.stage_age_stale_deals, q.STAGE_AGE_STALE_DEALS, False),
     (r.record_search, q.RECORD_SEARCH, False),
@@ -49,6 +53,53 @@ def test_last_snapshot_equals_coverage(spark, sf_dir):
     assert snaps[-1].weighted_amount == cov.weighted_amount
 
 
+def pulled(spark, rows):
+    """Made-up pulls: (id, day, amount, close day, closed, won, probability)."""
+    columns = "id, fetched_at, amount, closedate, hs_is_closed, hs_is_closed_won, hs_deal_stage_probability".split(", ")
+    types = "id string, day string, " + ", ".join(f"{c} string" for c in columns[2:])
+    pulls = spark.createDataFrame(rows, types).withColumn("fetched_at", F.expr("cast(day as timestamp)")).drop("day")
+    return pulls.withColumns({c: F.lit(None).cast("string") for c in DEAL_PROPERTIES if c not in columns})
+
+
+def test_deal_bridge_by_hand(spark):
+    raw = pulled(spark, [
+        ("a", "2025-01-06", "100", None, "false", "false", "0.5"),
+        ("b", "2025-01-06", "50", None, "true", "true", "1"),  # first seen closed: moves nothing
+        ("a", "2025-01-13", "120", None, "false", "false", "0.5"),
+        ("b", "2025-01-13", "60", None, "false", "false", "0.5"),
+        ("c", "2025-01-20", "7", None, "false", "false", "0.1"),
+        ("a", "2025-01-27", "130", None, "true", "true", "1"),
+        ("b", "2025-01-27", "10", None, "true", "false", "0"),
+        ("b", "2025-01-27", "10", None, "true", "false", "0"),
+    ])
+    got = sorted(tuple(map(int, r[1:])) for r in deal_history.weekly_deal_bridge(raw).collect())
+    # opening, created, reopened, repriced, won, lost, closing
+    assert got == [(0, 100, 0, 0, 0, 0, 100), (100, 0, 60, 20, 0, 0, 180), (180, 7, 0, 0, 0, 0, 187), (187, 0, 0, 0, 120, 60, 7)]
+
+
+def test_forecast_accuracy_by_hand(spark):
+    raw = pulled(spark, [
+        ("won", "2025-01-06", "100", "2025-03-01", "false", "false", "0.9"),
+        ("won", "2025-03-03", "90", "2025-03-02", "true", "true", "1"),
+        ("late", "2025-01-06", "40", "2025-02-01", "false", "false", "0.5"),
+        ("late", "2025-04-07", "45", "2025-04-05", "true", "true", "1"),  # slipped from one quarter, unforecast in the next
+        ("gone", "2025-01-06", "30", "2025-02-01", "false", "false", "0.1"),
+        ("gone", "2025-02-03", "30", "2025-02-02", "true", "false", "0"),
+        ("new", "2025-01-13", "8", "2025-01-10", "true", "true", "1"),
+    ])
+    got = {(str(r["quarter"]), r["category"]): (r["deal_count"], *map(float, r[3:])) for r in deal_history.forecast_accuracy(raw).collect()}
+    assert got == {
+        ("2025-01-01", "commit"): (1, 100, 90, 0, 0, 0.9),
+        ("2025-01-01", "best_case"): (1, 40, 0, 0, 40, 0),
+        ("2025-01-01", "early"): (1, 30, 0, 30, 0, 0),
+        ("2025-01-01", "unforecast"): (1, 0, 8, 0, 0, 0),
+        ("2025-04-01", "commit"): (0, 0, 0, 0, 0, 0),
+        ("2025-04-01", "best_case"): (0, 0, 0, 0, 0, 0),
+        ("2025-04-01", "early"): (0, 0, 0, 0, 0, 0),
+        ("2025-04-01", "unforecast"): (1, 0, 45, 0, 0, 0),
+    }
+
+
 def test_age_quantiles_rank_error(spark, sf_dir, duck):
     ages = {}
     for row in duck.execute(q.DEAL_AGING.replace("SELECT deal_id,", "SELECT pipeline_id, deal_id,")).fetchall():
