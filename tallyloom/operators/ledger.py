@@ -164,19 +164,29 @@ def monthly_periods(periods: DataFrame) -> DataFrame:
     )
 
 
-def gl_lines(ledger: DataFrame, transactions: DataFrame, months: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def gl_lines(
+    ledger: DataFrame,
+    transactions: DataFrame,
+    months: DataFrame,
+    extra: list[str] | None = None,
+    headers: list[str] | None = None,
+) -> DataFrame:
     """Distinct ledger lines of known transactions posted in ``months`` (rows of ``monthly_periods``).
 
     The few wanted periods filter the lines before anything is shuffled.
     Repeated lines are then removed per (txn_id, line_id) with map-side partial
     aggregation over ids and amounts alone, which stays hash-based; only then
     does the semi-join with the transaction headers run, so a transaction with
-    a huge number of lines cannot pin one task.
+    a huge number of lines cannot pin one task.  ``extra`` columns come from the
+    lines, ``headers`` columns from their transactions.
     """
     wanted = months.select(F.col("period_id").alias("posting_period_id"))
     lines = ledger.select("txn_id", "line_id", "account_id", "posting_period_id", "amount", *(extra or []))
     posted = lines.join(wanted, "posting_period_id", "left_semi")
-    return posted.dropDuplicates(["txn_id", "line_id"]).join(transactions.select("txn_id"), "txn_id", "left_semi")
+    distinct = posted.dropDuplicates(["txn_id", "line_id"])
+    if headers:
+        return distinct.join(transactions.select("txn_id", *headers).dropDuplicates(["txn_id"]), "txn_id")
+    return distinct.join(transactions.select("txn_id"), "txn_id", "left_semi")
 
 
 def gl_by_account_period(

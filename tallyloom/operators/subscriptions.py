@@ -36,8 +36,9 @@ def invoice_lines(
     lines: DataFrame,
     since: dt.date | None = None,
     until: dt.date | None = None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """Distinct detail lines of customer invoices: (txn_id, line_id, entity_id, trandate, amount).
+    """Distinct detail lines of customer invoices: (txn_id, line_id, entity_id, trandate, amount, columns...).
 
     The copies that overlapping extract pages leave behind are removed first,
     per (txn_id, line_id) for lines and per txn_id for headers; partial
@@ -53,7 +54,7 @@ def invoice_lines(
     if until is not None:
         headers = headers.filter(F.col("trandate") < F.lit(until))
     headers = headers.select("txn_id", "entity_id", "trandate").dropDuplicates(["txn_id"])
-    detail = lines.filter(F.col("is_mainline") == "F").select("txn_id", "line_id", "amount").dropDuplicates(["txn_id", "line_id"])
+    detail = lines.filter(F.col("is_mainline") == "F").select("txn_id", "line_id", "amount", *(columns or [])).dropDuplicates(["txn_id", "line_id"])
     return detail.join(headers, "txn_id")
 
 
@@ -82,6 +83,44 @@ def revenue_by_customer_month(
     return per_month.join(names, "customer_id").select("customer_id", "customer_name", *extra, "month", "revenue")
 
 
+def recurring_accounts(classes: DataFrame, but=("usage", "overage")) -> DataFrame:
+    """Whether each account is ``recurring``: holds subscription fees, and no charges by use going by its name."""
+    by_use = F.lit(False)
+    for word in but:
+        by_use = by_use | F.lower("account_name").contains(word)
+    return classes.select("account_id", ((F.col("line_item") == "Subscription Revenue") & ~by_use).alias("recurring"))
+
+
+def recurring_revenue(
+    transactions: DataFrame, lines: DataFrame, customers: DataFrame, recurring: DataFrame, since: dt.date, until: dt.date
+) -> DataFrame:
+    """Per customer and month of [since, until): ``revenue`` on recurring accounts and ``all_revenue``, in one pass."""
+    marked = F.broadcast(recurring)  # one row per account of the chart
+    amount = F.coalesce(F.col("amount"), F.lit(0))
+    per_month = (
+        invoice_lines(transactions, lines, since, until, ["account_id"])
+        .join(marked, "account_id", "left")
+        .groupBy(F.col("entity_id").alias("customer_id"), month_start("trandate").alias("month"))
+        .agg(sum_money(F.when(F.col("recurring"), amount)).alias("revenue"), sum_money(amount).alias("all_revenue"))
+    )
+    return per_month.join(customers.select("customer_id"), "customer_id", "left_semi")
+
+
+def recurring_arr_bridge(revenue: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The monthly bridge of recurring ARR beside the ARR that counts every invoice line.
+
+    ``revenue`` is ``recurring_revenue`` from the month before ``start`` on; it is
+    read twice, so pass a stored table.
+    """
+    bridge = arr_waterfall(arr_movements(revenue, None, start, end), start, end)
+    # one row per month
+    everything = revenue.groupBy("month").agg((F.sum("all_revenue") * 12).cast("decimal(38,2)").alias("all_lines_arr"))
+    both = bridge.join(F.broadcast(everything), "month", "left").withColumn(
+        "all_lines_arr", F.coalesce("all_lines_arr", zero_money())
+    )
+    return both.withColumn("excluded_arr", (F.col("all_lines_arr") - F.col("ending_arr")).cast("decimal(38,2)"))
+
+
 def first_invoice_date(transactions: DataFrame) -> DataFrame:
     """Earliest invoice date per customer over all history (headers only)."""
     return (

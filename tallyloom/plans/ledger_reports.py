@@ -17,6 +17,7 @@ from tallyloom.functions.periods import parse_period
 from tallyloom.operators import hierarchy
 from tallyloom.operators import ledger as led
 from tallyloom.operators import planning as plan
+from tallyloom.operators import rollforward
 from tallyloom.plans.calendar import AS_OF_DATE, CLOSE_MONTH, LAST_CLOSED_MONTH, QUOTA, REPORT_PERIOD
 from tallyloom.session import configure, work_dir
 from tallyloom.sources.tables import Tables
@@ -194,6 +195,26 @@ def material_variances(spark: SparkSession, tables_dir: str, month: dt.date = CL
     return plan.material_variances(_variance(Ledger(spark, tables_dir), month))
 
 
+def variance_commentary(spark: SparkSession, tables_dir: str, period: str = "2024-01:2025-12") -> DataFrame:
+    """A written comment for every material or significant budget variance, for all months in one pass."""
+    lg = Ledger(spark, tables_dir, period)
+    actuals = lg.gl(start=lg.start, end=lg.end).select(
+        F.col("period_start").alias("month"), "account_number", "account_name", F.col("amount").alias("balance")
+    )
+    actuals = actuals.filter(F.col("balance") != 0)
+    budget = plan.budget_by_month(lg.t.budget_lines, lg.start, lg.end)
+    return plan.variance_commentary(plan.budget_variance(actuals, budget, lg.t.ledger_accounts, by=["month"]))
+
+
+def account_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening, movements by kind of transaction and closing of every balance sheet account and month."""
+    lg = Ledger(spark, tables_dir)
+    t = lg.t
+    return rollforward.account_rollforward(
+        t.ledger_lines, t.erp_transactions, t.ledger_accounts, t.posting_periods, lg.classes()
+    )
+
+
 def variance_rollup(spark: SparkSession, tables_dir: str, month: dt.date = CLOSE_MONTH) -> DataFrame:
     """Budget variance by statement line, section and total."""
     lg = Ledger(spark, tables_dir)

@@ -383,3 +383,61 @@ SELECT CASE gid WHEN 0 THEN 'department_section' WHEN 1 THEN 'department' ELSE '
   section, actual, budget, CAST(actual - budget AS DECIMAL(38,2)) AS variance,
   CASE WHEN budget = 0 THEN 0.0 ELSE CAST(actual - budget AS DOUBLE) / CAST(budget AS DOUBLE) END AS share
 FROM g"""
+
+ACCOUNT_ROLLFORWARD = f"""WITH {LEDGER_CTE},
+kinds AS (
+  SELECT g.account_id, p.period_start AS month, g.amount,
+    CASE t.txn_type WHEN 'CustInvc' THEN 'invoices' WHEN 'CustPymt' THEN 'receipts' WHEN 'CashSale' THEN 'receipts'
+      WHEN 'CustCred' THEN 'credits' WHEN 'VendBill' THEN 'bills' WHEN 'ExpRept' THEN 'bills'
+      WHEN 'Journal' THEN 'journals' ELSE 'other' END AS kind
+  FROM gl_lines g JOIN periods_m p ON p.period_id = g.posting_period_id
+  JOIN (SELECT DISTINCT txn_id, txn_type FROM erp_transactions) t ON t.txn_id = g.txn_id
+  JOIN ledger_accounts a ON a.account_id = g.account_id),
+spans AS (
+  SELECT account_id, MIN(month) AS first, (SELECT MAX(month) FROM kinds) AS last FROM kinds GROUP BY account_id),
+rows AS (
+  SELECT s.account_id, CAST(unnest(generate_series(first, last, INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM spans s JOIN classes c ON c.account_id = s.account_id WHERE c.statement IN ('balance', 'unmapped'))
+SELECT r.account_id, r.month, a.account_number, a.account_name,
+  COALESCE(SUM(k.amount) FILTER (WHERE k.month < r.month), 0) AS opening,
+  COALESCE(SUM(k.amount) FILTER (WHERE k.month = r.month AND kind = 'invoices'), 0) AS invoices,
+  COALESCE(SUM(k.amount) FILTER (WHERE k.month = r.month AND kind = 'receipts'), 0) AS receipts,
+  COALESCE(SUM(k.amount) FILTER (WHERE k.month = r.month AND kind = 'credits'), 0) AS credits,
+  COALESCE(SUM(k.amount) FILTER (WHERE k.month = r.month AND kind = 'bills'), 0) AS bills,
+  COALESCE(SUM(k.amount) FILTER (WHERE k.month = r.month AND kind = 'journals'), 0) AS journals,
+  COALESCE(SUM(k.amount) FILTER (WHERE k.month = r.month AND kind = 'other'), 0) AS other,
+  COALESCE(SUM(k.amount), 0) AS closing
+FROM rows r JOIN ledger_accounts a ON a.account_id = r.account_id
+LEFT JOIN kinds k ON k.account_id = r.account_id AND k.month <= r.month
+GROUP BY ALL"""
+
+_TRIM = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
+
+VARIANCE_COMMENTARY = f"""WITH {LEDGER_CTE},
+months AS (SELECT CAST(g.m AS DATE) AS month FROM generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) g(m)),
+act AS (
+  SELECT period_start AS month, {_TRIM.format('account_number')} AS account_number, SUM(amount) AS actual, MIN(account_name) AS name
+  FROM gl WHERE amount <> 0 GROUP BY ALL),
+bud AS (
+  SELECT month, {_TRIM.format('account_number')} AS account_number, SUM(amount) AS budget, MIN(account_name) AS name
+  FROM budget_lines WHERE scenario = 'Original' GROUP BY ALL),
+chart AS (SELECT {_TRIM.format('account_number')} AS account_number, MIN(account_name) AS name FROM ledger_accounts GROUP BY 1),
+keys AS (SELECT month, account_number FROM act UNION SELECT month, account_number FROM bud),
+v AS (
+  SELECT k.month, k.account_number, COALESCE(c.name, b.name, a.name) AS name, COALESCE(b.budget, 0) AS budget,
+    COALESCE(a.actual, 0) - COALESCE(b.budget, 0) AS variance
+  FROM keys k JOIN months USING (month)
+  LEFT JOIN act a ON a.month = k.month AND a.account_number IS NOT DISTINCT FROM k.account_number
+  LEFT JOIN bud b ON b.month = k.month AND b.account_number IS NOT DISTINCT FROM k.account_number
+  LEFT JOIN chart c ON c.account_number = k.account_number),
+s AS (SELECT *, CASE WHEN budget = 0 THEN 0.0 ELSE CAST(variance AS DOUBLE) / CAST(budget AS DOUBLE) END AS share FROM v),
+t AS (
+  SELECT *, CASE WHEN abs(share) > 0.10 AND abs(variance) > 5000 THEN 'material'
+    WHEN abs(share) > 0.05 AND abs(variance) > 2500 THEN 'significant' END AS tier,
+    CAST(abs(variance) * 100 AS HUGEINT) AS cents, CAST(abs(budget) * 100 AS HUGEINT) AS planned FROM s)
+SELECT month, account_number, tier, variance,
+  format('{{}} is {{}} budget by ${{:,}} ({{}}.{{}}%), {{}}', name, CASE WHEN share > 0 THEN 'over' ELSE 'under' END,
+    CAST((cents + 50) // 100 AS BIGINT), CAST((2000 * cents + planned) // (2 * planned) // 10 AS BIGINT),
+    CAST((2000 * cents + planned) // (2 * planned) % 10 AS BIGINT),
+    CASE WHEN variance > 0 THEN 'unfavorable' ELSE 'favorable' END) AS comment
+FROM t WHERE tier IS NOT NULL"""

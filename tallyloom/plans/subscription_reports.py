@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import add_months_py
 from tallyloom.functions.periods import parse_period
+from tallyloom.operators import ledger as led
 from tallyloom.operators import subscriptions as subs
 from tallyloom.plans.calendar import AS_OF_DATE, MARGIN, PRIOR_PERIOD, REPORT_PERIOD
 from tallyloom.session import configure, work_dir
@@ -106,6 +107,19 @@ def arr_waterfall(spark: SparkSession, tables_dir: str, period: str = REPORT_PER
     return Book(spark, tables_dir, period).waterfall()
 
 
+def recurring_arr_bridge(spark: SparkSession, tables_dir: str, period: str = "2023-01:2025-12") -> DataFrame:
+    """Monthly ARR bridge of subscription fees alone, beside the ARR of all invoice lines."""
+    book = Book(spark, tables_dir, period)
+    t = book.t
+    fees = subs.recurring_accounts(led.account_classify(t.ledger_accounts, led.statement_rules(spark)))
+    since = add_months_py(book.start, -1)
+    revenue = subs.recurring_revenue(
+        t.erp_transactions, t.erp_transaction_lines, t.billing_customers, fees, since, book.end
+    )
+    work_dir(spark)
+    return subs.recurring_arr_bridge(revenue.checkpoint(), book.start, book.end)
+
+
 def arr_waterfall_by_subsidiary(spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD) -> DataFrame:
     """Monthly ARR bridge per billing subsidiary, all subsidiaries in one job."""
     return Book(spark, tables_dir, period, by=["subsidiary_id"]).waterfall()

@@ -306,3 +306,19 @@ SELECT s.segment, m.month,
 FROM segs s CROSS JOIN months m
 LEFT JOIN smov v ON v.segment IS NOT DISTINCT FROM s.segment AND v.month = m.month
 GROUP BY s.segment, m.month"""
+
+
+def _recurring_cte() -> str:
+    """The revenue CTEs with invoice lines limited to accounts of subscription fees."""
+    fees = "JOIN ledger_accounts a ON a.account_id = l.account_id WHERE l.is_mainline = 'F'"
+    number = "TRY_CAST(substr(regexp_replace(a.account_number, '[^0-9]', '', 'g'), 1, 4) AS INTEGER) BETWEEN 4000 AND 4099"
+    name = "NOT regexp_matches(lower(a.account_name), 'usage|overage')"
+    return REVENUE_CTE.replace("WHERE l.is_mainline = 'F'", f"{fees} AND {number} AND {name}")
+
+
+_EVERY_LINE = REVENUE_CTE.replace("inv_lines", "all_lines").replace("revenue AS (", "all_revenue AS (").replace("firsts", "all_firsts")
+
+RECURRING_ARR_BRIDGE = f"""WITH {_recurring_cte()},{_EVERY_LINE},{movements_cte(dt.date(2023, 1, 1), dt.date(2026, 1, 1))},
+whole AS (SELECT month, SUM(revenue) * 12 AS all_lines_arr FROM all_revenue GROUP BY month)
+SELECT w.*, COALESCE(all_lines_arr, 0) AS all_lines_arr, COALESCE(all_lines_arr, 0) - ending_arr AS excluded_arr
+FROM waterfall w LEFT JOIN whole USING (month)"""

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tallyloom.operators import planning
 from tallyloom.plans import ledger_reports as r
 from tallyloom.plans import ledger_sql as q
 from tests.oracle import assert_same
@@ -25,6 +26,8 @@ CASES = [
     (r.budget_variance, q.BUDGET_VARIANCE),
     (r.material_variances, q.MATERIAL_VARIANCES),
     (r.variance_rollup, q.VARIANCE_ROLLUP),
+    (r.variance_commentary, q.VARIANCE_COMMENTARY),
+    (r.account_rollforward, q.ACCOUNT_ROLLFORWARD),
     (r.cutoff_review, q.CUTOFF_REVIEW),
     (r.variance_by_department, q.VARIANCE_BY_DEPARTMENT),
     (r.driver_forecast, q.DRIVER_FORECAST),
@@ -45,6 +48,39 @@ def test_ledger_balances_and_cash_ties(spark, sf_dir):
         assert row.net_change == row.cash_change
 
 
+def test_rollforward_closes_at_the_balance_sheet(spark, sf_dir):
+    items = {c.account_id: (c.section, c.line_item) for c in r.account_classify(spark, sf_dir).collect() if c.statement == "balance"}
+    closings, last = {}, {}
+    for row in sorted(r.account_rollforward(spark, sf_dir).collect(), key=lambda x: (x.account_id, x.month)):
+        assert row.opening == last.get(row.account_id, 0)
+        last[row.account_id] = row.closing
+        if row.account_id in items:
+            key = (*items[row.account_id], row.month)
+            closings[key] = closings.get(key, 0) + row.closing
+    for row in r.balance_sheet(spark, sf_dir).collect():
+        assert closings.get((row.section, row.line_item, row.month), 0) == row.balance
+
+
+def test_comments_by_hand(spark):
+    # Half a dollar and half a tenth of a percent are rounded up.
+    rows = [
+        ("2025-01-01", "6000", "Sales Salaries", "131074.50", "118729.00"),
+        ("2025-01-01", "4000", "Fees", "-20000.00", "-26666.67"),
+        ("2025-01-01", "6100", "Rent", "1112.50", "1000.00"),
+        ("2025-01-01", "6200", "Tools", "1061250.00", "1000000.00"),
+    ]
+    table = spark.createDataFrame(rows, "month string, account_number string, account_name string, actual string, budget string")
+    table = table.selectExpr(
+        "cast(month as date) month", "account_number", "account_name", "cast(budget as decimal(38,2)) budget",
+        "cast(cast(actual as decimal(18,2)) - cast(budget as decimal(18,2)) as decimal(38,2)) variance",
+    ).selectExpr("*", "cast(variance as double) / cast(budget as double) share")
+    assert sorted((r["tier"], r["comment"]) for r in planning.variance_commentary(table).collect()) == [
+        ("material", "Fees is under budget by $6,667 (25.0%), unfavorable"),
+        ("material", "Sales Salaries is over budget by $12,346 (10.4%), unfavorable"),
+        ("significant", "Tools is over budget by $61,250 (6.1%), unfavorable"),
+    ]
+
+
 def test_rollup_of_tops_equals_all_balances(spark, sf_dir):
     rows = r.account_hierarchy_rollup(spark, sf_dir).collect()
     tops = sum(x.rollup_balance for x in rows if x.top_account_id == x.account_id)
