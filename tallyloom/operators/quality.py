@@ -238,64 +238,26 @@ def _lines_by_header_month(name: str, rows: DataFrame, header_month: DataFrame)
     )
 
 
-def property_catalog(rows: DataFrame, properties: list[str], stages: DataFrame, pipelines: DataFrame) -> DataFrame:
-    """Profile of every CRM property: fill, distinct values, value type, options.
+def property_catalog(properties: DataFrame) -> DataFrame:
+    """Metadata of every CRM property, one row per object type and name.
 
-    One aggregation measures every property, with exact distinct counts so
-    that unique values are told for certain; option labels of the stage and pipeline properties
-    come from the pipeline metadata and are joined by '; '.
+    ``options`` joins the option labels by '; ' in display order; options without a
+    place come last, in the order stored, and one without a label shows its
+    value.  It is null for properties without options.  Text is trimmed, and a
+    property without a label goes by its name.
     """
-    from tallyloom.functions.text import CRM_DATE, CRM_INSTANT, PLAIN_NUMBER
-
-    def filled(c: Column) -> Column:
-        return ~_blank(c)
-
-    aggs = []
-    for p in properties:
-        c = F.col(p)
-        aggs += [
-            F.count_if(filled(c)).alias(f"{p}__filled"),
-            F.count_distinct(c).alias(f"{p}__distinct"),
-            F.count_if(strip_ws(c).rlike(PLAIN_NUMBER)).alias(f"{p}__number"),
-            F.count_if(c.rlike(CRM_INSTANT) | c.rlike(CRM_DATE)).alias(f"{p}__datetime"),
-            F.count_if(F.lower(strip_ws(c)).isin("true", "false")).alias(f"{p}__bool"),
-        ]
-    wide = rows.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(p).alias("name"),
-                F.col(f"{p}__filled").alias("filled"),
-                F.col(f"{p}__distinct").alias("distinct_values"),
-                F.col(f"{p}__number").alias("n_number"),
-                F.col(f"{p}__datetime").alias("n_datetime"),
-                F.col(f"{p}__bool").alias("n_bool"),
-            )
-            for p in properties
-        ]
-    )
-    long = wide.select(F.inline(entries))
-    kind = (
-        F.when(F.col("name").isin("dealstage", "pipeline", "hubspot_owner_id"), "enumeration")
-        .when((F.col("filled") > 0) & (F.col("n_bool") == F.col("filled")), "bool")
-        .when((F.col("filled") > 0) & (F.col("n_datetime") >= F.col("filled") * 0.9), "datetime")
-        .when((F.col("filled") > 0) & (F.col("n_number") >= F.col("filled") * 0.9), "number")
-        .otherwise("string")
-    )
-    stage_opts = stages.groupBy().agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pipeline_id", "display_order", "stage_label"))), lambda s: s["stage_label"]), "; ").alias("options")
-    ).select(F.lit("dealstage").alias("name"), "options")
-    pipe_opts = pipelines.groupBy().agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("display_order", "label"))), lambda s: s["label"]), "; ").alias("options")
-    ).select(F.lit("pipeline").alias("name"), "options")
-    options = stage_opts.unionByName(pipe_opts)
-    return long.join(options, "name", "left").select(
-        "name",
-        F.initcap(F.regexp_replace(F.regexp_replace("name", "^hs_", ""), "_", " ")).alias("label"),
-        kind.alias("type"),
-        F.lit("deal").alias("object_type"),
-        F.col("filled").cast("bigint").alias("populated"),
-        F.col("distinct_values").cast("bigint").alias("distinct_values"),
-        (F.col("distinct_values") >= F.col("filled")).alias("has_unique_value"),
+    text = lambda c: F.nullif(strip_ws(c), F.lit(""))
+    shown = F.transform(
         "options",
+        lambda o, i: F.struct(
+            o["displayOrder"].isNull().alias("unplaced"), o["displayOrder"].alias("at"), i.alias("i"),
+            F.coalesce(text(o["label"]), o["value"], F.lit("")).alias("label"),
+        ),
+    )
+    labels = F.transform(F.array_sort(shown), lambda o: o["label"])
+    return properties.dropDuplicates(["object_type", "name"]).select(
+        "object_type", "name", F.coalesce(text("label"), F.col("name")).alias("label"), "type", "field_type", "group_name",
+        "description", F.coalesce("has_unique_value", F.lit(False)).alias("has_unique_value"),
+        F.coalesce("hidden", F.lit(False)).alias("hidden"),
+        F.when(F.size("options") > 0, F.array_join(labels, "; ")).alias("options"),
     )

@@ -140,7 +140,7 @@ def sales_departments(org_units: DataFrame, patterns=("sales",)) -> DataFrame:
     return org_units.filter((F.col("kind") == "department") & hit).select(F.col("unit_id").alias("department_id"))
 
 
-def sm_spend(
+def spend_lines(
     transactions: DataFrame,
     lines: DataFrame,
     org_units: DataFrame,
@@ -149,31 +149,72 @@ def sm_spend(
     patterns=("sales",),
     txn_types=SPEND_TYPES,
 ) -> DataFrame:
-    """Sales and marketing spend of [start, end): |sum| of spend lines of sales departments.
-
-    One row (window_start, window_end, sm_spend); 0 when no line qualifies.
-    """
+    """Distinct spend lines of sales departments dated in [start, end): (txn_id, line_id, trandate, amount)."""
     headers = transactions.filter(
         F.col("txn_type").isin(list(txn_types))
         & (F.col("trandate") >= F.lit(start))
         & (F.col("trandate") < F.lit(end))
-    ).select("txn_id")
+    ).select("txn_id", "trandate").dropDuplicates(["txn_id"])
     depts = sales_departments(org_units, patterns)
-    spend_lines = (
+    return (
         lines.filter(F.col("is_mainline") == "F")
         .join(F.broadcast(depts), "department_id", "left_semi")
-        .select("txn_id", "line_id", "amount")
+        .select("txn_id", "line_id", F.coalesce(F.col("amount"), F.lit(0)).alias("amount"))
         .dropDuplicates(["txn_id", "line_id"])
-        .join(headers, "txn_id", "left_semi")
+        .join(headers, "txn_id")
     )
-    total = spend_lines.agg(F.sum(F.coalesce(F.col("amount"), F.lit(0))).alias("total"))
-    return total.select(
+
+
+def sm_spend(
+    transactions: DataFrame,
+    lines: DataFrame,
+    org_units: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    patterns=("sales",),
+    txn_types=SPEND_TYPES,
+) -> DataFrame:
+    """Sales and marketing spend of [start, end): |sum| of spend lines of sales departments.
+
+    One row (window_start, window_end, sm_spend); 0 when no line qualifies.
+    """
+    spent = spend_lines(transactions, lines, org_units, start, end, patterns, txn_types)
+    return spent.agg(F.sum("amount").alias("total")).select(
         F.lit(start).alias("window_start"),
         F.lit(end).alias("window_end"),
         F.coalesce(F.abs(F.col("total")), F.lit(0)).cast("decimal(38,2)").alias("sm_spend"),
     )
 
 
+def receivables_aging(transactions: DataFrame, lines: DataFrame, customers: DataFrame, as_of: dt.date) -> DataFrame:
+    """Open customer invoices per customer, by days since their date.
+
+    An open invoice is owed in full, the total of its main line.  Invoices without
+    a customer form one row.  Invoices are few beside all lines, and are summed
+    per customer before names are attached.
+    """
+    is_open = (F.col("txn_type") == INVOICE) & (F.col("status") == "Open")
+    invoices = transactions.filter(is_open).select("txn_id", "entity_id", "trandate").dropDuplicates(["txn_id"])
+    totals = (
+        lines.filter(F.col("is_mainline") == "T").select("txn_id", "line_id", "amount").dropDuplicates(["txn_id", "line_id"])
+        .groupBy("txn_id").agg(F.sum("amount").alias("amount"))
+    )
+    owed = invoices.join(totals, "txn_id", "left").withColumn("age", F.datediff(F.lit(as_of), "trandate"))
+    age, amount = F.col("age"), F.col("amount")
+    per_customer = owed.groupBy(F.col("entity_id").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("invoice_count"),
+        sum_money(F.when(age <= 30, amount)).alias("up_to_30"),
+        sum_money(F.when((age > 30) & (age <= 60), amount)).alias("days_31_60"),
+        sum_money(F.when((age > 60) & (age <= 90), amount)).alias("days_61_90"),
+        sum_money(F.when(age > 90, amount)).alias("over_90"),
+        sum_money(amount).alias("total"),
+        F.max("age").alias("oldest_days"),
+    )
+    names = customers.select("customer_id", F.col("company_name").alias("customer_name"))
+    figures = [c for c in per_customer.columns if c != "customer_id"]
+    return per_customer.join(names, "customer_id", "left").select("customer_id", "customer_name", *figures)
+
+
 # ---------------------------------------------------------------- the ARR bridge
 
 
@@ -325,18 +366,18 @@ def arr_identity_check(waterfall: DataFrame) -> DataFrame:
     )
 
 
-def retention(waterfall: DataFrame, start: dt.date, by: list[str] | None = None) -> DataFrame:
-    """Gross and net dollar retention over the window.
+def retention(waterfall: DataFrame, start: dt.date | Column, by: list[str] | None = None) -> DataFrame:
+    """Gross and net dollar retention over the window; ``start`` may be a ``by`` column that holds each window's start.
 
     The base is the first month's beginning ARR, else the second month's; with
     no base both ratios are 0.  Nothing is clamped, so GRR may be negative when
     customers won inside the window are lost again.
     """
     by = by or []
-    second = add_months_py(start, 1)
+    second = F.add_months(F.lit(start), 1)
     ranked = waterfall.groupBy(*by).agg(
         F.sum(F.when(F.col("month") == F.lit(start), F.col("beginning_arr"))).alias("first_base"),
-        F.sum(F.when(F.col("month") == F.lit(second), F.col("beginning_arr"))).alias("second_base"),
+        F.sum(F.when(F.col("month") == second, F.col("beginning_arr"))).alias("second_base"),
         sum_money("contraction_arr").alias("c"),
         sum_money("expansion_arr").alias("x"),
         sum_money("churned_arr").alias("k"),

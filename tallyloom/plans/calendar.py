@@ -14,6 +14,5 @@ PRIOR_PERIOD = "2024-01:2024-12"  # the prior period of equal length
 AS_OF_DATE = dt.date(2026, 1, 15)
 AS_OF = dt.datetime(2026, 1, 15, tzinfo=dt.timezone.utc)
 CLOSE_MONTH = dt.date(2025, 12, 1)
-LAST_CLOSED_MONTH = dt.date(2025, 9, 1)  # last month with booked actuals in the reforecast
 QUOTA = "25000000.00"
 MARGIN = 0.70

@@ -2,9 +2,9 @@
 
 Each job materializes the intermediate its outputs share (the ARR movements,
 the classified GL, current deals, the trial balance) once as a checkpoint in
-the session's checkpoint folder, derives every output from it, and publishes
-all outputs together with a manifest of row counts.  A rerun for the same period
-takes the place of the earlier one; a run stopped midway leaves that readable.
+the session's checkpoint folder, derives every output from it, and writes all
+outputs with a manifest of row counts.  A rerun for the same period replaces
+them.
 """
 
 from __future__ import annotations
@@ -225,8 +225,8 @@ def month_close_job(
     The ledger is aggregated and classified once (checkpointed) and shared by
     every output, as is the trial balance, which every phase writes;
     'post-close' and 'all' add budget variance, materiality flags and the
-    finance flash; 'reforecast' and 'all' add the reforecast,
-    with actuals through the month being closed.
+    finance flash; 'reforecast' and 'all' add the reforecast of the year, with
+    actuals through its last closed month.
     """
     from tallyloom.plans.ledger_reports import Ledger, finance_flash, reforecast
 
@@ -243,7 +243,7 @@ def month_close_job(
         flagged = plan.material_variances(variance)
         outputs.update({"budget_variance": variance, "material_variances": flagged, "finance_flash": finance_flash(spark, tables_dir, m, ledger=lg)})
     if phase in ("reforecast", "all"):
-        outputs["reforecast"] = reforecast(spark, tables_dir, m.year, last_closed=m, ledger=lg)
+        outputs["reforecast"] = reforecast(spark, tables_dir, m.year, ledger=lg)
     dest = _out(spark, "month_close", out_dir, f"{m:%Y-%m}", phase)
     write_tables(spark, outputs, dest)
     if flagged is None:

@@ -18,7 +18,7 @@ from tallyloom.operators import hierarchy
 from tallyloom.operators import ledger as led
 from tallyloom.operators import planning as plan
 from tallyloom.operators import rollforward
-from tallyloom.plans.calendar import AS_OF_DATE, CLOSE_MONTH, LAST_CLOSED_MONTH, QUOTA, REPORT_PERIOD
+from tallyloom.plans.calendar import AS_OF, AS_OF_DATE, CLOSE_MONTH, QUOTA, REPORT_PERIOD
 from tallyloom.session import configure, work_dir
 from tallyloom.sources.tables import Tables
 
@@ -253,31 +253,39 @@ def reforecast(
     spark: SparkSession,
     tables_dir: str,
     year: int = 2025,
-    last_closed: dt.date = LAST_CLOSED_MONTH,
+    last_closed: dt.date | None = None,
     ledger: Ledger | None = None,
 ) -> DataFrame:
     """Full-year revenue outlook against the original budget, with weighted pipeline.
 
-    Pass ``ledger`` (a ``Ledger`` of that year) to share its classified GL.
+    Actuals run through ``last_closed``, by default the last month whose posting
+    period is closed.  Pass ``ledger`` (a ``Ledger`` of that year) to share its
+    classified GL.
     """
     from tallyloom.operators import deals
 
     lg = ledger or Ledger(spark, tables_dir, str(year))
-    ladder = led.profit_ladder(lg.cgl(lg.start), lg.start, lg.end).select("month", "revenue")
+    last_closed = last_closed or plan.last_closed_month(lg.t.posting_periods, year)
+    first = min(lg.start, last_closed)
+    ladder = led.profit_ladder(lg.cgl(first), first, lg.end).select("month", "revenue")
     open_deals = deals.with_status(deals.current_deals(lg.t.crm_deals)).filter("is_open")
     budget = plan.budget_revenue_by_month(lg.t.budget_lines, lg.rules())
     return plan.reforecast(ladder, open_deals, budget, lg.start, last_closed)
 
 
 def close_task_status(
-    spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD, as_of: dt.date = AS_OF_DATE
+    spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD, as_of: dt.datetime | None = None
 ) -> DataFrame:
-    """Due dates and red/amber/green status of the close checklist per subsidiary and month."""
+    """Due dates and red/amber/green status of the close checklist per subsidiary and month.
+
+    By default as of the last entry in the task log.
+    """
     configure(spark)
     t = Tables(spark, tables_dir)
-    start, end = parse_period(period, as_of)
+    start, end = parse_period(period, AS_OF_DATE)
     subs = t.org_units.filter(F.col("kind") == "subsidiary")
-    return plan.close_task_status(subs, t.posting_periods, start, add_months_py(end, -1), as_of)
+    as_of = as_of or t.close_task_log.agg(F.max("logged_at")).first()[0] or AS_OF
+    return plan.close_task_status(subs, t.close_task_log, start, add_months_py(end, -1), as_of)
 
 
 FLASH_METRICS = [

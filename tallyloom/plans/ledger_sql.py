@@ -307,13 +307,16 @@ bud_rev AS (
   SELECT b.month, -SUM(b.amount) AS budget_revenue
   FROM budget_lines b JOIN rules r ON {_n('b.account_number')} BETWEEN r.low AND r.high
   WHERE b.scenario = 'Original' AND r.section = 'Revenue' GROUP BY b.month),
-r9 AS (SELECT CAST(revenue AS DOUBLE) AS r9 FROM ladder WHERE month = DATE '2025-09-01'),
+closed AS (
+  SELECT MAX(start_date) AS last FROM posting_periods
+  WHERE is_closed = 'T' AND is_adjust <> 'T' AND is_quarter <> 'T' AND is_year <> 'T' AND year(start_date) = 2025),
+base AS (SELECT CAST(revenue AS DOUBLE) AS base, month AS last FROM ladder JOIN closed ON month = last),
 rf AS (
-  SELECT m.month, CASE WHEN m.month <= DATE '2025-09-01' THEN 'actual' ELSE 'forecast' END AS source,
-    CASE WHEN m.month <= DATE '2025-09-01' THEN CAST(l.revenue AS DOUBLE)
-         ELSE (SELECT r9 FROM r9) * pow(1.20, ((year(m.month) - 2025) * 12 + month(m.month) - 9) / 12.0) END AS revenue,
+  SELECT m.month, CASE WHEN m.month <= last THEN 'actual' ELSE 'forecast' END AS source,
+    CASE WHEN m.month <= last THEN CAST(l.revenue AS DOUBLE)
+         ELSE base * pow(1.20, date_diff('month', last, m.month) / 12.0) END AS revenue,
     CAST(COALESCE(p.w, 0) AS DOUBLE) AS pipeline_weighted, CAST(COALESCE(b.budget_revenue, 0) AS DOUBLE) AS budget_revenue
-  FROM months m LEFT JOIN ladder l ON l.month = m.month LEFT JOIN pipe p ON p.month = m.month
+  FROM months m CROSS JOIN base LEFT JOIN ladder l ON l.month = m.month LEFT JOIN pipe p ON p.month = m.month
   LEFT JOIN bud_rev b ON b.month = m.month)
 SELECT *, revenue - budget_revenue AS variance FROM rf"""
 

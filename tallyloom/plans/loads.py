@@ -1,12 +1,11 @@
 """Restartable incremental loads: ERP extract batches and weekly CRM deal pulls.
 
-Both loads append each group of pending source batches to an append-only
-target and then commit the names of its batches (see ``tallyloom.sinks.batches``).
-A run first reads the commit log, skips the batches it names, and applies the
-rest in order, late arrivals included, ``batches_per_commit`` at a time.  If a
-run stops anywhere, the next run resumes after the last commit; because the
-targets resolve to "newest row per key" and "each distinct row once", a
-repeated apply neither loses nor doubles anything.
+Both read their landed files as a stream and merge each batch of files into
+partitioned tables by key.  The stream's checkpoint records which files have
+been merged, so a run continues where the last one stopped, and files that
+arrive late are merged like any others.  As the newest version of a key stays
+whatever the order, a batch that is merged again neither loses nor doubles
+anything.
 """
 
 from __future__ import annotations
@@ -17,163 +16,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyloom.operators.deals import coerce_deals, dedup_latest
+from tallyloom.operators.deals import coerce_deals
 from tallyloom.session import configure, work_dir
-from tallyloom.sinks.batches import CommitLog, new_attempt, read_committed, write_part
-from tallyloom.sources.tables import SCHEMAS
+from tallyloom.sinks.merge import stored_rows
+from tallyloom.sources.tables import RECORD_KEYS, SCHEMAS
+from tallyloom.streaming.runs import BATCH_BYTES, file_stream, merge_stream
 
-BATCH = "batch_date"
-HEADER_KEYS = ["txn_id"]
-LINE_KEYS = ["txn_id", "line_id"]
+#: Transactions are numbered as they are entered, so new ones share a few id ranges and
+#: a batch of them leaves most partitions alone.
+TXN_RANGE = 1_000_000
+DEAL_BUCKETS = 64
 
-
-def _pending(batches: list[str], applied: set[str]) -> list[str]:
-    return sorted(set(batches) - applied)
-
-
-def _groups(items: list[str], size: int) -> list[list[str]]:
-    return [items[i : i + size] for i in range(0, len(items), size)]
-
-
-TXN_MONTH = T.StructField("txn_month", T.StringType())
-PERIOD = T.StructField("posting_period_id", T.LongType())
-
-
-class ExtractTargets:
-    """The typed header, line and ledger targets of the ERP load, committed together.
-
-    Headers and lines are partitioned by the month of the transaction date
-    (lines travel with their transaction), the ledger by posting period, so
-    each apply reads back only the partitions its group touches.
-    """
-
-    def __init__(self, spark: SparkSession, target_dir: str):
-        self.spark = spark
-        self.root = target_dir.rstrip("/")
-        self.log = CommitLog(spark, self.root)
-
-    def _read(self, name: str, attempts: list[str], partition=None) -> DataFrame:
-        return read_committed(self.spark, self.root, name, SCHEMAS[name], attempts, partition)
-
-    def headers(self) -> DataFrame:
-        """Newest header per txn_id over every committed apply."""
-        rows = self._read("erp_transactions", self.log.attempts())
-        return dedup_latest(rows, HEADER_KEYS, "last_modified")
-
-    def lines(self, name: str) -> DataFrame:
-        """Each distinct line of ``name`` once (committed applies only append new lines)."""
-        return self._read(name, self.log.attempts())
-
-    def apply(self, headers: DataFrame, lines: DataFrame, ledger: DataFrame, batches: list[str]) -> None:
-        attempts = self.log.attempts()
-        attempt = new_attempt()
-        month = F.date_format("trandate", "yyyy-MM")
-        headers = headers.dropDuplicates(["txn_id", "last_modified"]).withColumn(TXN_MONTH.name, month)
-        # the group's months and periods: bounded by the calendar, listed to prune the targets
-        months = [r[0] for r in headers.select(TXN_MONTH.name).distinct().collect()]
-        # a header may have moved to another month since its lines were stored
-        stored = self._read("erp_transactions", attempts).join(lines.select("txn_id"), "txn_id", "left_semi")
-        line_months = {None, *months, *[r[0] for r in stored.select(month).distinct().collect()]}
-        stored_h = self._read("erp_transactions", attempts, (TXN_MONTH, months)).select("txn_id", "last_modified")
-        new_h = headers.join(stored_h, ["txn_id", "last_modified"], "left_anti")
-        write_part(new_h, self.root, "erp_transactions", attempt, [TXN_MONTH.name])
-        month_of = headers.select("txn_id", TXN_MONTH.name).dropDuplicates(["txn_id"])
-        tagged = lines.dropDuplicates(LINE_KEYS).join(month_of, "txn_id", "left")
-        stored_l = self._read("erp_transaction_lines", attempts, (TXN_MONTH, list(line_months))).select(*LINE_KEYS)
-        write_part(tagged.join(stored_l, LINE_KEYS, "left_anti"), self.root, "erp_transaction_lines", attempt, [TXN_MONTH.name])
-        periods = [r[0] for r in ledger.select("posting_period_id").distinct().collect()]
-        stored_g = self._read("ledger_lines", attempts, (PERIOD, periods)).select(*LINE_KEYS)
-        new_g = ledger.dropDuplicates(LINE_KEYS).join(stored_g, LINE_KEYS, "left_anti")
-        write_part(new_g, self.root, "ledger_lines", attempt, ["posting_period_id"])
-        self.log.commit(attempt, batches)
+#: Per ERP table: the column that tells the newest version of a key, and the partition column.
+TARGETS = {
+    "erp_transactions": ("last_modified", "txn_range"),
+    "erp_transaction_lines": ("line_id", "txn_range"),
+    "ledger_lines": ("line_id", "posting_period_id"),
+}
 
 
 def load_extract_batches(
-    spark: SparkSession,
-    landing_dir: str,
-    target_dir: str | None = None,
-    batches_per_commit: int = 400,
-    max_commits: int | None = None,
+    spark: SparkSession, landing_dir: str, target_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Apply landed ERP extract batches to typed targets; return the resolved header target.
+    """Merge landed ERP extract files into typed targets; return the header target.
 
     ``landing_dir`` holds ``erp_transactions``, ``erp_transaction_lines`` and
-    ``ledger_lines`` folders partitioned by ``batch_date`` (the UTC date of the
-    headers' last change; lines travel with their transaction).  Batches are
-    applied in date order; ``max_commits`` bounds one run.
+    ``ledger_lines`` folders.  Of each transaction header the version last
+    modified stays, of each line one copy.
     """
     configure(spark)
-    target_dir = target_dir or f"{work_dir(spark)}/targets/erp"
-    landing = landing_dir.rstrip("/")
-
-    # Each landed table is listed once; every group then prunes to its own batch folders.
-    landed = {
-        name: spark.read.schema(T.StructType([*SCHEMAS[name].fields, T.StructField(BATCH, T.StringType())])).parquet(
-            f"{landing}/{name}"
-        )
-        for name in ("erp_transactions", "erp_transaction_lines", "ledger_lines")
-    }
-    targets = ExtractTargets(spark, target_dir)
-    batches = [r[BATCH] for r in landed["erp_transactions"].select(BATCH).distinct().collect()]
-    pending = _pending(batches, targets.log.applied())
-    for i, group in enumerate(_groups(pending, batches_per_commit)):
-        if max_commits is not None and i >= max_commits:
-            break
-        pick = {n: df.filter(F.col(BATCH).isin(group)).drop(BATCH) for n, df in landed.items()}
-        targets.apply(pick["erp_transactions"], pick["erp_transaction_lines"], pick["ledger_lines"], group)
-    return targets.headers()
-
-
-class DealTarget:
-    """Current CRM deals: the newest pulled row per deal id over committed applies."""
-
-    def __init__(self, spark: SparkSession, target_dir: str):
-        self.spark = spark
-        self.root = target_dir.rstrip("/")
-        self.log = CommitLog(spark, self.root)
-
-    def raw(self) -> DataFrame:
-        rows = read_committed(self.spark, self.root, "crm_deals", SCHEMAS["crm_deals"], self.log.attempts())
-        return dedup_latest(rows, ["id"], "fetched_at")
-
-    def current(self) -> DataFrame:
-        return coerce_deals(self.raw())
-
-    def apply(self, pulls: DataFrame, names: list[str]) -> None:
-        attempt = new_attempt()
-        stored = self.raw().select("id", F.col("fetched_at").alias("stored_at"))
-        # only rows strictly newer than the stored version of their deal are kept
-        newest = dedup_latest(pulls, ["id"], "fetched_at").join(stored, "id", "left")
-        fresh = newest.filter(F.col("stored_at").isNull() | (F.col("fetched_at") > F.col("stored_at"))).drop("stored_at")
-        write_part(fresh, self.root, "crm_deals", attempt)
-        self.log.commit(attempt, names)
+    target_dir = (target_dir or f"{work_dir(spark)}/targets/erp").rstrip("/")
+    for name, (newest, part) in TARGETS.items():
+        landed = file_stream(spark, name, f"{landing_dir.rstrip('/')}/{name}", batch_bytes=batch_bytes)
+        part_of = F.floor(F.col("txn_id") / TXN_RANGE) if part == "txn_range" else None
+        merge_stream(landed, f"{target_dir}/{name}", f"{target_dir}/_progress/{name}", RECORD_KEYS[name], newest, part, part_of)
+    return loaded_extract(spark, target_dir, "erp_transactions")
+
+
+def loaded_extract(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
+    """A table that ``load_extract_batches`` keeps."""
+    schema = SCHEMAS[name]
+    part = TARGETS[name][1]
+    if part not in schema.fieldNames():
+        schema = T.StructType([*schema.fields, T.StructField(part, T.LongType())])
+    return stored_rows(spark, f"{target_dir.rstrip('/')}/{name}", schema).select(SCHEMAS[name].fieldNames())
 
 
 def upsert_deal_pulls(
-    spark: SparkSession,
-    pulls: DataFrame,
-    target_dir: str,
-    pulls_per_commit: int = 104,
-    max_commits: int | None = None,
+    spark: SparkSession, source_dir: str, target_dir: str, glob: str = "*.parquet", batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Apply CRM pulls (rows sharing a fetched_at) in fetched_at order; return typed current deals."""
+    """Merge landed CRM deal rows into the table of current deals, the newest pull winning; return it typed."""
     configure(spark)
-    target = DealTarget(spark, target_dir)
-    stamp = F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    times = [r.t for r in pulls.select(stamp.alias("t")).distinct().collect()]
-    pending = _pending(times, target.log.applied())
-    for i, group in enumerate(_groups(pending, pulls_per_commit)):
-        if max_commits is not None and i >= max_commits:
-            break
-        target.apply(pulls.filter(stamp.isin(group)), group)
-    return target.current()
+    bucket = F.pmod(F.xxhash64("id"), F.lit(DEAL_BUCKETS))
+    target = f"{target_dir.rstrip('/')}/crm_deals"
+    pulls = file_stream(spark, "crm_deals", source_dir, glob, batch_bytes)
+    merge_stream(pulls, target, f"{target_dir.rstrip('/')}/_progress", ["id"], "fetched_at", "bucket", bucket)
+    return coerce_deals(stored_rows(spark, target, SCHEMAS["crm_deals"]))
 
 
 def crm_deal_upsert(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Apply every weekly pull in the deal extract to the current-deal table and return it."""
-    from tallyloom.sources.tables import read_table
-
+    """Merge every weekly pull in the deal extract into the table of current deals and return it."""
     configure(spark)
     key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     target_dir = target_dir or f"{work_dir(spark)}/targets/crm_deals/{key}"
-    return upsert_deal_pulls(spark, read_table(spark, tables_dir, "crm_deals"), target_dir)
+    return upsert_deal_pulls(spark, f"{tables_dir.rstrip('/')}/crm_deals.parquet", target_dir, "*")

@@ -57,10 +57,14 @@ def transaction_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.transaction_type_profile(_tables(spark, tables_dir).erp_transactions)
 
 
+#: Extracts of business records, as opposed to logs and metadata.
+RECORDS = [name for name in SCHEMAS if name not in ("close_task_log", "crm_properties")]
+
+
 def record_counts(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> DataFrame:
-    """Rows, distinct rows and distinct ids of every extract."""
+    """Rows, distinct rows and distinct ids of every extract of business records."""
     t = _tables(spark, tables_dir)
-    return qa.record_counts({n: getattr(t, n) for n in (names or list(SCHEMAS))})
+    return qa.record_counts({n: getattr(t, n) for n in (names or RECORDS)})
 
 
 def field_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,15 +74,8 @@ def field_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def property_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Metadata of every CRM deal property, profiled from current deals.
-
-    For each property: how often it is filled, how many distinct values it
-    takes, what type its values parse as, and its option labels joined by
-    '; ' (stage labels for the stage and pipeline labels for the pipeline).
-    """
-    t = _tables(spark, tables_dir)
-    current = deals.latest_deal_rows(t.crm_deals)
-    return qa.property_catalog(current, DEAL_PROPERTIES, crm.deal_stage_dim(t.crm_pipelines), t.crm_pipelines)
+    """Metadata of every property of CRM deals, contacts and companies, with its option labels."""
+    return qa.property_catalog(_tables(spark, tables_dir).crm_properties)
 
 
 def cross_system_reconciliation(

@@ -107,6 +107,13 @@ def arr_waterfall(spark: SparkSession, tables_dir: str, period: str = REPORT_PER
     return Book(spark, tables_dir, period).waterfall()
 
 
+def receivables_aging(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:
+    """Open invoices by age per customer, for collections."""
+    configure(spark)
+    t = Tables(spark, tables_dir)
+    return subs.receivables_aging(t.erp_transactions, t.erp_transaction_lines, t.billing_customers, as_of)
+
+
 def recurring_arr_bridge(spark: SparkSession, tables_dir: str, period: str = "2023-01:2025-12") -> DataFrame:
     """Monthly ARR bridge of subscription fees alone, beside the ARR of all invoice lines."""
     book = Book(spark, tables_dir, period)

@@ -322,3 +322,19 @@ RECURRING_ARR_BRIDGE = f"""WITH {_recurring_cte()},{_EVERY_LINE},{movements_cte(
 whole AS (SELECT month, SUM(revenue) * 12 AS all_lines_arr FROM all_revenue GROUP BY month)
 SELECT w.*, COALESCE(all_lines_arr, 0) AS all_lines_arr, COALESCE(all_lines_arr, 0) - ending_arr AS excluded_arr
 FROM waterfall w LEFT JOIN whole USING (month)"""
+
+RECEIVABLES_AGING = """WITH
+invoices AS (
+  SELECT t.txn_id, t.entity_id, date_diff('day', t.trandate, DATE '2026-01-15') AS age,
+    (SELECT SUM(amount) FROM (SELECT DISTINCT txn_id, line_id, amount FROM erp_transaction_lines WHERE is_mainline = 'T') l
+     WHERE l.txn_id = t.txn_id) AS amount
+  FROM (SELECT DISTINCT * FROM erp_transactions) t WHERE t.txn_type = 'CustInvc' AND t.status = 'Open'),
+sums AS (
+  SELECT entity_id, COUNT(*) AS invoice_count, SUM(amount) FILTER (WHERE age <= 30) AS up_to_30,
+    SUM(amount) FILTER (WHERE age BETWEEN 31 AND 60) AS days_31_60, SUM(amount) FILTER (WHERE age BETWEEN 61 AND 90) AS days_61_90,
+    SUM(amount) FILTER (WHERE age > 90) AS over_90, SUM(amount) AS total, MAX(age) AS oldest_days
+  FROM invoices GROUP BY entity_id)
+SELECT s.entity_id AS customer_id, c.company_name AS customer_name, invoice_count, COALESCE(up_to_30, 0) AS up_to_30,
+  COALESCE(days_31_60, 0) AS days_31_60, COALESCE(days_61_90, 0) AS days_61_90, COALESCE(over_90, 0) AS over_90,
+  COALESCE(total, 0) AS total, oldest_days
+FROM sums s LEFT JOIN billing_customers c ON c.customer_id = s.entity_id"""

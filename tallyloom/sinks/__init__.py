@@ -1,10 +1,8 @@
-"""Writing result tables as one run, with a manifest of their row counts.
+"""Writing the result tables of a job, with a manifest of their row counts.
 
-Every run writes its tables and then the manifest to a folder of its own, and
-is published by one small entry in the commit log of the output folder.
-Readers take the latest published run, so a run stopped midway leaves the
-previous tables and their manifest readable together.  Earlier runs stay until
-someone removes them.  Row counts are observed while a table is written.
+A run first computes all tables, then replaces those of the run before, and
+writes the manifest last.  So a run that fails while computing leaves the
+earlier tables and their manifest as they were.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyloom.sinks.batches import CommitLog, new_attempt
+from tallyloom.session import work_dir
 
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = T.StructType(
@@ -21,23 +19,21 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> int:
-    """Write one table to a new folder and return the number of rows written.
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
+    """Write one table in place of the one at ``path``.
 
     ``fmt`` is any file format Spark writes (parquet, csv with a header, json, orc).
     Rows are first gathered by the partition columns, so that each partition
     gets few files; adaptive execution splits large ones.
     """
-    obs = Observation()
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt)
+    writer = df.write.format(fmt).mode("overwrite")
     if fmt == "csv":
         writer = writer.option("header", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return int(obs.get["rows"])
 
 
 def write_tables(
@@ -47,24 +43,20 @@ def write_tables(
     partition_by: dict[str, list[str]] | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Write all tables and their manifest, then publish them together; return the manifest."""
+    """Write each table to a folder of its name and then the manifest; return the manifest."""
     partition_by = partition_by or {}
-    run = new_attempt()
-    dest = f"{out_dir.rstrip('/')}/{run}"
-    counts = [(name, write_table(df, f"{dest}/{name}", partition_by.get(name), fmt)) for name, df in tables.items()]
-    spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{dest}/{MANIFEST}")
-    CommitLog(spark, out_dir).commit(run, list(tables))
+    out_dir = out_dir.rstrip("/")
+    work_dir(spark)
+    seen = {name: Observation() for name in tables}
+    rows = F.count(F.lit(1)).alias("rows")
+    ready = {name: df.observe(seen[name], rows).checkpoint() for name, df in tables.items()}
+    counts = [(name, int(observed.get["rows"])) for name, observed in seen.items()]
+    for name, df in ready.items():
+        write_table(df, f"{out_dir}/{name}", partition_by.get(name), fmt)
+    write_table(spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1), f"{out_dir}/{MANIFEST}")
     return read_output(spark, out_dir, MANIFEST)
 
 
-def latest_run(spark: SparkSession, out_dir: str) -> str:
-    """Folder of the latest complete run."""
-    runs = CommitLog(spark, out_dir).attempts()
-    if not runs:
-        raise FileNotFoundError(f"no complete run in {out_dir}")
-    return f"{out_dir.rstrip('/')}/{runs[-1]}"
-
-
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """A table of the latest complete run."""
-    return spark.read.parquet(f"{latest_run(spark, out_dir)}/{name}")
+    """A table as the latest run wrote it."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")

@@ -37,6 +37,16 @@ PIPELINE_STAGE = T.StructType(
 )
 
 
+PROPERTY_OPTION = T.StructType(
+    [
+        T.StructField("label", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("displayOrder", T.IntegerType()),
+        T.StructField("hidden", T.BooleanType()),
+    ]
+)
+
+
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
@@ -161,6 +171,28 @@ SCHEMAS: dict[str, T.StructType] = {
         ("archived", T.BooleanType()),
         ("updatedAt", T.TimestampType()),
     ),
+    "close_task_log": _schema(
+        ("log_id", T.LongType()),
+        ("subsidiary_id", T.LongType()),
+        ("month", T.DateType()),
+        ("task_no", T.IntegerType()),
+        ("status", T.StringType()),
+        ("completed_at", T.TimestampType()),
+        ("logged_at", T.TimestampType()),
+        ("note", T.StringType()),
+    ),
+    "crm_properties": _schema(
+        ("object_type", T.StringType()),
+        ("name", T.StringType()),
+        ("label", T.StringType()),
+        ("type", T.StringType()),
+        ("field_type", T.StringType()),
+        ("group_name", T.StringType()),
+        ("description", T.StringType()),
+        ("has_unique_value", T.BooleanType()),
+        ("hidden", T.BooleanType()),
+        ("options", T.ArrayType(PROPERTY_OPTION)),
+    ),
 }
 
 # The CRM deal properties, in extract order, that follow id and fetched_at.
@@ -181,6 +213,8 @@ RECORD_KEYS: dict[str, list[str]] = {
     "crm_deal_history": ["id", "fetched_at"],
     "crm_pipelines": ["pipeline_id"],
     "crm_owners": ["id"],
+    "close_task_log": ["log_id"],
+    "crm_properties": ["object_type", "name"],
 }
 
 

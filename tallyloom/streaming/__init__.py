@@ -2,9 +2,6 @@
 
 Both read extract files as a file stream with a fixed schema, keep their
 state in the checkpoint folder (so a restart continues exactly where the last
-committed micro-batch ended), and after every micro-batch replace a result
-table with the complete current answer.  Run them with
-``trigger(availableNow=True)`` for catch-up or a processing-time trigger for a
-standing job.  For large books use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so state spills to disk.
+committed micro-batch ended), and after every micro-batch merge what has
+changed into a result table.  State is kept in RocksDB, so it spills to disk.
 """

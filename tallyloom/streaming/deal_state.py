@@ -1,57 +1,32 @@
 """Current state of every deal from a stream of CRM deal rows.
 
-The newest row per deal (by fetched_at) is kept in streaming state with
-``max_by``, so a late row from an older pull never overwrites a newer one, in
-whatever order and batch split the rows arrive.
+The newest row per deal (by fetched_at) stays in the stored table, so a late
+row from an older pull never overwrites a newer one, in whatever order and
+batch split the rows arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyloom.operators.deals import coerce_deals
+from tallyloom.plans.loads import upsert_deal_pulls
 from tallyloom.session import configure
-from tallyloom.sources.tables import DEAL_PROPERTIES, SCHEMAS
-from tallyloom.streaming.runs import run_complete, run_folder
+from tallyloom.streaming.runs import BATCH_BYTES, run_folder
 
 STATE_COLUMNS = ["deal_id", "fetched_at", "amount", "stage_id", "owner_id", "probability", "modified_at", "is_closed", "is_won"]
 
 
-def deal_row_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(SCHEMAS["crm_deals"])
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
-
-
-def newest_rows(rows: DataFrame) -> DataFrame:
-    cols = ["fetched_at", *DEAL_PROPERTIES]
-    latest = rows.groupBy("id").agg(F.max_by(F.struct(*cols), "fetched_at").alias("r"))
-    return latest.select("id", *[F.col(f"r.{c}").alias(c) for c in cols])
-
-
-def typed_state(rows: DataFrame) -> DataFrame:
-    return coerce_deals(rows).select(*STATE_COLUMNS)
-
-
 def run_deal_state(
-    spark: SparkSession, source_dir: str, glob: str = "*.parquet", folder: str | None = None, files_per_batch: int = 1
+    spark: SparkSession,
+    source_dir: str,
+    glob: str = "*.parquet",
+    folder: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Process every deal file not yet seen, then return the current state table."""
     configure(spark)
     folder = folder or run_folder(spark, "deal_state", f"{source_dir}|{glob}")
-    stream = newest_rows(deal_row_stream(spark, source_dir, glob, files_per_batch))
-    query, out = run_complete(stream, folder, finish=typed_state)
-    query.awaitTermination()
-    try:
-        return spark.read.parquet(out)
-    except AnalysisException:
-        return typed_state(spark.createDataFrame([], SCHEMAS["crm_deals"]))
+    return upsert_deal_pulls(spark, source_dir, folder, glob, batch_bytes).select(STATE_COLUMNS)
 
 
 def deal_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

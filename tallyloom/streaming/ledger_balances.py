@@ -8,23 +8,22 @@ adjustment periods included.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyloom.session import configure
-from tallyloom.sources.tables import SCHEMAS
-from tallyloom.streaming.runs import run_complete, run_folder
+from tallyloom.sinks.merge import stored_rows
+from tallyloom.streaming.runs import BATCH_BYTES, file_stream, merge_stream, run_folder
 
-
-def ledger_line_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(SCHEMAS["ledger_lines"])
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+BALANCES = T.StructType(
+    [
+        T.StructField("account_id", T.LongType()),
+        T.StructField("posting_period_id", T.LongType()),
+        T.StructField("net", T.DecimalType(38, 2)),
+        T.StructField("line_count", T.LongType()),
+    ]
+)
 
 
 def balances(lines: DataFrame) -> DataFrame:
@@ -37,17 +36,24 @@ def balances(lines: DataFrame) -> DataFrame:
 
 
 def run_ledger_balances(
-    spark: SparkSession, source_dir: str, glob: str = "*.parquet", folder: str | None = None, files_per_batch: int = 1
+    spark: SparkSession,
+    source_dir: str,
+    glob: str = "*.parquet",
+    folder: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Process every ledger-line file not yet seen, then return the balance table."""
+    """Process every ledger-line file not yet seen, then return the balance table.
+
+    A batch replaces the balances it has changed.  The balance with more lines is
+    the later one.
+    """
     configure(spark)
     folder = folder or run_folder(spark, "ledger_balances", f"{source_dir}|{glob}")
-    query, out = run_complete(balances(ledger_line_stream(spark, source_dir, glob, files_per_batch)), folder)
-    query.awaitTermination()
-    try:
-        return spark.read.parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], "account_id bigint, posting_period_id bigint, net decimal(38,2), line_count bigint")
+    changed = balances(file_stream(spark, "ledger_lines", source_dir, glob, batch_bytes))
+    out, bucket = f"{folder}/result", F.pmod("posting_period_id", F.lit(4))
+    keys = ["account_id", "posting_period_id"]
+    merge_stream(changed, out, f"{folder}/checkpoint", keys, "line_count", "bucket", bucket)
+    return stored_rows(spark, out, BALANCES).select(BALANCES.fieldNames())
 
 
 def ledger_balance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

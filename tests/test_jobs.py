@@ -1,10 +1,12 @@
 """Whole jobs: returned rows against reference SQL, written tables against the reports, reruns replace."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tallyloom.plans import deal_reports, jobs, jobs_sql, ledger_reports, subscription_reports
-from tallyloom.sinks import latest_run, read_output, write_tables
+from tallyloom.functions.dates import add_months_py
+from tallyloom.plans import board, deal_reports, jobs, jobs_sql, ledger_reports, subscription_reports
+from tallyloom.sinks import read_output, write_tables
 from tests.oracle import assert_same, rows_of_spark
 
 
@@ -67,6 +69,28 @@ def test_month_close_job(spark, sf_dir, duck, tmp_path, phase):
         assert names == {"trial_balance"}
 
 
+def test_board_package_job(spark, sf_dir, tmp_path):
+    out = str(tmp_path / "board")
+    got = {(f"{r.quarter:%Y-%m}", r.metric): r for r in board.board_package_job(spark, sf_dir, out_dir=out).collect()}
+    assert len(got) == 12 * 12
+    for (month, metric), r in got.items():
+        assert r.change == pytest.approx(r.value - r.prior_value)
+        if (later := got.get((f"{add_months_py(r.quarter, 3):%Y-%m}", metric))):
+            assert later.prior_value == r.value
+    value = lambda metric, quarter="2025-10": pytest.approx(got[quarter, metric].value)
+    ladder = ledger_reports.profit_ladder(spark, sf_dir, "2025-Q4").agg(F.sum("revenue"), F.sum("opex")).first()
+    assert (float(ladder[0]), float(ladder[1])) == (value("revenue"), value("opex"))
+    kept = subscription_reports.retention(spark, sf_dir, "2025-Q4").first()
+    assert (kept.grr, kept.nrr) == (value("grr"), value("nrr"))
+    spent = float(subscription_reports.sm_spend(spark, sf_dir, "2025-Q3").first()["sm_spend"])
+    assert spent == value("sm_spend", "2025-07") and spent
+    assert (got["2025-10", "arr"].value - got["2025-07", "arr"].value) / spent == value("magic_number")
+    same_rows(read_output(spark, out, "account_rollforward"), ledger_reports.account_rollforward(spark, sf_dir))
+    assert {r.table_name for r in read_output(spark, out, "_manifest").collect()} == {
+        "quarterly_figures", "variance_commentary", "account_rollforward"
+    }
+
+
 def test_discovery_jobs(spark, sf_dir, duck, tmp_path):
     assert_same(jobs.erp_discovery_job(spark, sf_dir, out_dir=str(tmp_path / "erp")), duck, jobs_sql.ERP_DISCOVERY_JOB)
     assert_same(jobs.crm_discovery_job(spark, sf_dir, out_dir=str(tmp_path / "crm")), duck, jobs_sql.CRM_DISCOVERY_JOB)
@@ -76,13 +100,13 @@ def test_sink_writes_csv(spark, sf_dir, tmp_path):
     wf = subscription_reports.arr_waterfall(spark, sf_dir)
     manifest = write_tables(spark, {"arr_waterfall": wf}, str(tmp_path / "csv"), fmt="csv").collect()
     assert [(r.table_name, r.row_count) for r in manifest] == [("arr_waterfall", 12)]
-    back = spark.read.option("header", "true").csv(f"{latest_run(spark, str(tmp_path / 'csv'))}/arr_waterfall")
+    back = spark.read.option("header", "true").csv(str(tmp_path / "csv" / "arr_waterfall"))
     assert back.count() == 12 and "ending_arr" in back.columns
 
 
 def test_stopped_run_leaves_the_previous_one(spark, tmp_path):
     out = str(tmp_path)
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_output(spark, out, "a")
     write_tables(spark, {"a": spark.range(3), "b": spark.range(4)}, out)
     broken = spark.range(5).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))

@@ -7,6 +7,7 @@ import pytest
 from tallyloom.operators import planning
 from tallyloom.plans import ledger_reports as r
 from tallyloom.plans import ledger_sql as q
+from tallyloom.sources.tables import SCHEMAS
 from tests.oracle import assert_same
 
 CASES = [
@@ -91,9 +92,45 @@ def test_close_tracker_covers_every_task(spark, sf_dir):
     rows = r.close_task_status(spark, sf_dir).collect()
     assert len(rows) == 19 * 5 * 12
     assert all(x.due_date.weekday() < 5 for x in rows)
-    dec = [x for x in rows if x.month == dt.date(2025, 12, 1)]
-    assert {x.status for x in dec} == {"red"}
-    assert {x.status for x in rows if x.month < dt.date(2025, 12, 1)} == {"green"}
+    assert {x.state for x in rows} == {"complete", "in progress", "not started", "blocked"}
+    assert all(x.status == "green" for x in rows if x.state == "complete")
+
+
+def test_close_tasks_by_hand(spark):
+    at = lambda day, hour=9: dt.datetime(2025, 2, day, hour, tzinfo=dt.timezone.utc)
+    # Made-up updates for the January close, seen on Tuesday 4 February at noon.
+    log = spark.createDataFrame([
+        (1, 7, dt.date(2025, 1, 1), 1, " COMPLETE", at(3), at(3), None),
+        (2, 7, dt.date(2025, 1, 1), 2, "Complete", None, at(4), None),
+        (4, 7, dt.date(2025, 1, 1), 2, "In Progress", None, at(4), None),  # reopened at the same time
+        (5, 7, dt.date(2025, 1, 1), 3, "Blocked", None, at(4), None),
+        (6, 7, dt.date(2025, 1, 1), 3, "Complete", at(5), at(5), None),  # later than the date asked for
+    ], SCHEMAS["close_task_log"])
+    tasks = [("Close", "a", "EOM"), ("Close", "b", "BD +2"), ("Close", "c", "BD +5"), ("Close", "d", "BD +3"), ("Close", "e", "BD +4"), ("Close", "f", "BD +1")]
+    units = spark.createDataFrame([(7,)], "unit_id long")
+    got = planning.close_task_status(units, log, dt.date(2025, 1, 1), dt.date(2025, 1, 1), at(4, 12), tasks).orderBy("task_no")
+    assert [(x.due_date.isoformat()[5:], x.state, x.days_late, x.status) for x in got.collect()] == [
+        ("01-31", "complete", 3, "green"),
+        ("02-04", "in progress", 0, "amber"),
+        ("02-07", "blocked", 0, "red"),
+        ("02-05", "not started", 0, "amber"),
+        ("02-06", "not started", 0, "green"),
+        ("02-03", "not started", 1, "red"),
+    ]
+
+
+def test_last_closed_month(spark):
+    month = lambda m, closed, quarter="F": (m, "p", dt.date(2025, m, 1), dt.date(2025, m, 28), "F", quarter, "F", closed, None)
+    table = lambda *rows: spark.createDataFrame(rows, SCHEMAS["posting_periods"])
+    assert planning.last_closed_month(table(month(10, "T"), month(11, "T"), month(12, "F"), month(12, "T", "T")), 2025) == dt.date(2025, 11, 1)
+    assert planning.last_closed_month(table(month(1, "F")), 2025) == dt.date(2024, 12, 1)
+
+
+def test_reforecast_without_a_closed_month_grows_from_december(spark, sf_dir):
+    rows = r.reforecast(spark, sf_dir, last_closed=dt.date(2024, 12, 1)).orderBy("month").collect()
+    december = float(r.profit_ladder(spark, sf_dir, "2024-12").first()["revenue"])
+    assert {x.source for x in rows} == {"forecast"}
+    assert december and [x.revenue for x in rows] == pytest.approx([december * 1.2 ** (k / 12) for k in range(1, 13)])
 
 
 def test_overrides_win_over_ranges(spark):

@@ -2,8 +2,10 @@
 
 import pytest
 
+from tallyloom.operators import quality
 from tallyloom.plans import quality_reports as r
 from tallyloom.plans import quality_sql as q
+from tallyloom.sources.tables import SCHEMAS, read_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -32,14 +34,19 @@ def test_hierarchy_depth_matches_path(spark, sf_dir):
             assert row.depth == row.path.count(">")
 
 
-def test_property_catalog_covers_every_property(spark, sf_dir):
-    from tallyloom.sources.tables import DEAL_PROPERTIES
-
-    rows = {x.name: x for x in r.property_catalog(spark, sf_dir).collect()}
-    assert set(rows) == set(DEAL_PROPERTIES)
-    assert rows["amount"].type == "number"
-    assert rows["createdate"].type == "datetime"
-    assert "; " in rows["dealstage"].options
+def test_property_catalog(spark, sf_dir):
+    # Made-up properties: options out of order, without a place, without a label, and none at all.
+    options = [("Won; renewed", "w", 2, False), (" Open ", "o", 1, None), ("Late", "l", None, False), (None, "x", 3, True)]
+    rows = [
+        ("deals", "stage", " Stage ", "enumeration", None, None, None, None, None, options),
+        ("contacts", "stage", "", "string", None, None, None, True, True, []),
+    ]
+    table = spark.createDataFrame(rows + rows[:1], SCHEMAS["crm_properties"])
+    got = {r["object_type"]: (r["label"], r["has_unique_value"], r["options"]) for r in quality.property_catalog(table).collect()}
+    assert got == {"deals": ("Stage", False, "Open; Won; renewed; x; Late"), "contacts": ("stage", True, None)}
+    catalog = r.property_catalog(spark, sf_dir)
+    assert catalog.count() == read_table(spark, sf_dir, "crm_properties").count()
+    assert {x[0] for x in catalog.select("object_type").distinct().collect()} == {"deals", "contacts", "companies"}
 
 
 def test_hierarchy_against_brute_force_with_cycles(spark):

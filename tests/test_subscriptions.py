@@ -21,6 +21,7 @@ CASES = [
     (r.cohort_retention, q.COHORT_RETENTION),
     (r.arr_waterfall_by_subsidiary, q.ARR_WATERFALL_BY_SUBSIDIARY),
     (r.arr_waterfall_by_segment, q.ARR_WATERFALL_BY_SEGMENT),
+    (r.receivables_aging, q.RECEIVABLES_AGING),
     (r.recurring_arr_bridge, q.RECURRING_ARR_BRIDGE),
     (r.trailing_retention_by_month, q.TRAILING_RETENTION_BY_MONTH),
     (r.period_comparison, q.PERIOD_COMPARISON),
