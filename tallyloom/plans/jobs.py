@@ -25,6 +25,7 @@ from tallyloom.plans.calendar import AS_OF, CLOSE_MONTH, MARGIN, QUOTA
 from tallyloom.session import configure, work_dir
 from tallyloom.sinks import read_output, write_tables
 from tallyloom.sources import crm
+from tallyloom.sources.pages import read_crm_pages
 from tallyloom.sources.tables import DEAL_PROPERTIES, Tables
 
 log = logging.getLogger(__name__)
@@ -275,6 +276,34 @@ def erp_discovery_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_output(spark, dest, "transaction_type_profile")
 
 
+#: Properties extracted for each CRM object unless others are asked for.
+CRM_OBJECTS = {
+    "companies": ["name", "domain", "industry", "numberofemployees", "annualrevenue", "createdate", "hs_lastmodifieddate"],
+    "contacts": ["firstname", "lastname", "email", "company", "lifecyclestage", "createdate", "hs_lastmodifieddate"],
+    "deals": [
+        "dealname", "amount", "dealstage", "pipeline", "closedate", "createdate", "hs_lastmodifieddate", "hubspot_owner_id",
+        "hs_deal_stage_probability",
+    ],
+}
+
+
+def crm_extract_job(
+    spark: SparkSession, pages_dir: str, objects: dict[str, list[str]] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Turn landed CRM pages into one table per object; returns the first, by default companies.
+
+    ``pages_dir`` has a folder of pages for each object.  ``objects`` names them and
+    the properties to take, each a text column beside the id, null where a record
+    lacks it.
+    """
+    configure(spark)
+    objects = objects or CRM_OBJECTS
+    dest = _out(spark, "crm_extract", out_dir)
+    pages = {name: f"{pages_dir.rstrip('/')}/{name}" for name in objects}
+    write_tables(spark, {name: read_crm_pages(spark, pages[name], taken).drop("fetched_at") for name, taken in objects.items()}, dest)
+    return read_output(spark, dest, next(iter(objects)))
+
+
 def crm_discovery_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """CRM discovery: owners, record counts and field completeness; returns the pipeline stages."""
     configure(spark)

@@ -61,7 +61,9 @@ def typed_text(text: Column, dtype: T.DataType) -> Column:
 def _read(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
     try:
         return spark.read.schema(schema).json(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -91,6 +91,41 @@ def test_board_package_job(spark, sf_dir, tmp_path):
     }
 
 
+def test_kpi_dashboard_job(spark, sf_dir, tmp_path):
+    rows = board.kpi_dashboard_job(spark, sf_dir, out_dir=str(tmp_path)).collect()
+    got = {(f"{r.month:%Y-%m}", r.metric): r for r in rows}
+    assert len(rows) == len(got) == 36 * 15
+    for (month, metric), r in got.items():
+        for k in range(1, 6):
+            earlier = got.get((f"{add_months_py(r.month, -k):%Y-%m}", metric))
+            assert r[f"back_{k}"] == (earlier.value if earlier else None)
+    value = lambda metric: pytest.approx(got["2025-12", metric].value)
+    trailing = subscription_reports.trailing_retention_by_month(spark, sf_dir).filter("window_end_month = '2025-12-01'").first()
+    assert (trailing.grr, trailing.nrr) == (value("grr"), value("nrr"))
+    ladder = ledger_reports.profit_ladder(spark, sf_dir, "2025-12").first()
+    assert float(ladder.revenue) == value("revenue") and float(ladder.gross_margin / ladder.revenue) == value("gross_margin_pct")
+    pull = deal_reports.weekly_open_deal_snapshots(spark, sf_dir).filter("pulled_at < '2026-01-01'").orderBy(F.desc("pulled_at")).first()
+    assert (float(pull.open_amount), float(pull.weighted_amount)) == (value("open_pipeline"), value("weighted_pipeline"))
+
+
+def test_crm_extract_job(spark, tmp_path):
+    # Made-up pages of two objects.
+    page = '{"fetchedAt":"2026-01-12T06:00:00.000Z","results":[%s]}'
+    record = '{"id":"%s","properties":{%s}}'
+    for name, records in {
+        "companies": [record % (1, '"name":"Ä & Co","industry":"retail","extra":"x"'), record % (2, "")],
+        "contacts": [record % (9, '"email":"a@b.example"')],
+    }.items():
+        (tmp_path / "pages" / name).mkdir(parents=True)
+        (tmp_path / "pages" / name / "0.json").write_text("\n".join(page % r for r in records), encoding="utf-8")
+    objects = {"companies": ["name", "industry"], "contacts": ["email"], "deals": ["amount"]}
+    out = str(tmp_path / "out")
+    for _ in range(2):
+        got = jobs.crm_extract_job(spark, str(tmp_path / "pages"), objects, out)
+        assert sorted(map(tuple, got.collect())) == [("1", "Ä & Co", "retail"), ("2", None, None)]
+    assert {tuple(r) for r in read_output(spark, out, "_manifest").collect()} == {("companies", 2), ("contacts", 1), ("deals", 0)}
+
+
 def test_discovery_jobs(spark, sf_dir, duck, tmp_path):
     assert_same(jobs.erp_discovery_job(spark, sf_dir, out_dir=str(tmp_path / "erp")), duck, jobs_sql.ERP_DISCOVERY_JOB)
     assert_same(jobs.crm_discovery_job(spark, sf_dir, out_dir=str(tmp_path / "crm")), duck, jobs_sql.CRM_DISCOVERY_JOB)
