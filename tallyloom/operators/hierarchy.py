@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.session import work_dir
 
-def resolve_parents(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id", max_rounds: int = 64) -> DataFrame:
+
+def resolve_parents(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id") -> DataFrame:
     """(id, root_id, depth, path array<id> from root down to the node, parent_missing).
 
     A node whose parent is null or names no node is a root at depth 0;
@@ -39,11 +40,9 @@ def resolve_parents(nodes: DataFrame, id_col: str = "id", parent_col: str = "par
         F.when(is_root, F.array(F.col("id"))).alias("path"),
         (F.col("parent").isNotNull() & ~known).alias("parent_missing"),
     )
-    state = state.cache()
+    state = state.checkpoint()
     unresolved = state.filter(F.col("root_id").isNull()).count()
-    for round_no in range(1, max_rounds + 1):
-        if unresolved == 0:
-            break
+    while unresolved:
         target = state.select(
             F.col("id").alias("hop"),
             F.col("hop").alias("t_hop"),
@@ -67,11 +66,10 @@ def resolve_parents(nodes: DataFrame, id_col: str = "id", parent_col: str = "par
             F.when(lands, F.col("t_depth") + F.col("hop_depth")).otherwise(F.col("depth")).alias("depth"),
             F.when(lands, F.concat(F.col("t_path"), F.col("hop_path"))).otherwise(F.col("path")).alias("path"),
         )
-        # cache every round, checkpoint every fourth to keep the lineage short
-        state = state.checkpoint(eager=True) if round_no % 4 == 0 else state.cache()
+        state = state.checkpoint()
         still = state.filter(F.col("root_id").isNull()).count()
         if still == unresolved:
-            break
+            break  # what is left runs in a circle
         unresolved = still
     return state.select("id", "root_id", F.col("depth").cast("int").alias("depth"), "path", "parent_missing")
 
