@@ -7,7 +7,7 @@ classification, income statement, balance sheet, cash flow — works on those
 per-account-period sums, whose size is accounts x periods, not lines.
 
 Classification compiles the statement rules (a small configuration table)
-into one CASE expression applied to the accounts table, never to ledger
+into one expression applied to the accounts table, never to ledger
 lines; each account takes only its first matching rule, so overlapping rules
 cannot count a line twice.
 
@@ -117,8 +117,8 @@ def classify_numbers(
     """Attach (statement, section, line_item) to each row by its account-number text.
 
     The rules are a small configuration table, so they are read once and
-    compiled into a single CASE expression in priority order (the first range
-    holding the number wins); ``overrides`` — exact (account_number,
+    become an array in priority order (the first range holding the number
+    wins); ``overrides`` — exact (account_number,
     statement, section, line_item) assignments matched on the trimmed
     number — become a literal map consulted first.  Every row is classified
     in one pass inside generated code, with no join, however large ``df`` is.
@@ -129,12 +129,13 @@ def classify_numbers(
     target = T.StructType(
         [T.StructField("statement", T.StringType()), T.StructField("section", T.StringType()), T.StructField("line_item", T.StringType())]
     )
-    hit = None
-    for r in rules.orderBy("priority").collect():
-        value = F.struct(F.lit(r.statement).alias("statement"), F.lit(r.section).alias("section"), F.lit(r.line_item).alias("line_item"))
-        cond = (n >= F.lit(r.low)) & (n <= F.lit(r.high))
-        hit = F.when(cond, value) if hit is None else hit.when(cond, value)
-    hit = F.lit(None).cast(target) if hit is None else hit
+    ranges = [F.struct(*[F.lit(r[c]).alias(c) for c in rules.columns]) for r in rules.orderBy("priority").collect()]
+    hit = F.lit(None).cast(target)
+    if ranges:
+        holding = lambda number: F.filter(F.array(*ranges), lambda r: number.between(r["low"], r["high"]))
+        # the number is worked out once per row, as the only element of an array
+        hit = F.transform(F.array(n), lambda number: F.try_element_at(holding(number), F.lit(1)))[0]
+        hit = F.when(hit.isNotNull(), F.struct(*[hit[f.name].alias(f.name) for f in target]))
     if overrides is not None:
         pairs = []
         for r in overrides.collect():

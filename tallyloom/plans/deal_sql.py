@@ -284,3 +284,21 @@ SELECT q.quarter, c.category, COALESCE(n, 0) AS deal_count, COALESCE(forecast, 0
   CASE WHEN forecast > 0 OR forecast < 0 THEN CAST(COALESCE(won, 0) AS DOUBLE) / CAST(forecast AS DOUBLE) ELSE 0.0 END AS hit_rate
 FROM firsts q CROSS JOIN (SELECT unnest(['commit', 'best_case', 'early', 'unforecast']) AS category) c
 LEFT JOIN sums s ON s.quarter = q.quarter AND s.category = c.category"""
+
+DEAL_PROBLEMS = f"""WITH cells AS (
+  UNPIVOT (SELECT DISTINCT * FROM crm_deals) ON COLUMNS(* EXCLUDE (id, fetched_at)) INTO NAME property VALUE value),
+filled AS (
+  SELECT c.*, regexp_replace(value, '^\\s+|\\s+$', '', 'g') AS text, p.type
+  FROM cells c LEFT JOIN (SELECT DISTINCT name, type FROM crm_properties WHERE object_type = 'deals') p ON p.name = c.property),
+judged AS (
+  SELECT id, fetched_at, property, value,
+    CASE
+      WHEN property = 'dealstage' THEN CASE WHEN value NOT IN (SELECT s.id FROM (SELECT unnest(stages) AS s FROM crm_pipelines)) THEN 'unknown id' END
+      WHEN property = 'pipeline' THEN CASE WHEN value NOT IN (SELECT pipeline_id FROM crm_pipelines) THEN 'unknown id' END
+      WHEN property = 'hubspot_owner_id' THEN CASE WHEN value NOT IN (SELECT id FROM crm_owners) THEN 'unknown id' END
+      WHEN type = 'number' AND NOT regexp_full_match(text, '{NUMBER}') THEN 'not a number'
+      WHEN type = 'datetime' AND {_ts('value')} IS NULL THEN 'not a date'
+      WHEN type = 'bool' AND lower(text) NOT IN ('true', 'false') THEN 'not a flag'
+    END AS problem
+  FROM filled WHERE text <> '')
+SELECT * FROM judged WHERE problem IS NOT NULL"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import add_months_py, as_month
+from tallyloom.operators import closing, deal_checks
 from tallyloom.operators import deals as deal_ops
 from tallyloom.operators import ledger as led
 from tallyloom.operators import planning as plan
@@ -253,6 +254,65 @@ def month_close_job(
     return read_output(spark, dest, "material_variances")
 
 
+def close_tracker_job(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Close tracking of every entity and month: checklist, open items, timeline; returns the summary with days to lock."""
+    from tallyloom.plans.ledger_reports import CloseLog
+
+    close = CloseLog(spark, tables_dir, as_of)
+    checklist = _keep(close.status)
+    dest = _out(spark, "close_tracker", out_dir)
+    write_tables(
+        spark,
+        {
+            "checklist": checklist,
+            "open_items": closing.open_items(checklist, plan.latest_task_updates(close.log, close.as_of)),
+            "timeline": closing.task_timeline(checklist, close.log),
+            "close_summary": closing.close_summary(checklist),
+        },
+        dest,
+    )
+    return read_output(spark, dest, "close_summary")
+
+
+# ---------------------------------------------------------------- CRM deal checks
+
+
+def crm_deal_validation_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check every pulled deal row; write clean rows and quarantined ones; returns the problems found.
+
+    Both tables hold the rows as pulled.  A row that is in neither of them, or twice
+    in them, is an error.
+    """
+    configure(spark)
+    t = Tables(spark, tables_dir)
+    known = {
+        "dealstage": t.crm_pipelines.select(F.explode("stages.id")),
+        "pipeline": t.crm_pipelines.select("pipeline_id"),
+        "hubspot_owner_id": t.crm_owners.select("id"),
+    }
+    checked = _keep(deal_checks.check_deals(t.crm_deals, t.crm_properties, known))
+    clean = F.size("problems") == 0
+    dest = _out(spark, "crm_deal_validation", out_dir)
+    write_tables(
+        spark,
+        {
+            "clean_deals": checked.filter(clean).drop("problems"),
+            "quarantine": checked.filter(~clean).drop("problems"),
+            "problems": checked.select("id", "fetched_at", F.inline("problems")),
+        },
+        dest,
+    )
+    written = read_output(spark, dest, "clean_deals").unionByName(read_output(spark, dest, "quarantine"))
+    keys = t.crm_deals.select("id", "fetched_at").distinct().withColumn("n", F.lit(-1))
+    both = keys.unionByName(written.select("id", "fetched_at", F.lit(1).alias("n")))
+    off = both.groupBy("id", "fetched_at").agg(F.sum("n").alias("n")).filter(F.col("n") != 0).count()
+    if off:
+        raise RuntimeError(f"{off} deal rows are missing from {dest} or in it more than once")
+    return read_output(spark, dest, "problems")
+
+
 # ---------------------------------------------------------------- discovery
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import add_months_py
 from tallyloom.functions.periods import parse_period
-from tallyloom.operators import hierarchy
+from tallyloom.operators import callouts, closing, hierarchy, spend
 from tallyloom.operators import ledger as led
 from tallyloom.operators import planning as plan
 from tallyloom.operators import rollforward
@@ -288,6 +288,44 @@ def close_task_status(
     return plan.close_task_status(subs, t.close_task_log, start, add_months_py(end, -1), as_of)
 
 
+class CloseLog:
+    """The close task log of one extract folder: the status of every task in all months logged.
+
+    ``as_of`` is by default the time of the last entry; later entries are left out.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None):
+        configure(spark)
+        log = Tables(spark, tables_dir).close_task_log
+        first, last, newest = log.agg(F.min("month"), F.max("month"), F.max("logged_at")).first()
+        self.as_of = as_of or newest or AS_OF
+        self.log = log.filter(F.col("logged_at") <= F.lit(self.as_of))
+        entities = log.select(F.col("subsidiary_id").alias("unit_id")).distinct()
+        self.status = plan.close_task_status(entities, self.log, first or CLOSE_MONTH, last or CLOSE_MONTH, self.as_of)
+
+
+def post_close_changes(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Transactions entered or edited after their entity's books were locked, with their effect on net income."""
+    summary = closing.close_summary(CloseLog(spark, tables_dir, as_of).status)
+    lg = Ledger(spark, tables_dir)
+    t = lg.t
+    return closing.post_close_changes(summary, t.erp_transactions, t.posting_periods, t.ledger_lines, lg.classes())
+
+
+def flash_callouts(spark: SparkSession, tables_dir: str, period: str = "2023-02:2025-12") -> DataFrame:
+    """The three income statement lines that moved net income most each month, and the account behind each."""
+    lg = Ledger(spark, tables_dir, period)
+    gl = lg.gl(start=add_months_py(lg.start, -1), end=lg.end)
+    return callouts.flash_callouts(gl, lg.classes(), lg.start, lg.end)
+
+
+def vendor_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bills, spend and share of all spend per vendor and year, for contract reviews."""
+    configure(spark)
+    t = Tables(spark, tables_dir)
+    return spend.vendor_spend(t.erp_transactions, t.erp_transaction_lines)
+
+
 FLASH_METRICS = [
     "revenue", "gross_margin", "opex", "ebitda", "cash", "arr", "nrr", "grr", "magic_number",
     "pipeline", "weighted_pipeline", "coverage", "win_rate",

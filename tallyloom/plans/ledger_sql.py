@@ -444,3 +444,57 @@ SELECT month, account_number, tier, variance,
     CAST((2000 * cents + planned) // (2 * planned) % 10 AS BIGINT),
     CASE WHEN variance > 0 THEN 'unfavorable' ELSE 'favorable' END) AS comment
 FROM t WHERE tier IS NOT NULL"""
+
+
+FLASH_CALLOUTS = f"""WITH {LEDGER_CTE},
+months AS (SELECT CAST(g.m AS DATE) AS month FROM generate_series(DATE '2023-02-01', DATE '2025-12-01', INTERVAL 1 MONTH) g(m)),
+effects AS (
+  SELECT m.month, c.section, c.line_item, c.account_id, c.account_name,
+    COALESCE((SELECT SUM(amount) FROM gl WHERE gl.account_id = c.account_id AND period_start = m.month - INTERVAL 1 MONTH), 0)
+    - COALESCE((SELECT SUM(amount) FROM gl WHERE gl.account_id = c.account_id AND period_start = m.month), 0) AS effect
+  FROM months m CROSS JOIN classes c WHERE c.statement = 'income'),
+totals AS (SELECT month, SUM(effect) AS net_income_change FROM effects GROUP BY 1),
+lines AS (SELECT e.month, e.section, e.line_item, SUM(e.effect) AS effect FROM effects e GROUP BY 1, 2, 3),
+ranked AS (
+  SELECT lines.*, net_income_change, row_number() OVER (PARTITION BY month ORDER BY abs(effect) DESC, line_item) AS rank
+  FROM lines JOIN totals USING (month) WHERE effect <> 0),
+drivers AS (
+  SELECT r.month, r.rank, r.section, r.line_item, r.effect, e.account_id AS driver_account_id, e.account_name AS driver_account_name,
+    e.effect AS driver_effect, r.net_income_change,
+    row_number() OVER (PARTITION BY r.month, r.rank ORDER BY e.effect * sign(r.effect) DESC, e.account_id) AS place
+  FROM ranked r JOIN effects e ON e.month = r.month AND e.section = r.section AND e.line_item = r.line_item WHERE r.rank <= 3)
+SELECT * EXCLUDE (place) FROM drivers WHERE place = 1"""
+
+POST_CLOSE_CHANGES = f"""WITH {LEDGER_CTE},
+newest AS (
+  SELECT *, row_number() OVER (PARTITION BY subsidiary_id, month ORDER BY logged_at DESC, log_id DESC) AS rn
+  FROM close_task_log WHERE task_no = 13),
+locks AS (
+  SELECT subsidiary_id, month, COALESCE(completed_at, logged_at) AS locked_at FROM newest
+  WHERE rn = 1 AND lower({_TRIM.format('status')}) = 'complete'),
+effects AS (
+  SELECT txn_id, -SUM(amount) AS effect
+  FROM (SELECT DISTINCT txn_id, line_id, account_id, amount FROM ledger_lines)
+  WHERE account_id IN (SELECT account_id FROM classes WHERE statement = 'income') GROUP BY 1)
+SELECT t.txn_id, t.txn_type, t.subsidiary_id, l.month, l.locked_at, t.last_modified, COALESCE(e.effect, 0) AS income_effect
+FROM (SELECT DISTINCT txn_id, txn_type, subsidiary_id, posting_period_id, last_modified FROM erp_transactions) t
+JOIN periods_m p ON p.period_id = t.posting_period_id
+JOIN locks l ON l.subsidiary_id = t.subsidiary_id AND l.month = date_trunc('month', p.period_start)
+LEFT JOIN effects e ON e.txn_id = t.txn_id
+WHERE t.last_modified > l.locked_at"""
+
+VENDOR_SPEND = """WITH bills AS (
+  SELECT t.txn_id, t.entity_id AS vendor_id, t.trandate, COALESCE(SUM(l.amount), 0) AS amount
+  FROM (SELECT DISTINCT txn_id, entity_id, trandate FROM erp_transactions WHERE txn_type = 'VendBill') t
+  LEFT JOIN (SELECT DISTINCT txn_id, line_id, amount FROM erp_transaction_lines WHERE upper(is_mainline) = 'T') l ON l.txn_id = t.txn_id
+  GROUP BY ALL),
+years AS (
+  SELECT vendor_id, year(trandate) AS year, COUNT(*) AS bill_count, COUNT(DISTINCT month(trandate)) AS months_billed, SUM(amount) AS spend
+  FROM bills GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER w AS spend_rank, SUM(spend) OVER w AS running, SUM(spend) OVER (PARTITION BY year) AS total
+  FROM years WINDOW w AS (PARTITION BY year ORDER BY spend DESC, vendor_id NULLS LAST ROWS UNBOUNDED PRECEDING))
+SELECT r.vendor_id, r.year, r.bill_count, r.months_billed, r.spend, COALESCE(p.spend, 0) AS previous_spend,
+  CASE WHEN total = 0 THEN 0.0 ELSE CAST(r.spend AS DOUBLE) / CAST(total AS DOUBLE) END AS share, r.spend_rank,
+  CASE WHEN total = 0 THEN 0.0 ELSE CAST(running AS DOUBLE) / CAST(total AS DOUBLE) END AS running_share
+FROM ranked r LEFT JOIN years p ON p.vendor_id IS NOT DISTINCT FROM r.vendor_id AND p.year = r.year - 1"""

@@ -12,7 +12,7 @@ import duckdb
 TABLES = [
     "ledger_accounts", "posting_periods", "org_units", "billing_customers", "erp_transactions",
     "erp_transaction_lines", "ledger_lines", "budget_lines", "crm_deals", "crm_deal_history",
-    "crm_pipelines", "crm_owners",
+    "crm_pipelines", "crm_owners", "crm_properties", "close_task_log",
 ]
 
 

@@ -19,6 +19,7 @@ def empty_dir(spark, tmp_path_factory):
     [
         subscription_reports.arr_movements, subscription_reports.cohort_retention, deal_reports.stage_funnel,
         deal_reports.deal_aging, ledger_reports.trial_balance, ledger_reports.income_statement,
+        ledger_reports.post_close_changes, ledger_reports.flash_callouts, ledger_reports.vendor_spend,
         quality_reports.unbalanced_transactions, quality_reports.cross_system_reconciliation,
     ],
 )
@@ -37,6 +38,8 @@ def test_zero_figures(spark, empty_dir, tmp_path):
     assert (vel.win_rate, vel.avg_cycle_days, vel.velocity) == (0.0, 0.0, 0.0)
     summary = jobs.saas_metrics_job(spark, empty_dir, out_dir=str(tmp_path / "saas")).collect()
     assert len(summary) == 12 and all(r.value == 0.0 for r in summary)
+    assert jobs.close_tracker_job(spark, empty_dir, out_dir=str(tmp_path / "tracker")).count() == 0
+    assert jobs.crm_deal_validation_job(spark, empty_dir, out_dir=str(tmp_path / "checks")).count() == 0
     ladder = ledger_reports.profit_ladder(spark, empty_dir).collect()
     assert len(ladder) == 12 and all(r.net_income == 0 for r in ladder)
     balance = ledger_reports.balance_check(spark, empty_dir).collect()

@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import add_months_py
-from tallyloom.plans import board, deal_reports, jobs, jobs_sql, ledger_reports, subscription_reports
+from tallyloom.plans import board, deal_reports, deal_sql, jobs, jobs_sql, ledger_reports, subscription_reports
 from tallyloom.sinks import read_output, write_tables
 from tests.oracle import assert_same, rows_of_spark
 
@@ -126,6 +126,27 @@ def test_crm_extract_job(spark, tmp_path):
     assert {tuple(r) for r in read_output(spark, out, "_manifest").collect()} == {("companies", 2), ("contacts", 1), ("deals", 0)}
 
 
+def test_close_tracker_job(spark, sf_dir, tmp_path):
+    out = str(tmp_path / "tracker")
+    jobs.close_tracker_job(spark, sf_dir, out_dir=out)
+    summary = jobs.close_tracker_job(spark, sf_dir, out_dir=out).collect()  # a rerun replaces
+    checklist = read_output(spark, out, "checklist")
+    assert all(r.red + r.amber + r.green == 19 for r in summary) and checklist.count() == 19 * len(summary)
+    done = checklist.filter(F.col("state") == "complete").count()
+    assert sum(r.complete for r in summary) == done
+    assert read_output(spark, out, "open_items").count() == checklist.count() - done
+    assert read_output(spark, out, "timeline").count() == checklist.count()
+
+
+def test_crm_deal_validation_job(spark, sf_dir, duck, tmp_path):
+    out = str(tmp_path / "checks")
+    assert_same(jobs.crm_deal_validation_job(spark, sf_dir, out_dir=out), duck, deal_sql.DEAL_PROBLEMS)
+    written = read_output(spark, out, "clean_deals").unionByName(read_output(spark, out, "quarantine"))
+    assert_same(written, duck, "SELECT DISTINCT * FROM crm_deals")
+    bad = read_output(spark, out, "problems").select("id", "fetched_at").distinct()
+    same_rows(read_output(spark, out, "quarantine").select("id", "fetched_at"), bad)
+
+
 def test_discovery_jobs(spark, sf_dir, duck, tmp_path):
     assert_same(jobs.erp_discovery_job(spark, sf_dir, out_dir=str(tmp_path / "erp")), duck, jobs_sql.ERP_DISCOVERY_JOB)
     assert_same(jobs.crm_discovery_job(spark, sf_dir, out_dir=str(tmp_path / "crm")), duck, jobs_sql.CRM_DISCOVERY_JOB)

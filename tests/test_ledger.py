@@ -30,6 +30,9 @@ CASES = [
     (r.variance_commentary, q.VARIANCE_COMMENTARY),
     (r.account_rollforward, q.ACCOUNT_ROLLFORWARD),
     (r.cutoff_review, q.CUTOFF_REVIEW),
+    (r.post_close_changes, q.POST_CLOSE_CHANGES),
+    (r.flash_callouts, q.FLASH_CALLOUTS),
+    (r.vendor_spend, q.VENDOR_SPEND),
     (r.variance_by_department, q.VARIANCE_BY_DEPARTMENT),
     (r.driver_forecast, q.DRIVER_FORECAST),
     (r.reforecast, q.REFORECAST),
