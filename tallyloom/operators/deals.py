@@ -435,13 +435,13 @@ def approx_age_quantiles(aging: DataFrame, by: str = "pipeline_id", accuracy: in
 def won_deal_customer_match(deals: DataFrame, customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Won deals carrying an ERP customer id: does the customer exist, and when was it first invoiced after the close?
 
-    The first invoice on or after each close date is an as-of lookup.  Deals
-    and the customer's distinct invoice dates are stacked and ordered by date
-    within each customer (invoices after deals on the same day, so a
-    same-day invoice counts); each deal takes the least invoice date in the
-    rows that follow it.  A customer's partition holds at most one row per
-    calendar day plus its own won deals, however many invoices it has, and no
-    deal is ever paired with every invoice.
+    The first invoice on or after each close date is an as-of lookup.  The
+    customer's distinct close and invoice dates are stacked and ordered by date
+    within each customer (invoices after closes on the same day, so a
+    same-day invoice counts); each close date takes the least invoice date in
+    the rows that follow it.  A customer's partition holds at most two rows per
+    calendar day, however many invoices and won deals it has, and no deal is
+    ever paired with every invoice.
     """
     won = deals.filter(F.col("is_won") & F.col("erp_customer_id").isNotNull()).select(
         "deal_id", "erp_customer_id", "closed_at", F.to_date("closed_at").alias("close_date")
@@ -454,18 +454,17 @@ def won_deal_customer_match(deals: DataFrame, customers: DataFrame, transactions
         .distinct()
         .join(won.select("erp_customer_id").distinct(), "erp_customer_id", "left_semi")
     )
-    stacked = won.filter(F.col("close_date").isNotNull()).select(
-        "erp_customer_id", F.col("close_date").alias("day"), F.lit(0).alias("kind"), "deal_id"
-    ).unionByName(invoice_days.select("erp_customer_id", "day", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("deal_id")))
+    close_days = won.filter(F.col("close_date").isNotNull()).select("erp_customer_id", F.col("close_date").alias("day")).distinct()
+    stacked = close_days.withColumn("kind", F.lit(0)).unionByName(invoice_days.withColumn("kind", F.lit(1)))
     ahead = Window.partitionBy("erp_customer_id").orderBy("day", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     firsts = (
         stacked.withColumn("next_invoice", F.min(F.when(F.col("kind") == 1, F.col("day"))).over(ahead))
         .filter(F.col("kind") == 0)
-        .select("deal_id", F.col("next_invoice").alias("first_invoice_after_close"))
+        .select("erp_customer_id", F.col("day").alias("close_date"), F.col("next_invoice").alias("first_invoice_after_close"))
     )
     return (
         won.join(known, "erp_customer_id", "left")
-        .join(firsts, "deal_id", "left")
+        .join(firsts, ["erp_customer_id", "close_date"], "left")
         .select(
             "deal_id",
             "erp_customer_id",

@@ -178,7 +178,11 @@ def sm_spend(
 
     One row (window_start, window_end, sm_spend); 0 when no line qualifies.
     """
-    spent = spend_lines(transactions, lines, org_units, start, end, patterns, txn_types)
+    return total_spend(spend_lines(transactions, lines, org_units, start, end, patterns, txn_types), start, end)
+
+
+def total_spend(spent: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The spend of [start, end) from its amounts, as one row (window_start, window_end, sm_spend)."""
     return spent.agg(F.sum("amount").alias("total")).select(
         F.lit(start).alias("window_start"),
         F.lit(end).alias("window_end"),

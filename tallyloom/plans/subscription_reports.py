@@ -7,12 +7,13 @@ a window always counts, so a window's first month opens at the true ARR.
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import add_months_py
+from tallyloom.functions.dates import add_months_py, month_start
 from tallyloom.functions.periods import parse_period
 from tallyloom.operators import ledger as led
 from tallyloom.operators import subscriptions as subs
@@ -72,6 +73,20 @@ class Book:
     def bridge_totals(self) -> DataFrame:
         return subs.arr_bridge_totals(self.waterfall(), self.start, self.by)
 
+    def monthly_spend(self) -> DataFrame:
+        t = self.t
+        spent = lambda: subs.spend_lines(t.erp_transactions, t.erp_transaction_lines, t.org_units, self.start, self.end)
+        return self._keep("monthly_spend", lambda: spent().groupBy(month_start("trandate").alias("month")).agg(F.sum("amount").alias("amount")))
+
+    def window(self, start: dt.date, end: dt.date) -> "Book":
+        """The book of months within this one, from the same movements and monthly spend."""
+        part = copy.copy(self)
+        part.start, part.end, part.last = start, end, add_months_py(end, -1)
+        inside = (F.col("month") >= F.lit(start)) & (F.col("month") < F.lit(end))
+        spend = subs.total_spend(self.monthly_spend().filter(inside), start, end)
+        part._memo = {"movements": self.movements().filter(inside), "spend": spend}
+        return part
+
     def spend(self) -> DataFrame:
         t = self.t
         return self._keep(
@@ -286,9 +301,18 @@ def summary_rows(book: Book, velocity: DataFrame, margin: float = MARGIN) -> Dat
 def period_comparison(
     spark: SparkSession, tables_dir: str, period: str = REPORT_PERIOD, prior: str = PRIOR_PERIOD, margin: float = MARGIN
 ) -> DataFrame:
-    """The nine ERP metrics of a window against the prior window, with change and direction."""
-    cur = _metric_rows(erp_metrics(Book(spark, tables_dir, period, materialize=True), margin), ERP_METRICS, "current_value")
-    old = _metric_rows(erp_metrics(Book(spark, tables_dir, prior, materialize=True), margin), ERP_METRICS, "prior_value")
+    """The nine ERP metrics of a window against the prior window, with change and direction.
+
+    One book from the first month of either window to the last month of either
+    serves both, so the extracts are read once.
+    """
+    windows = [parse_period(p, AS_OF_DATE) for p in (period, prior)]
+    first, last = min(s for s, _ in windows), add_months_py(max(e for _, e in windows), -1)
+    book = Book(spark, tables_dir, f"{first:%Y-%m}:{last:%Y-%m}", materialize=True)
+    cur, old = (
+        _metric_rows(erp_metrics(book.window(*w), margin), ERP_METRICS, name)
+        for w, name in zip(windows, ["current_value", "prior_value"])
+    )
     change = F.col("current_value") - F.col("prior_value")
     better = F.when(F.col("metric").isin(list(LOWER_IS_BETTER)), -F.col("change")).otherwise(F.col("change"))
     return (
