@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyloom.llm.text import settle, with_rank
 
+#: Byte-level tokenizers never join a space before a word to what comes before it.
+BEFORE_WORD = re.compile(r" (?=\S)")
+#: Words whose ids each task keeps at hand, and the length of the longest one kept.
+KNOWN_WORDS = 600_000
+LONGEST_KNOWN = 40
+#: Marks that are tokens of their own after a letter or digit.
+ENDINGS = ".,;:!?"
+
 
 def load_tokenizer(path: str) -> Tokenizer:
     """The tokenizer of a .json file; the names of its special tokens in a text are ordinary text."""
@@ -22,6 +32,38 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+class WordIds(dict):
+    """Token ids, as 32-bit numbers, of each word with the space before it; a word is encoded when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.endings = {mark: self.encode(mark) for mark in ENDINGS}
+
+    def encode(self, text: str) -> bytes:
+        [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if word[-1] in self.endings and word[-2:-1].isascii() and word[-2:-1].isalnum():
+            ids = self[word[:-1]] + self.endings[word[-1]]
+        else:
+            ids = self.encode(" " + word)
+        if len(self) < KNOWN_WORDS and len(word) <= LONGEST_KNOWN:
+            self[word] = ids
+        return ids
+
+
+def encodes_words_alone(tokenizer: Tokenizer) -> bool:
+    """Whether the ids of a text are those of its words one after the other."""
+    cut = tokenizer.pre_tokenizer
+    return (
+        isinstance(cut, ByteLevel) and cut.use_regex and not cut.add_prefix_space
+        and tokenizer.normalizer is None and tokenizer.truncation is None and tokenizer.padding is None
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    )
+
+
 def tokenized_pieces(
     docs: DataFrame,
     capacity: int,
@@ -35,7 +77,8 @@ def tokenized_pieces(
     Only the first piece of a document may be shorter than ``capacity``.  Null
     text is empty.  ``vocabulary`` is a tokenizer file, by default
     ``byte_bpe_50k.json`` in the folder named by TOKENIZER_DIR; executors read it
-    from their own disks.
+    from their own disks.  Where the tokenizer allows it, a task encodes each common
+    word once.
 
     Returns ``doc_id, piece, start, length, ids_crc32`` (of the ids as unsigned
     little-endian 32-bit numbers).
@@ -44,16 +87,19 @@ def tokenized_pieces(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_tokenizer(path)
+        words, by_word = WordIds(tokenizer), encodes_words_alone(tokenizer)
+        end_token = array("I", [end_id]).tobytes()
         for batch in batches:
             out = []
             for key, content in zip(batch["doc_id"], batch["text"]):
                 # One text at a time, as an encoding takes far more memory than its ids.
-                [encoding] = tokenizer.encode_batch_fast([content or ""], add_special_tokens=False)
-                ids = np.array([*encoding.ids, end_id], dtype="<u4")
-                end = len(ids) % capacity or capacity
+                first, *rest = BEFORE_WORD.split(content or "") if by_word else [content or ""]
+                ids = b"".join([words.encode(first), *map(words.__getitem__, rest), end_token])
+                size = len(ids) // 4
+                end = size % capacity or capacity
                 start = piece = 0
-                while start < len(ids):
-                    out.append((key, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
+                while start < size:
+                    out.append((key, piece, start, end - start, zlib.crc32(ids[4 * start : 4 * end])))
                     start, end, piece = end, end + capacity, piece + 1
             result = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield result.astype({"doc_id": "Int64"})

@@ -1,7 +1,9 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on made-up rows."""
 
 import hashlib
+import itertools
 import math
+import os
 import random
 import re
 import zlib
@@ -12,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyloom.llm import chat, simhash
+from tallyloom.llm import chat, packing, simhash
 from tallyloom.llm.clustering import cluster_vectors
 from tallyloom.llm.exact_dedup import exact_duplicates
 from tallyloom.llm.hard_negatives import hard_negatives
@@ -129,6 +131,21 @@ def test_tokens_of_odd_texts(spark):
     assert got[1]["length"] == 2_000_001
 
 
+def test_words_encoded_once_give_the_ids_of_whole_texts():
+    tokenizer = packing.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert packing.encodes_words_alone(tokenizer)
+    words, calls = packing.WordIds(tokenizer), []
+    encode = words.encode
+    words.encode = lambda text: calls.append(text) or encode(text)
+    # Made-up texts: spaces of all kinds around words, marks and digits.
+    parts = ["It's", "a", "fox,", "12.", "\n", "", "\u3000", "\t b", "é!", "...", "don't?", "\x1c"]
+    for text in [" ".join(p) for p in itertools.product(parts, repeat=3)]:
+        first, *rest = packing.BEFORE_WORD.split(text)
+        got = b"".join([encode(first), *map(words.__getitem__, rest)])
+        assert got == encode(text), repr(text)
+    assert len(calls) == len(set(calls)) < 100
+
+
 def test_bin_completion_finds_what_best_fit_misses():
     counts = {6: 1, 5: 2, 4: 1, 3: 2, 2: 2}
     plan = bin_completion(counts, 10)
