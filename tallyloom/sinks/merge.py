@@ -36,7 +36,9 @@ def merge_rows(rows: DataFrame, path: str, keys: list[str], newest: str, part: s
         if None in touched:
             inside = inside | F.col(part).isNull()
         both = stored_rows(spark, path, incoming.schema).filter(inside).unionByName(incoming)
-        merged = dedup_latest(both, keys, newest).select(incoming.columns)
+        # Most keys are new, so rows are dealt out by key first: each task then sorts its share, not a whole file.
+        dealt = both.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+        merged = dedup_latest(dealt, keys, newest).select(incoming.columns)
         merged.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             part
         ).parquet(path)

@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyloom.operators.deals import dedup_latest
 from tallyloom.plans import deal_sql
 from tallyloom.plans.loads import load_extract_batches, loaded_extract, upsert_deal_pulls
 from tallyloom.sinks import merge
@@ -92,3 +94,18 @@ def test_merge_touches_only_its_partitions(spark, tmp_path):
     stored = spark.read.parquet(path)
     assert files == {f for f in stored.inputFiles() if "part=1" in f}
     assert {r["id"]: r["version"] for r in stored.collect()} == {i: 1 if i % 3 == 1 else i % 2 + 1 for i in range(30)}
+
+
+def test_rows_are_dealt_by_key_before_they_are_merged(spark, tmp_path, monkeypatch):
+    parts = []
+
+    def watched(rows, keys, newest):
+        places = rows.withColumn("at", F.spark_partition_id()).groupBy(*keys).agg(F.countDistinct("at").alias("n"))
+        parts.extend(r["n"] for r in places.collect())
+        return dedup_latest(rows, keys, newest)
+
+    monkeypatch.setattr(merge, "dedup_latest", watched)
+    rows = spark.range(400, numPartitions=4).selectExpr("id % 100 id", "0 part", "id version")
+    merge.merge_rows(rows, str(tmp_path / "table"), ["id"], "version", "part")
+    assert parts == [1] * 100
+    assert {r["id"]: r["version"] for r in spark.read.parquet(str(tmp_path / "table")).collect()} == {i: 300 + i for i in range(100)}
