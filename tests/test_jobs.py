@@ -5,6 +5,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import add_months_py
+from tallyloom.operators import ledger, rollforward
 from tallyloom.plans import board, deal_reports, deal_sql, jobs, jobs_sql, ledger_reports, subscription_reports
 from tallyloom.sinks import read_output, write_tables
 from tests.oracle import assert_same, rows_of_spark
@@ -91,6 +92,17 @@ def test_board_package_job(spark, sf_dir, tmp_path):
     }
 
 
+def test_board_package_sums_the_ledger_once(spark, small_dir, tmp_path, monkeypatch):
+    passes = []
+    for module in (ledger, rollforward):
+        monkeypatch.setattr(module, "gl_lines", lambda *a, gl_lines=module.gl_lines, **k: passes.append(1) or gl_lines(*a, **k))
+    out = str(tmp_path / "board")
+    board.board_package_job(spark, small_dir, out_dir=out)
+    assert len(passes) == 1
+    for name in ("variance_commentary", "account_rollforward"):
+        same_rows(read_output(spark, out, name), getattr(ledger_reports, name)(spark, small_dir))
+
+
 def test_kpi_dashboard_job(spark, sf_dir, tmp_path):
     rows = board.kpi_dashboard_job(spark, sf_dir, out_dir=str(tmp_path)).collect()
     got = {(f"{r.month:%Y-%m}", r.metric): r for r in rows}
