@@ -124,14 +124,20 @@ def unbalanced_transactions(transactions: DataFrame, ledger: DataFrame) -> DataF
     """Transactions whose ledger lines do not net to zero, or lacking header or lines.
 
     A transaction without a header is reported as 'no_header' even when it is
-    also out of balance; the net is always shown.
+    also out of balance; the net is always shown.  Hardly any line is a copy, so
+    lines are dealt out by transaction before anything is held in memory: one
+    shuffle serves removing copies, summing and the join, in parts of the session's
+    number of shuffle partitions.
     """
+    parts = int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lines = (
-        ledger.dropDuplicates(["txn_id", "line_id"])
+        ledger.select("txn_id", "line_id", "amount")
+        .repartition(parts, "txn_id")
+        .dropDuplicates(["txn_id", "line_id"])
         .groupBy("txn_id")
         .agg(F.sum("amount").cast("decimal(38,2)").alias("net"), F.count(F.lit(1)).alias("line_count"))
     )
-    heads = transactions.select("txn_id").distinct().withColumn("has_header", F.lit(True))
+    heads = transactions.select("txn_id").repartition(parts, "txn_id").distinct().withColumn("has_header", F.lit(True))
     j = lines.join(heads, "txn_id", "full_outer")
     has_lines = F.col("line_count").isNotNull()
     has_header = F.coalesce(F.col("has_header"), F.lit(False))

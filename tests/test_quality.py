@@ -78,3 +78,14 @@ def test_hierarchy_against_brute_force_with_cycles(spark):
         else:
             assert (r.root_id, r.depth, list(r.path)) == (want[0], len(want) - 1, want), n
         assert r.parent_missing == (parent[n] is not None and parent[n] not in parent)
+
+
+def test_unbalanced_transactions_shuffle_each_table_once(spark):
+    # Made-up ledger: a balanced transaction with a repeated line, an unbalanced one, one without a header, one without lines.
+    ledger = spark.createDataFrame(
+        [(1, 1, 5), (1, 2, -5), (1, 2, -5), (2, 1, 7), (3, 1, 0)], "txn_id long, line_id int, amount int"
+    ).selectExpr("txn_id", "line_id", "cast(amount as decimal(18,2)) amount")
+    report = quality.unbalanced_transactions(spark.createDataFrame([(1,), (2,), (2,), (4,)], "txn_id long"), ledger)
+    assert report._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    got = {(r.txn_id, r.problem, int(r.net), r.line_count) for r in report.collect()}
+    assert got == {(2, "unbalanced", 7, 1), (3, "no_header", 0, 1), (4, "no_lines", 0, 0)}
