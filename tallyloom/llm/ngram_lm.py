@@ -27,6 +27,8 @@ SMOOTHING = 200.0
 #: Words with the highest counts that workers get as an exact table.
 COMMON_WORDS = 1 << 20
 WORDS_AT_ONCE = 500_000
+#: Scoring keeps many figures per word, so it takes fewer words at a time.
+WORDS_SCORED_AT_ONCE = 125_000
 GRAMS_PER_SEGMENT = 2_000_000
 #: Largest filter, in bytes, that is sent to every worker.
 FILTER_BYTES = 8 << 30
@@ -42,7 +44,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def token_chunks(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def token_chunks(texts: pd.Series, at_once: int = WORDS_AT_ONCE) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Some texts at a time: the hashes of their different tokens, each token as a
     position among these, and the number of tokens per text, its end included."""
     flat, sizes = [], []
@@ -57,7 +59,7 @@ def token_chunks(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.
         flat += parts
         flat.append(END)
         sizes.append(len(parts) + 1)
-        if len(flat) > WORDS_AT_ONCE:
+        if len(flat) > at_once:
             yield chunk()
             flat.clear()
             sizes.clear()
@@ -221,7 +223,7 @@ def score_texts(docs: DataFrame, parts: int = 10, held_out: int = 0, filter_byte
         after_end = typical[counts.levels(end)]
         for batch in batches:
             done = 0
-            for hashes, codes, lengths in token_chunks(batch["text"]):
+            for hashes, codes, lengths in token_chunks(batch["text"], WORDS_SCORED_AT_ONCE):
                 text = np.repeat(np.arange(len(lengths)), lengths)
 
                 def total(values: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from tallyloom.llm.hard_negatives import hard_negatives
 from tallyloom.llm.html import main_text
 from tallyloom.llm.language import detect_languages, training_sample
 from tallyloom.llm.mixing import mix_sources
-from tallyloom.llm.ngram_lm import score_texts
+from tallyloom.llm.ngram_lm import score_texts, token_chunks
 from tallyloom.llm.packing import bin_completion, pack_documents, tokenized_pieces
 from tallyloom.llm.quality import quality_scores
 from tallyloom.llm.text import words
@@ -146,6 +147,14 @@ def test_words_encoded_once_give_the_ids_of_whole_texts():
     assert len(calls) == len(set(calls)) < 100
 
 
+def test_fewer_words_at_a_time_give_the_same_tokens():
+    texts = pd.Series(["a b a", None, "c " * 20, "a c"])
+    read = lambda *at_once: [(h[c].tolist(), n.tolist()) for h, c, n in token_chunks(texts, *at_once)]
+    whole, parts = read(), read(5)
+    assert len(whole) == 1 < len(parts)
+    assert whole[0] == tuple(sum((part[i] for part in parts), []) for i in (0, 1))
+
+
 def test_bin_completion_finds_what_best_fit_misses():
     counts = {6: 1, 5: 2, 4: 1, 3: 2, 2: 2}
     plan = bin_completion(counts, 10)
