@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ COMMON_WORDS = 1 << 20
 WORDS_AT_ONCE = 500_000
 #: Scoring keeps many figures per word, so it takes fewer words at a time.
 WORDS_SCORED_AT_ONCE = 125_000
+#: Grams whose levels a task keeps at hand, eight bytes each; a power of two above 256.
+GRAMS_AT_HAND = 1 << 20
 GRAMS_PER_SEGMENT = 2_000_000
 #: Largest filter, in bytes, that is sent to every worker.
 FILTER_BYTES = 8 << 30
@@ -50,9 +53,10 @@ def token_chunks(texts: pd.Series, at_once: int = WORDS_AT_ONCE) -> Iterator[tup
     flat, sizes = [], []
 
     def chunk() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        codes, distinct = pd.factorize(np.array(flat, dtype=object))
-        hashes = np.fromiter((xxhash.xxh64_intdigest(word) for word in distinct), np.uint64, len(distinct))
-        return hashes, codes, np.array(sizes)
+        coded = pa.array(flat, pa.large_binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
+        return hashes, coded.indices.to_numpy().astype(np.int64), np.array(sizes)
 
     for text in texts:
         parts = words(text)
@@ -89,26 +93,44 @@ class CountFilter:
     """Reads logarithmic counts from a filter of 2**n segments.
 
     The leading n bits of a gram's hash name its segment, the 40 bits after
-    them are its key there.
+    them are its key there.  Frequent grams take the most probes and soon come
+    again, so the levels read last are kept at hand: each in the slot that the
+    gram's low bits name, as the gram with its level in place of the lowest 8 bits.
     """
 
     def __init__(self, data: np.ndarray, sizes: np.ndarray):
         self.data, self.sizes = data, sizes
         self.starts = np.cumsum(sizes, dtype=np.uint64) - sizes
         self.shift = np.uint64(64 - (len(sizes).bit_length() - 1))
+        # No gram that belongs into a slot equals the slot's inverted number.
+        self.at_hand = ~np.arange(GRAMS_AT_HAND, dtype=np.uint64)
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """Level of each gram's count, 0 if it has none."""
+        slots = (grams & np.uint64(GRAMS_AT_HAND - 1)).astype(np.int64)
+        kept = self.at_hand[slots]
+        out = (kept & np.uint64(255)).astype(np.int64)
+        missing = np.flatnonzero((kept ^ grams) >> np.uint64(8) != 0)
+        out[missing] = self._read(grams[missing])
+        # Grams of the first level are quick to read and would push out the others.
+        keep = missing[out[missing] > 1]
+        self.at_hand[slots[keep]] = grams[keep] & ~np.uint64(255) | out[keep].astype(np.uint64)
+        return out
+
+    def _read(self, grams: np.ndarray) -> np.ndarray:
         segment = (grams >> self.shift).astype(np.int64)
         keys = (grams >> (self.shift - np.uint64(KEY_BITS))) & np.uint64((1 << KEY_BITS) - 1)
         starts, sizes = self.starts[segment], self.sizes[segment]
         out, asked, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 1
         while len(asked):
-            place, step = _places(keys[asked], level)
+            place, step = _places(keys, level)
+            held = np.uint8(1)
             for _ in range(PROBES):
-                bit = starts[asked] + place % sizes[asked]
-                held = self.data[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
-                asked, place, step = asked[held], (place + step)[held], step[held]
+                bit = starts + place % sizes
+                held = held & self.data[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)
+                place = place + step
+            held = np.flatnonzero(held == 1)
+            asked, keys, starts, sizes = asked[held], keys[held], starts[held], sizes[held]
             out[asked] = level
             level += 1
         return out
@@ -235,7 +257,10 @@ def score_texts(docs: DataFrame, parts: int = 10, held_out: int = 0, filter_byte
                 pair = np.minimum(typical[np.minimum(counts.levels(pair_hashes(hashes, codes)), 99)], before)
                 chance = np.log10((pair + SMOOTHING * alone) / (before + SMOOTHING))
 
-                at = np.searchsorted(common_words, hashes.view(np.int64))
+                # Looking words up in order is several times as fast.
+                order = np.argsort(hashes.view(np.int64))
+                at = np.empty(len(hashes), np.int64)
+                at[order] = np.searchsorted(common_words, hashes.view(np.int64)[order])
                 at = np.minimum(at, max(len(common_words) - 1, 0))
                 is_common = common_words[at] == hashes.view(np.int64) if len(common_words) else np.zeros(len(hashes), bool)
                 exact = np.zeros(len(hashes))

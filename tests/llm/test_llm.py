@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyloom.llm import chat, packing, simhash
+from tallyloom.llm import chat, ngram_lm, packing, simhash
 from tallyloom.llm.clustering import cluster_vectors
 from tallyloom.llm.exact_dedup import exact_duplicates
 from tallyloom.llm.hard_negatives import hard_negatives
@@ -155,6 +155,24 @@ def test_fewer_words_at_a_time_give_the_same_tokens():
     assert whole[0] == tuple(sum((part[i] for part in parts), []) for i in (0, 1))
 
 
+def test_frequent_grams_are_read_from_the_filter_once(monkeypatch):
+    # Half of these grams differ in their leading bits alone.
+    grams = np.arange(1, 1001, dtype=np.uint64) << np.uint64(53)
+    grams[::2] += np.arange(500, dtype=np.uint64)
+    counts = np.arange(1000) % 90 + 2
+    data = np.frombuffer(ngram_lm.filter_segment(grams >> np.uint64(64 - ngram_lm.KEY_BITS), counts), np.uint8)
+    reader = lambda: ngram_lm.CountFilter(data, np.array([8 * len(data)], np.uint64))
+    levels = reader().levels(grams)
+    assert (levels >= ngram_lm.level_of(counts)).all() and (levels == ngram_lm.level_of(counts)).mean() > 0.9
+
+    read, places, again = [], ngram_lm._places, reader()
+    monkeypatch.setattr(ngram_lm, "_places", lambda keys, level: read.append(len(keys)) or places(keys, level))
+    for part in (slice(9), slice(None), slice(5, 70), slice(None, None, -1)):
+        assert (again.levels(grams[part]) == levels[part]).all()
+    read.clear()
+    assert (again.levels(grams[2::2]) == levels[2::2]).all() and not read
+
+
 def test_bin_completion_finds_what_best_fit_misses():
     counts = {6: 1, 5: 2, 4: 1, 3: 2, 2: 2}
     plan = bin_completion(counts, 10)
